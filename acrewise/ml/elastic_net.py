@@ -1,0 +1,82 @@
+"""The elastic net of Zou and Hastie (2005), solved from a covariance matrix.
+
+The objective is that of MLlib's `LinearRegression`, with a free intercept:
+
+    MSE / 2 + reg * sum(mix * |u| + (1 - mix) * u**2 / (2 * sd(target)))
+
+where u is a coefficient times the standard deviation of its feature.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+_MAX_STEPS = 100_000
+_STEPS_PER_CHECK = 20
+_TOLERANCE = 1e-10
+
+
+class Penalty(NamedTuple):
+    """The penalty's strength, and its share of L1: 0 is ridge and 1 the lasso."""
+
+    reg: float
+    mix: float
+
+
+def solve(means: np.ndarray, covariance: np.ndarray, penalty: Penalty) -> tuple[float, np.ndarray]:
+    """The intercept and coefficients that predict the last slot from the others.
+
+    Constant features get 0, and a constant target gets only an intercept.
+    """
+    stddevs = np.sqrt(covariance.diagonal())
+    coefficients = np.zeros(len(means) - 1)
+    (used,) = np.nonzero(stddevs[:-1])
+    if stddevs[-1] and used.size:
+        scales = stddevs[used]
+        strength = penalty.reg / stddevs[-1]
+        gram = covariance[np.ix_(used, used)] / np.outer(scales, scales)
+        gram += np.eye(used.size) * max(strength * (1 - penalty.mix), _TOLERANCE)
+        pull = covariance[used, -1] / (scales * stddevs[-1])
+        coefficients[used] = _minimize(gram, pull, strength * penalty.mix) * stddevs[-1] / scales
+    return float(means[-1] - means[:-1] @ coefficients), coefficients
+
+
+def _minimize(gram: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarray:
+    """The u that minimises u'gram u / 2 - pull'u + l1 * sum(|u|).
+
+    A full set of indicators is nearly collinear, which makes gradient methods crawl. So ADMM
+    (Boyd et al., 2011) only has to find the signs of u; given those, a linear system has the rest.
+    """
+    if not l1:
+        return _invert(gram) @ pull
+    stiffness = np.sqrt(l1)
+    inverse = _invert(gram + stiffness * np.eye(len(pull)))
+    sparse, dual = np.zeros_like(pull), np.zeros_like(pull)
+    tried = None
+    for step in range(1, _MAX_STEPS + 1):
+        smooth = inverse @ (pull + stiffness * (sparse - dual)) + dual
+        dual = smooth.clip(-l1 / stiffness, l1 / stiffness)
+        sparse = smooth - dual
+        if step % _STEPS_PER_CHECK == 0 and not np.array_equal(tried, np.sign(sparse)):
+            tried = np.sign(sparse)
+            if (exact := _solve_for_signs(gram, pull, l1, tried)) is not None:
+                return exact
+    return sparse
+
+
+def _solve_for_signs(
+    gram: np.ndarray, pull: np.ndarray, l1: float, signs: np.ndarray
+) -> np.ndarray | None:
+    """The minimiser if it has these signs, else None."""
+    active = signs != 0
+    u = np.zeros_like(pull)
+    u[active] = _invert(gram[np.ix_(active, active)]) @ (pull - l1 * signs)[active]
+    is_optimal = np.all(u * signs >= 0) and np.all(np.abs(pull - gram @ u) <= l1 + _TOLERANCE)
+    return u if is_optimal else None
+
+
+def _invert(symmetric: np.ndarray) -> np.ndarray:
+    # `inv` and `solve` use a threaded LU that some OpenBLAS builds deadlock in once the process
+    # has forked, as it does to launch Spark.
+    values, vectors = np.linalg.eigh(symmetric)
+    return (vectors / values) @ vectors.T
