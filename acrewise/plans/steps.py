@@ -110,12 +110,12 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each column's nulls, and separately its NaNs."""
-    return profiling.count_nulls(_crop_data(spark, data_dir))
+    return profiling.count_nulls(_crop_data(spark, data_dir).drop(_KEY))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each column's place, type and number of values."""
-    return profiling.count_missing(_crop_data(spark, data_dir), markers=())
+    return profiling.count_missing(_crop_data(spark, data_dir).drop(_KEY), markers=())
 
 
 def select_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
