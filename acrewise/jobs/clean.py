@@ -66,13 +66,18 @@ def clean_csv(
     recipe: Recipe,
     schema: StructType | None = None,
     multiline: bool = False,
+    add_key: bool = False,
 ) -> DataFrame:
     """Repair the CSV at `source`, replace `output` with the result, and return what was written.
 
     The source is parsed once. The reports run before the write, so a value that cannot be
-    repaired fails the job while the earlier output is still intact.
+    repaired fails the job while the earlier output is still intact. With `add_key`, the source
+    has no key column and gets one that counts its rows in file order.
     """
-    table = materialize(read_csv(spark, source, schema, multiline=multiline))
+    if add_key:
+        table = read_csv(spark, source, schema, multiline=multiline, index=recipe.key)
+    else:
+        table = materialize(read_csv(spark, source, schema, multiline=multiline))
     repaired = repair(table, recipe)
     report_table("Missing values after the repair", profiling.count_missing(repaired))
     if recipe.count_labels:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Self
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,17 @@ class Collection:
         options = {"connection.uri": uri, "database": database, "collection": collection}
         return cls("mongodb", options)
 
+    @classmethod
+    def at(cls, location: str) -> Self:
+        """The collection in a folder, or at `mongodb://<host>/<database>.<collection>`."""
+        parts = urlsplit(location)
+        if not parts.scheme.startswith("mongodb"):
+            return cls.folder(location)
+        database, _, collection = parts.path.lstrip("/").partition(".")
+        if not (database and collection):
+            raise ValueError("A database location must end in /<database>.<collection>.")
+        return cls.mongodb(parts._replace(path="/").geturl(), database, collection)
+
     def read(self, spark: SparkSession, schema: StructType = MODEL_TABLE) -> DataFrame:
         """The documents as rows of a known schema, such as the one they were written with."""
         stored = StructType([StructField(_field_name(f.name), f.dataType) for f in schema])

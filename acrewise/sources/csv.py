@@ -14,10 +14,12 @@ from acrewise.functions.columns import named
 from acrewise.functions.missing import MISSING_MARKERS, is_floating
 from acrewise.functions.numbers import parse_as
 from acrewise.operators.cleaning import missing_to_null
-from acrewise.operators.ordering import number_rows
+from acrewise.operators.ordering import number_rows, number_sorted_rows
 from acrewise.operators.profiling import infer_schema
 
-_DIALECT = {"header": "true", "escape": '"'}
+ROW_INDEX = "row_index"
+
+_DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _INFINITY = r"(?i)\A *[+-]?inf(?:inity)? *\z"
 _ROWS_PER_FILE = 2_000_000
 
@@ -28,6 +30,7 @@ def read_csv(
     schema: StructType | None = None,
     markers: Sequence[str] = MISSING_MARKERS,
     multiline: bool = False,
+    index: str | None = None,
 ) -> DataFrame:
     """Read typed rows, with `markers` as nulls. A wrong header, line or value fails the job.
 
@@ -35,6 +38,7 @@ def read_csv(
         schema: The columns in file order. Without it, types are inferred from all values.
         multiline: Allow line breaks inside quoted fields. A file can then no longer be split
             between tasks, so leave it off for very large single files.
+        index: Lead the table with a column of this name that counts its rows from 0 in file order.
     """
     reader = spark.read.options(
         **_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=multiline
@@ -42,7 +46,12 @@ def read_csv(
     if schema is not None:
         reader = reader.schema(StructType([StructField(n, StringType()) for n in schema.names]))
     text = missing_to_null(reader.csv(path), markers)
-    return text.select(*(_typed(field) for field in schema or infer_schema(text)))
+    columns = [_typed(field) for field in schema or infer_schema(text)]
+    if index is None:
+        return text.select(*columns)
+    place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
+    placed = text.select(*columns, F.struct(*place).alias("_place"))
+    return number_sorted_rows(placed.orderBy("_place").drop("_place"), index, start=0)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -65,7 +74,7 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> Data
 
 def write_indexed_csv(rows: DataFrame, path: str, order: Sequence[str]) -> DataFrame:
     """Write `rows` behind a `row_index` that counts from 0 along `order`; return the export."""
-    indexed = number_rows(rows, order, "row_index", start=0)
+    indexed = number_rows(rows, order, ROW_INDEX, start=0)
     write_csv(indexed, path)
     return read_written_csv(rows.sparkSession, path, indexed.schema)
 
