@@ -33,9 +33,16 @@ def count_fields(line: Column, keep_trailing_empty: bool = False) -> Column:
     return F.coalesce(commas + 1, F.lit(0))
 
 
-def strip_padding(field: Column) -> Column:
-    """Remove spaces and control characters from both ends."""
-    return F.btrim(field, F.lit(_PADDING))
+def has_controls(line: Column) -> Column:
+    return ~line.rlike(r"\A[^\x00-\x1f]*+\z")
+
+
+def strip_padding(field: Column, line_has_controls: Column) -> Column:
+    """Remove spaces and control characters from both ends.
+
+    Trimming only spaces is several times faster, and is enough for nearly every line.
+    """
+    return F.when(line_has_controls, F.btrim(field, F.lit(_PADDING))).otherwise(F.trim(field))
 
 
 def blank_to_default(field: Column, default: str) -> Column:

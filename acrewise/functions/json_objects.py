@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
 
 VALUE_KINDS = ("null", "integer", "decimal", "boolean", "other")
 
@@ -15,8 +15,8 @@ _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 _STRING_TAG = "s"
 
 
-def parse_object(body: Column, shape: DataType) -> Column:
-    """`body` as a struct or map, or null unless it is exactly one valid JSON object.
+def parse_in_envelope(body: Column, shape: DataType) -> Column:
+    """Parse `body` as a struct or map, to be taken out with `open_envelope`.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the body inside
     an envelope with a closing field exposes trailing text.
@@ -29,15 +29,12 @@ def parse_object(body: Column, shape: DataType) -> Column:
         ]
     )
     text = F.concat(F.lit('{"body":'), body, F.lit(',"closed":true}'))
-    parsed = F.from_json(text, envelope, _STRICT)
-    # Unlike `when` and `&`, these calls always evaluate their arguments, so Spark parses once.
-    valid = F.least(parsed["closed"].isNotNull(), parsed["corrupt"].isNull())
-    return F.get(F.array(F.lit(None), parsed["body"]), valid.cast("int"))
+    return F.from_json(text, envelope, _STRICT)
 
 
-def parse_entries(body: Column) -> Column:
-    """The object as a map from names to value texts. A name given twice has two entries."""
-    return parse_object(body, MapType(StringType(), StringType()))
+def open_envelope(envelope: Column) -> Column:
+    """The parsed body, or null unless its text was exactly one valid JSON object."""
+    return F.when(envelope["closed"] & envelope["corrupt"].isNull(), envelope["body"])
 
 
 def tag_strings(body: Column) -> Column:

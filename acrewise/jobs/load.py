@@ -1,5 +1,7 @@
 """The model table as CSV files: building them, reading them and loading them into a collection."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,11 +30,18 @@ def build_model_csv(
     return combined
 
 
-def scan_csv_files(spark: SparkSession, source: str, schema: StructType = MODEL_TABLE) -> DataFrame:
-    """The typed rows of headered CSV files. Malformed lines are counted, reported and skipped."""
-    parsed, seen = _parse_and_count(spark, source, schema)
-    rows = materialize(well_formed(parsed).select(*schema.names))
-    _report_malformed(seen)
+def scan_csv_files(
+    spark: SparkSession, source: str, schema: StructType = MODEL_TABLE, required: Sequence[str] = ()
+) -> DataFrame:
+    """The typed rows of headered CSV files that have a value in every `required` column.
+
+    Malformed lines are skipped, and their number is reported. The files are parsed once.
+    """
+    seen = Observation()
+    counts = [F.count("*").alias("n_lines"), F.count("problem").alias("n_malformed")]
+    parsed = parse_csv_lines(read_lines(spark, source), schema).select("problem", *schema.names)
+    rows = materialize(well_formed(parsed.observe(seen, *counts), required))
+    log.info("Skipped %(n_malformed)d malformed lines of %(n_lines)d", seen.get)
     return rows
 
 
@@ -45,29 +54,13 @@ def load_csv_files(
 ) -> int:
     """Replace a collection with the complete rows of CSV files; return the number of documents.
 
-    A rerun starts afresh and leaves exactly one load. A source without any complete row is more
-    likely a mistake than a wish to empty the collection, so it fails unless `allow_empty` is set.
+    The collection is touched only once all files have been read. A rerun after a stop starts
+    afresh and leaves exactly one load. A source without any complete row is more likely a mistake
+    than a wish to empty the collection, so it fails unless `allow_empty` is set.
     """
-    if not allow_empty:
-        parsed = parse_csv_lines(read_lines(spark, source), schema)
-        if well_formed(parsed, schema.names).isEmpty():
-            raise ValueError(f"{source} has no complete row; the collection is unchanged.")
-    parsed, seen = _parse_and_count(spark, source, schema)
-    n_documents = collection.replace(well_formed(parsed, schema.names).select(*schema.names))
-    _report_malformed(seen)
+    rows = scan_csv_files(spark, source, schema, required=schema.names)
+    if not allow_empty and rows.isEmpty():
+        raise ValueError(f"{source} has no complete row; the collection is unchanged.")
+    n_documents = collection.replace(rows)
     log.info("Inserted %d documents", n_documents)
     return n_documents
-
-
-def _parse_and_count(
-    spark: SparkSession, source: str, schema: StructType
-) -> tuple[DataFrame, Observation]:
-    """The parsed lines, and counts that are taken during the first pass over them."""
-    seen = Observation()
-    counts = [F.count("*").alias("n_lines"), F.count("problem").alias("n_malformed")]
-    parsed = parse_csv_lines(read_lines(spark, source), schema).select("problem", *schema.names)
-    return parsed.observe(seen, *counts), seen
-
-
-def _report_malformed(seen: Observation) -> None:
-    log.info("Skipped %(n_malformed)d malformed lines of %(n_lines)d", seen.get)

@@ -8,15 +8,19 @@ from acrewise.functions.statistics import error_metrics
 from acrewise.ml.elastic_net import Penalty
 from acrewise.ml.linear import RIDGE, fit_linear
 from acrewise.ml.splits import Splitter
+from acrewise.operators.cleaning import select_required
 from acrewise.operators.outliers import remove_outliers, training_steps
 from acrewise.schemas import Roles
+from acrewise.workspace import materialize
 
 
 def trimming_effect(
     rows: DataFrame, roles: Roles, splitter: Splitter, penalty: Penalty = RIDGE
 ) -> DataFrame:
     """Fit on `all` train rows and on the `trimmed` ones, and judge both on all test rows."""
-    train, scored = splitter.train(rows), splitter.test(rows)
+    # Trimming scans the train rows many times, and hashing their keys would dominate each scan.
+    train = materialize(select_required(splitter.train(rows), roles.required))
+    scored = splitter.test(rows)
     variants = {"all": train, "trimmed": remove_outliers(train, training_steps(roles))}
     results = []
     for variant, fitted in variants.items():

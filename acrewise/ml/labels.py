@@ -21,16 +21,29 @@ def unseen_labels(
     rows: DataFrame, training: DataFrame, columns: Sequence[str], key: str
 ) -> DataFrame:
     """The labels of `rows` that `training` lacks, with their `n_keys` and their `first_key`."""
-    names = ["column_name", "label"]
-    seen = _labels(training, columns).distinct().withColumn("_seen", F.lit(True))
-    unseen = LookupTable.store(seen, names).attach(_labels(rows, columns, [key]))
     return (
-        unseen.where("_seen IS NULL")
-        .groupBy(*names)
+        _seen_labels(training, columns)
+        .attach(_labels(rows, columns, [key]))
+        .where("_seen IS NULL")
+        .groupBy("column_name", "label")
         .agg(F.count_distinct(key).alias("n_keys"), F.min(key).alias("first_key"))
     )
 
 
+def flag_unseen(rows: DataFrame, training: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `is_unseen`: whether one of the row's labels is null or is not in `training`."""
+    seen = _seen_labels(training, columns)
+    rows = rows.withColumn("is_unseen", F.lit(False))
+    for column in columns:
+        wanted = {"column_name": F.lit(column), "label": named(column).cast("string")}
+        rows = (
+            seen.attach(rows.withColumns(wanted))
+            .withColumn("is_unseen", F.expr("is_unseen OR _seen IS NULL"))
+            .drop("_seen", *wanted)
+        )
+    return rows
+
+
 def look_up_labels(
     rows: DataFrame, column: str, values: Mapping[str, float], name: str, default: float
 ) -> DataFrame:
@@ -41,6 +54,11 @@ def look_up_labels(
     return found.withColumn(name, F.coalesce("_found", F.lit(default))).drop("_label", "_found")
 
 
+def _seen_labels(training: DataFrame, columns: Sequence[str]) -> LookupTable:
+    seen = _labels(training, columns).distinct()
+    return LookupTable.store(seen.withColumn("_seen", F.lit(True)), seen.columns)
+
+
 def _labels(rows: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     texts = rows.select(*ids, *(named(name).cast("string") for name in columns))
     return texts.unpivot(list(ids), None, "column_name", "label").where("label IS NOT NULL")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     IntegralType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -20,8 +21,8 @@ from pyspark.sql.types import (
 from acrewise.functions.columns import aliased, named, sum_of
 from acrewise.functions.json_objects import (
     VALUE_KINDS,
-    parse_entries,
-    parse_object,
+    open_envelope,
+    parse_in_envelope,
     tag_strings,
     untag,
     value_kind,
@@ -30,6 +31,9 @@ from acrewise.functions.missing import is_finite, is_floating
 from acrewise.functions.numbers import parse_as
 from acrewise.operators.filtering import filter_computed
 
+# Any object fits this shape: its values come as text, and a name given twice has two entries.
+_ENTRIES = MapType(StringType(), StringType())
+
 
 def to_documents(rows: DataFrame, field_names: Mapping[str, str]) -> DataFrame:
     """Replace the columns in `field_names` by a `body` and its `n_null_fields`.
@@ -55,10 +59,9 @@ def parse_documents(
     number or a string that holds one. Everything else is null.
     """
     shape = StructType([StructField(field_names[f.name], _raw_type(f.dataType)) for f in schema])
-    raw = F.col("_raw")
+    raw = F.col("body")
     values = {f.name: _convert(raw[field_names[f.name]], f.dataType) for f in schema}
-    parsed = documents.withColumn("_raw", parse_object(F.col("body"), shape))
-    return parsed.withColumns(values).drop("body", "_raw")
+    return _parse_bodies(documents, shape).withColumns(values).drop("body")
 
 
 def infer_fields(documents: DataFrame) -> DataFrame:
@@ -86,32 +89,34 @@ def lacking_fields(documents: DataFrame, required: Sequence[str]) -> DataFrame:
     Only presence counts: a field that holds null is there.
     """
     names = F.lit(list(required))
-    lacking = F.coalesce(F.array_except(names, _field_names()), names)
-    incomplete = filter_computed(documents.withColumn("_lacking", lacking), F.size("_lacking") > 0)
-    return incomplete.withColumns(
+    lacking = F.coalesce(F.array_except(names, F.map_keys("body")), names)
+    checked = _parse_bodies(documents, _ENTRIES).withColumn("_lacking", lacking)
+    return filter_computed(checked, F.size("_lacking") > 0).withColumns(
         {"missing_fields": F.array_join("_lacking", ","), "n_missing": F.size("_lacking")}
     ).drop("body", "_lacking")
 
 
 def fields_in_use(documents: DataFrame, candidates: Sequence[str]) -> list[str]:
     """Those of `candidates` that at least one document has."""
-    names = documents.select(F.explode(_field_names()).alias("name"))
+    names = _parse_bodies(documents, _ENTRIES).select(F.explode(F.map_keys("body")).alias("name"))
     used = {row.name for row in names.where(F.col("name").isin(*candidates)).distinct().collect()}
     return [name for name in candidates if name in used]
 
 
-def _field_names() -> Column:
-    return F.map_keys(parse_entries(F.col("body")))
+def _parse_bodies(documents: DataFrame, shape: DataType) -> DataFrame:
+    """Replace `body` by its parsed form. Two projections make sure that it is parsed only once."""
+    parsed = documents.withColumn("body", parse_in_envelope(F.col("body"), shape))
+    return parsed.withColumn("body", open_envelope(F.col("body")))
 
 
 def _field_kinds(documents: DataFrame) -> DataFrame:
     """One row per document and field, with `field_name` and the `kind` of its last value."""
-    names = F.map_keys("entries")
+    names = F.map_keys("body")
     has_repeats = F.size(F.array_distinct(names)) < F.size(names)
     entries = (
-        documents.select(parse_entries(tag_strings(F.col("body"))).alias("entries"))
+        _parse_bodies(documents.select(tag_strings(F.col("body")).alias("body")), _ENTRIES)
         .withColumn("backwards", F.when(has_repeats, F.reverse(names)))
-        .select("backwards", F.posexplode_outer("entries"))
+        .select("backwards", F.posexplode_outer("body"))
     )
     last_pos = F.size("backwards") - F.array_position("backwards", F.col("key"))
     counted = F.col("pos") == F.coalesce(last_pos, "pos")

@@ -11,6 +11,7 @@ from acrewise.functions.columns import aliased, any_of, named, sum_of
 from acrewise.functions.delimited import (
     blank_to_default,
     count_fields,
+    has_controls,
     join_fields,
     split_fields,
     strip_padding,
@@ -35,7 +36,7 @@ def split_valid_lines(lines: DataFrame, layout: RecordLayout = FARM_RECORDS) ->
 def parse_records(lines: DataFrame, layout: RecordLayout = FARM_RECORDS) -> DataFrame:
     """One row per valid line, with `line_text` replaced by its trimmed fields, still as text."""
     valid = split_valid_lines(skip_headers(lines, layout), layout)
-    return valid.withColumns(_trimmed_fields(layout)).drop("line_text", "fields")
+    return _with_trimmed_fields(valid, layout).drop("line_text")
 
 
 def normalize(lines: DataFrame, layout: RecordLayout = FARM_RECORDS) -> DataFrame:
@@ -109,10 +110,9 @@ def outcome_counts() -> list[Column]:
 def audit_files(lines: DataFrame, layout: RecordLayout = FARM_RECORDS) -> DataFrame:
     """Per file: its lines by outcome, the measures to be filled and the lines with a blank key."""
     kept_fields = F.when(F.col("outcome") == "kept", _fields(layout))
-    blank = {name: field == "" for name, field in _trimmed_fields(layout).items()}
+    blank = {name: named(name) == "" for name in layout.fields}
     return (
-        with_outcome(lines, layout)
-        .withColumn("fields", kept_fields)
+        _with_trimmed_fields(with_outcome(lines, layout).withColumn("fields", kept_fields), layout)
         .groupBy("file_name")
         .agg(
             *outcome_counts(),
@@ -196,5 +196,9 @@ def _fields(layout: RecordLayout) -> Column:
     return split_fields(F.col("line_text"), layout.keep_trailing_empty)
 
 
-def _trimmed_fields(layout: RecordLayout) -> dict[str, Column]:
-    return {name: strip_padding(F.get("fields", no)) for no, name in enumerate(layout.fields)}
+def _with_trimmed_fields(lines: DataFrame, layout: RecordLayout) -> DataFrame:
+    """Replace the array `fields` by one trimmed column per field."""
+    controls = F.col("_controls")
+    trimmed = {n: strip_padding(F.get("fields", no), controls) for no, n in enumerate(layout.fields)}
+    checked = lines.withColumn("_controls", has_controls(F.col("line_text")))
+    return checked.withColumns(trimmed).drop("fields", "_controls")

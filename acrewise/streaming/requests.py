@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acrewise.functions.columns import aliased, any_of, named, utc_date
+from acrewise.ml.labels import flag_unseen
 from acrewise.ml.splits import all_finite
 from acrewise.ml.storage import load_model
-from acrewise.operators.lookup import LookupTable
-from acrewise.operators.percentiles import exact_percentiles
+from acrewise.operators.percentiles import group_percentiles
 from acrewise.schemas import Roles
 from acrewise.streaming.outputs import StreamJob, log_updates, read_through
 
@@ -48,15 +48,12 @@ def track_drift(requests: DataFrame, training: DataFrame, roles: Roles, folder:
     A scorable request is `unseen` if one of its labels is null or new, and `outside` if one of its
     numeric features lies beyond the training rows' `USUAL_PERCENTS`. It may be both.
     """
-    dated = requests.where(F.isnotnull("requested_at"))
-    for column in roles.categorical:
-        known = training.select(named(column)).distinct().withColumn(f"_{column}", F.lit(True))
-        dated = LookupTable.store(known, [column]).attach(dated)
+    dated = flag_unseen(requests.where(F.isnotnull("requested_at")), training, roles.categorical)
     scorable = all_finite(roles.numeric).eqNullSafe(True)
     flags = {
         "n_requests": F.lit(True),
         "n_unscorable": ~scorable,
-        "n_unseen": scorable & any_of(F.isnull(named(f"_{c}")) for c in roles.categorical),
+        "n_unseen": scorable & F.col("is_unseen"),
         "n_outside": scorable & _is_outside(training, roles),
     }
     day = utc_date(F.col("requested_at")).alias("request_day")
@@ -70,5 +67,6 @@ def track_drift(requests: DataFrame, training: DataFrame, roles: Roles, folder:
 
 
 def _is_outside(training: DataFrame, roles: Roles) -> Column:
-    usual = exact_percentiles(training, roles.numeric, USUAL_PERCENTS)
-    return any_of(~named(c).between(*found.values) for c, found in usual.items() if found.n_values)
+    values = training.unpivot([], [named(name) for name in roles.numeric], "feature", "value")
+    usual = group_percentiles(values, "value", ["feature"], USUAL_PERCENTS).rows.collect()
+    return any_of(~named(feature).between(low, high) for feature, low, high in usual)

@@ -55,13 +55,13 @@ def crowded_values():
 @settings(deadline=None, derandomize=True, max_examples=15)
 @given(values=st.lists(st.none() | st.floats() | st.sampled_from(EXTREMES), max_size=40))
 def test_exact_percentiles_of_any_doubles(spark, values):
-    found = exact_percentiles(table_of(spark, values), ["x"], PERCENTS)
-    assert found["x"] == expected_percentiles(values)
+    found = exact_percentiles(table_of(spark, values), "x", PERCENTS)
+    assert found == expected_percentiles(values)
 
 
 def test_exact_percentiles_narrow_down_as_far_as_needed(spark, crowded_values, many_passes):
-    found = exact_percentiles(table_of(spark, crowded_values), ["x"], PERCENTS)
-    assert found["x"] == expected_percentiles(crowded_values)
+    found = exact_percentiles(table_of(spark, crowded_values), "x", PERCENTS)
+    assert found == expected_percentiles(crowded_values)
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
@@ -77,7 +77,7 @@ def test_group_percentiles(spark, crowded_values, many_passes, request, broadcas
 def test_sketch_keeps_its_accuracy_when_many_parts_are_merged(spark):
     n = 600_011
     rows = spark.range(0, n, numPartitions=40).selectExpr(f"double(id * 7919 % {n}) AS x")
-    found = percentiles.approx_percentiles(rows, ["x"], PERCENTS)["x"]
+    found = percentiles.approx_percentiles(rows, "x", PERCENTS)
     assert found.n_values == n
     for percent, value in zip(PERCENTS, found.values):
         assert_rank_is_close(np.arange(n), percent, value)
