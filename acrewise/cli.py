@@ -1,24 +1,16 @@
 """The command line: `python -m acrewise <job> ...`, or the same through `spark-submit`."""
 
-import argparse
 import inspect
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from acrewise.jobs import clean, load, normalize, train
+from acrewise.ml.scoring import predict
 from acrewise.ml.storage import load_model
-from acrewise.plans import (
-    deliveries,
-    documents,
-    features,
-    models,
-    preparation,
-    side_tables,
-    steps,
-    streams,
-)
+from acrewise.plans.catalog import named_queries
 from acrewise.reporting import log, report_table
 from acrewise.sources.collection import Collection
 from acrewise.sources.csv import ROW_INDEX, read_csv
@@ -27,6 +19,9 @@ from acrewise.sources.text import read_lines, read_numbered_lines, stream_lines
 from acrewise.streaming.deliveries import extend_collection, normalize_arrivals, track_quality
 
 _PREVIEW_ROWS = 20
+_FILES = "a file or a folder of files"
+_COLLECTION = "a folder, or mongodb://<host>/<database>.<collection>"
+_NEW_FOLDER = "a folder that does not exist yet"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -42,39 +37,29 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    modules = [deliveries, side_tables, documents, preparation, features, models, streams, steps]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Store text files as a Parquet table of lines, such as record_lines or crop_csv_lines."""
     read_numbered_lines(spark, args.source).write.parquet(args.output)
 
 
-def _normalize(spark: SparkSession, args: argparse.Namespace) -> None:
+def _normalize(spark: SparkSession, args: Namespace) -> None:
     """Validate, trim, zero-fill and sort raw deliveries into a new folder."""
     normalize.normalize_files(spark, args.source, args.output)
 
 
-def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+def _merge(spark: SparkSession, args: Namespace) -> None:
     """Merge raw deliveries into a table that keeps the newest records of each key."""
     normalize.merge_load(read_lines(spark, args.source), SnapshotTable(spark, args.table))
 
 
-def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Show a CSV table's ends, types and missing values."""
     index = None if args.key else ROW_INDEX
     table = read_csv(spark, args.source, multiline=args.multiline, index=index)
     report_table("Columns", clean.inspect(table, args.source, args.key or ROW_INDEX))
 
 
-def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
+def _clean(spark: SparkSession, args: Namespace) -> None:
     """Repair a CSV table and replace the output with the result."""
     recipe = clean.Recipe(
         key=args.key or ROW_INDEX,
@@ -89,98 +74,122 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     )
 
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> None:
+def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace a collection with the complete rows of the model table's CSV files."""
     load.load_csv_files(spark, args.source, args.collection, allow_empty=args.allow_empty)
 
 
-def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+def _train(spark: SparkSession, args: Namespace) -> None:
     """Tune a linear yield model on a collection and save it to a new path."""
-    train.train_linear_model(train.as_training_table(args.collection.discover(spark)), args.model)
+    with train.training_table(args.collection.discover(spark)) as table:
+        train.train_linear_model(table, args.model)
 
 
-def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+def _compare(spark: SparkSession, args: Namespace) -> None:
     """Tune a linear model and a forest on a collection and save the better one."""
-    table = train.as_training_table(args.collection.discover(spark))
-    report_table("Comparison", train.compare_families(table, args.model, select_by=args.select_by))
+    with train.training_table(args.collection.discover(spark)) as table:
+        comparison = train.compare_families(table, args.model, select_by=args.select_by)
+    report_table("Comparison", comparison)
 
 
-def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+def _score(spark: SparkSession, args: Namespace) -> None:
     """Add a saved model's predictions to a Parquet table and store them in a new one."""
-    rows = spark.read.parquet(args.source)
-    scored = load_model(args.model).transform(rows)
-    scored.select(*rows.columns, "prediction").write.parquet(args.output)
+    predict(load_model(args.model), spark.read.parquet(args.source)).write.parquet(args.output)
 
 
-def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+def _watch(spark: SparkSession, args: Namespace) -> None:
     """Normalise, audit or load the text files that land in a folder, resuming the last run."""
     lines = stream_lines(spark, args.source)
-    if args.task == "load":
+    if args.task == "normalize":
+        job = normalize_arrivals(lines, args.folder)
+    elif args.task == "quality":
+        job = track_quality(lines, args.folder)
+    else:
         collection = args.collection or Collection.folder(f"{args.folder}/documents")
         job = extend_collection(lines, collection, args.folder)
-    else:
-        job = (normalize_arrivals if args.task == "normalize" else track_quality)(lines, args.folder)
     if args.every:
         job.start(args.every).awaitTermination()
     else:
-        job.catch_up()
+        job.catch_up().show(_PREVIEW_ROWS)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of Parquet tables; preview the result or store it."""
-    result = named_queries()[args.name](spark, args.data_dir)
+    query = named_queries()[args.name]
+    arguments = [args.data_dir, args.store] if args.store else [args.data_dir]
+    if len(arguments) >= len(inspect.signature(query).parameters):
+        raise ValueError(f"{args.name} stores nothing of its own; --output keeps its result.")
+    result = query(spark, *arguments)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(_PREVIEW_ROWS)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="acrewise", description="Farm statistics on Spark.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="acrewise", description="Farm statistics on Spark.")
     jobs = parser.add_subparsers(dest="job", required=True)
-    switch = {"action": "store_true"}
-    columns = {"nargs": "+", "default": [], "metavar": "COLUMN"}
-    collection = {"type": Collection.at, "help": "a folder, or mongodb://host/database.collection"}
-    arguments = {
-        "source": {"help": "a file or a folder of files"},
-        "output": {"help": "the folder to write"},
-        "table": {"help": "the folder of the record table"},
-        "model": {"help": "the folder of the saved model"},
-        "folder": {"help": "where the stream keeps its checkpoint and output"},
-        "collection": collection,
-        "task": {"choices": ["normalize", "quality", "load"]},
-        "name": {"choices": named_queries(), "metavar": "name", "help": "one of %(choices)s"},
-        "data_dir": {"help": "the folder that holds <table>.parquet"},
-        "--collection": collection,
-        "--output": {"help": "store the whole result here as Parquet"},
-        "--every": {"help": "keep running at this interval, such as '1 minute'"},
-        "--key": {"help": "the column that identifies and orders the rows (default: file order)"},
-        "--multiline": switch | {"help": "quoted fields may hold line breaks"},
-        "--keep-gaps": switch | {"help": "do not fill numeric gaps with the mean"},
-        "--allow-empty": switch | {"help": "replace the collection even with nothing"},
-        "--coerce": columns | {"help": "read as numbers"},
-        "--truncate": columns | {"help": "make whole numbers"},
-        "--count-labels": columns | {"help": "report the number of different values"},
-        "--list-labels": columns | {"help": "report the different values"},
-        "--select-by": {"choices": ["test_rmse", "cv_rmse"], "default": "test_rmse"},
-    }
-    usage = {
-        _ingest: "source output",
-        _normalize: "source output",
-        _merge: "source table",
-        _inspect: "source --key --multiline",
-        _clean: "source output --key --multiline --coerce --keep-gaps --truncate"
-        " --count-labels --list-labels",
-        _load: "source collection --allow-empty",
-        _train: "collection model",
-        _compare: "collection model --select-by",
-        _score: "model source output",
-        _watch: "task source folder --collection --every",
-        _query: "name data_dir --output",
-    }
-    for run, names in usage.items():
-        job = jobs.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+
+    def add_job(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
-        for name in names.split():
-            job.add_argument(name, **arguments[name])
+        return job
+
+    for job in (add_job("ingest", _ingest), add_job("normalize", _normalize)):
+        job.add_argument("source", help=_FILES)
+        job.add_argument("output", help=_NEW_FOLDER)
+
+    job = add_job("merge", _merge)
+    job.add_argument("source", help=_FILES)
+    job.add_argument("table", help="the folder of the record table")
+
+    _add_csv_source(add_job("inspect", _inspect))
+
+    job = add_job("clean", _clean)
+    _add_csv_source(job)
+    job.add_argument("output", help="the folder to replace")
+    job.add_argument("--keep-gaps", action="store_true", help="do not fill gaps with the mean")
+    columns = {"nargs": "+", "default": [], "metavar": "COLUMN"}
+    job.add_argument("--coerce", **columns, help="read as numbers")
+    job.add_argument("--truncate", **columns, help="make whole numbers")
+    job.add_argument("--count-labels", **columns, help="report the number of different values")
+    job.add_argument("--list-labels", **columns, help="report the different values")
+
+    job = add_job("load", _load)
+    job.add_argument("source", help=_FILES)
+    job.add_argument("collection", type=Collection.at, help=_COLLECTION)
+    job.add_argument("--allow-empty", action="store_true", help="replace it even with nothing")
+
+    job = add_job("train", _train)
+    job.add_argument("collection", type=Collection.at, help=_COLLECTION)
+    job.add_argument("model", help=_NEW_FOLDER)
+
+    job = add_job("compare", _compare)
+    job.add_argument("collection", type=Collection.at, help=_COLLECTION)
+    job.add_argument("model", help="the folder to replace")
+    job.add_argument("--select-by", choices=["test_rmse", "cv_rmse"], default="test_rmse")
+
+    job = add_job("score", _score)
+    job.add_argument("model", help="the folder of a saved model")
+    job.add_argument("source", help="a Parquet table with the model's feature columns")
+    job.add_argument("output", help=_NEW_FOLDER)
+
+    job = add_job("watch", _watch)
+    job.add_argument("task", choices=["normalize", "quality", "load"])
+    job.add_argument("source", help="the folder in which files land")
+    job.add_argument("folder", help="where the stream keeps its checkpoint and output")
+    job.add_argument("--collection", type=Collection.at, help=f"what to load into: {_COLLECTION}")
+    job.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    job = add_job("query", _query)
+    job.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
+    job.add_argument("data_dir", help="the folder that holds <table>.parquet")
+    job.add_argument("--output", help="write the whole result here as Parquet")
+    job.add_argument("--store", help="where the query keeps its own export, model or stream")
     return parser
+
+
+def _add_csv_source(job: ArgumentParser) -> None:
+    job.add_argument("source", help=_FILES)
+    job.add_argument("--key", help="the column that orders the rows (default: file order)")
+    job.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")

@@ -1,5 +1,7 @@
 """The few file system calls that the DataFrame API lacks, for any storage Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,6 +27,22 @@ def require_unused(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} already exists.")
 
 
+@contextmanager
+def drafting(spark: SparkSession, path: str) -> Iterator[str]:
+    """A place beside the unused `path` that takes its name if the `with` block succeeds.
+
+    A stopped run then leaves nothing half written in the way of the next. Object stores rename
+    by copying, so this is for small outputs.
+    """
+    require_unused(spark, path)
+    draft = f"{path.rstrip('/')}.draft-{uuid4().hex}"
+    yield draft
+    require_unused(spark, path)
+    storage, location = _resolve(spark, path)
+    if not storage.rename(_resolve(spark, draft)[1], location):
+        raise OSError(f"Could not rename {draft} to {path}.")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the Spark job that wrote `folder` ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -38,10 +56,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in storage.listStatus(location))
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+def folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in `parent` that is removed when the application ends."""
     folder = f"{parent.rstrip('/')}/acrewise-{uuid4().hex}"
     storage, location = _resolve(spark, folder)
     storage.mkdirs(location)
     storage.deleteOnExit(location)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder in `parent` that is removed when the `with` block ends."""
+    folder = folder_until_exit(spark, parent)
+    try:
+        yield folder
+    finally:
+        storage, location = _resolve(spark, folder)
+        storage.delete(location, True)
+        storage.cancelDeleteOnExit(location)

@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 _SECONDS_PER_DAY = 86_400
 
 
+def quoted(name: str) -> str:
+    """A column name as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:

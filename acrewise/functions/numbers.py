@@ -5,10 +5,13 @@ shape of the text is checked first. The patterns are possessive: they never back
 long a cell is.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
+from acrewise.functions.columns import quoted
 from acrewise.functions.missing import is_floating
 
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
@@ -47,3 +50,9 @@ def truncate_to_bigint(number: Column, name: str) -> Column:
         F.coalesce(number.cast("string"), F.lit("null")),
     )
     return F.when(fits, number.cast("bigint")).otherwise(F.raise_error(problem))
+
+
+def round_up(name: str, levels: Sequence[float]) -> Column:
+    """The first of the ascending `levels` that a column's value does not exceed, or the last."""
+    steps = " ".join(f"WHEN {quoted(name)} <= {level!r}D THEN {level!r}D" for level in levels)
+    return F.expr(f"CASE {steps} ELSE {levels[-1]!r}D END")

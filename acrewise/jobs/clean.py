@@ -11,7 +11,7 @@ from acrewise.operators.ordering import head_and_tail
 from acrewise.operators.side_tables import RAINFALL_TEXT
 from acrewise.reporting import log, report_table
 from acrewise.sources.csv import read_csv, read_written_csv, write_csv
-from acrewise.workspace import materialize
+from acrewise.workspace import temporary_table
 
 _LOGGED_LABELS = 200
 
@@ -70,15 +70,21 @@ def clean_csv(
 ) -> DataFrame:
     """Repair the CSV at `source`, replace `output` with the result, and return what was written.
 
-    The source is parsed once. The reports run before the write, so a value that cannot be
-    repaired fails the job while the earlier output is still intact. With `add_key`, the source
-    has no key column and gets one that counts its rows in file order.
+    The means, the reports and the write all read one typed copy of the source. The reports come
+    first, so a value that cannot be repaired fails the job while the earlier output is intact.
+    With `add_key`, the source has no key column and gets one that counts its rows in file order.
     """
-    if add_key:
-        table = read_csv(spark, source, schema, multiline=multiline, index=recipe.key)
-    else:
-        table = materialize(read_csv(spark, source, schema, multiline=multiline))
-    repaired = repair(table, recipe)
+    index = recipe.key if add_key else None
+    parsed = read_csv(spark, source, schema, multiline=multiline, index=index)
+    with temporary_table(parsed) as table:
+        repaired = repair(table, recipe)
+        _report(repaired, recipe)
+        write_csv(repaired, output)
+    log.info("Wrote the repaired table to %s", output)
+    return read_written_csv(spark, output, repaired.schema)
+
+
+def _report(repaired: DataFrame, recipe: Recipe) -> None:
     report_table("Missing values after the repair", profiling.count_missing(repaired))
     if recipe.count_labels:
         counted = cleaning.select_required(repaired, recipe.count_labels)
@@ -87,6 +93,3 @@ def clean_csv(
         labels = profiling.first_appearances(repaired, [column], recipe.key)
         earliest = labels.orderBy(named(f"first_{recipe.key}")).limit(_LOGGED_LABELS)
         report_table(f"Values of {column} (the log shows up to {_LOGGED_LABELS})", earliest)
-    write_csv(repaired, output)
-    log.info("Wrote the repaired table to %s", output)
-    return read_written_csv(spark, output, repaired.schema)

@@ -13,7 +13,7 @@ from acrewise.schemas import DOCUMENT_FIELDS, MODEL_TABLE
 from acrewise.sources.collection import Collection
 from acrewise.sources.csv import write_csv
 from acrewise.sources.text import read_lines
-from acrewise.workspace import materialize
+from acrewise.workspace import materialize, temporary_table
 
 
 def build_model_csv(
@@ -30,18 +30,14 @@ def build_model_csv(
     return combined
 
 
-def scan_csv_files(
-    spark: SparkSession, source: str, schema: StructType = MODEL_TABLE, required: Sequence[str] = ()
-) -> DataFrame:
-    """The typed rows of headered CSV files that have a value in every `required` column.
+def scan_csv_files(spark: SparkSession, source: str, schema: StructType = MODEL_TABLE) -> DataFrame:
+    """The typed rows of headered CSV files, with null for each missing field.
 
     Malformed lines are skipped, and their number is reported. The files are parsed once.
     """
-    seen = Observation()
-    counts = [F.count("*").alias("n_lines"), F.count("problem").alias("n_malformed")]
-    parsed = parse_csv_lines(read_lines(spark, source), schema).select("problem", *schema.names)
-    rows = materialize(well_formed(parsed.observe(seen, *counts), required))
-    log.info("Skipped %(n_malformed)d malformed lines of %(n_lines)d", seen.get)
+    parsed, line_counts = _parse(spark, source, schema, required=())
+    rows = materialize(parsed)
+    _report_malformed(line_counts)
     return rows
 
 
@@ -58,9 +54,25 @@ def load_csv_files(
     afresh and leaves exactly one load. A source without any complete row is more likely a mistake
     than a wish to empty the collection, so it fails unless `allow_empty` is set.
     """
-    rows = scan_csv_files(spark, source, schema, required=schema.names)
-    if not allow_empty and rows.isEmpty():
-        raise ValueError(f"{source} has no complete row; the collection is unchanged.")
-    n_documents = collection.replace(rows)
+    parsed, line_counts = _parse(spark, source, schema, required=schema.names)
+    with temporary_table(parsed) as rows:
+        _report_malformed(line_counts)
+        if not allow_empty and rows.isEmpty():
+            raise ValueError(f"{source} has no complete row; the collection is unchanged.")
+        n_documents = collection.replace(rows)
     log.info("Inserted %d documents", n_documents)
     return n_documents
+
+
+def _parse(
+    spark: SparkSession, source: str, schema: StructType, required: Sequence[str]
+) -> tuple[DataFrame, Observation]:
+    """The well-formed rows with all `required` values, and line counts taken as they are read."""
+    line_counts = Observation()
+    counts = [F.count("*").alias("n_lines"), F.count("problem").alias("n_malformed")]
+    parsed = parse_csv_lines(read_lines(spark, source), schema).select("problem", *schema.names)
+    return well_formed(parsed.observe(line_counts, *counts), required), line_counts
+
+
+def _report_malformed(line_counts: Observation) -> None:
+    log.info("Skipped %(n_malformed)d malformed lines of %(n_lines)d", line_counts.get)

@@ -31,12 +31,14 @@ def write_records(records: DataFrame, output: str, layout: RecordLayout = FARM_R
     return written.get["n_records"]
 
 
-def read_records(spark: SparkSession, output: str, layout: RecordLayout = FARM_RECORDS) -> DataFrame:
+def read_records(
+    spark: SparkSession, output: str, layout: RecordLayout = FARM_RECORDS
+) -> DataFrame:
     """Read written records back as text columns, refusing what a failed run left behind."""
     if not is_complete(spark, output):
         raise FileNotFoundError(f"{output} holds no complete output.")
-    fields = spark.read.text(output).select(F.split("value", ",").alias("fields"))
-    return fields.select(*(F.get("fields", no).alias(name) for no, name in enumerate(layout.fields)))
+    lines = spark.read.text(output).select(F.split("value", ",").alias("fields"))
+    return lines.select(*(F.get("fields", no).alias(name) for no, name in enumerate(layout.fields)))
 
 
 def merge_load(lines: DataFrame, table: SnapshotTable, layout: RecordLayout = FARM_RECORDS) -> None:

@@ -6,34 +6,64 @@ from pyspark.sql import functions as F
 from acrewise.functions.columns import named
 from acrewise.functions.statistics import error_metrics
 from acrewise.ml.elastic_net import Penalty
-from acrewise.ml.linear import RIDGE, fit_linear
+from acrewise.ml.linear import RIDGE, LinearTrainer
 from acrewise.ml.splits import Splitter
-from acrewise.operators.cleaning import select_required
-from acrewise.operators.outliers import remove_outliers, training_steps
+from acrewise.operators.cleaning import drop_incomplete, select_required
+from acrewise.operators.outliers import learn_bounds, passes_all, training_steps
 from acrewise.schemas import Roles
-from acrewise.workspace import materialize
+from acrewise.sources.tables import local_table
+from acrewise.workspace import temporary_table
+
+_OUTLIERS, _KEPT = 0, 1
+_TRIMMING_VARIANTS = {"all": (_OUTLIERS, _KEPT), "trimmed": (_KEPT,)}
 
 
 def trimming_effect(
     rows: DataFrame, roles: Roles, splitter: Splitter, penalty: Penalty = RIDGE
 ) -> DataFrame:
-    """Fit on `all` train rows and on the `trimmed` ones, and judge both on all test rows."""
+    """Fit on `all` train rows and on the `trimmed` ones, and judge both on all test rows.
+
+    A variant that leaves nothing to fit on has no errors.
+    """
     # Trimming scans the train rows many times, and hashing their keys would dominate each scan.
-    train = materialize(select_required(splitter.train(rows), roles.required))
-    scored = splitter.test(rows)
-    variants = {"all": train, "trimmed": remove_outliers(train, training_steps(roles))}
-    results = []
-    for variant, fitted in variants.items():
-        model = fit_linear(fitted, roles, penalty)
-        scored = model.transform(scored).withColumnRenamed("prediction", variant)
+    with temporary_table(select_required(splitter.train(rows), roles.required)) as train:
+        is_kept = passes_all(learn_bounds(train, training_steps(roles)))
+        trainer = LinearTrainer.over(train, roles, F.when(is_kept, _KEPT).otherwise(_OUTLIERS))
+
+    scored, results = splitter.test(rows), []
+    for variant, parts in _TRIMMING_VARIANTS.items():
+        if n_fitted := trainer.n_rows(parts):
+            model = trainer.fit(parts, penalty)
+            scored = model.transform(scored).withColumnRenamed("prediction", variant)
+        else:
+            scored = scored.withColumn(variant, F.lit(None).cast("double"))
         metrics = error_metrics(named(roles.target), named(variant))
         results.append(
             F.struct(
                 F.lit(variant).alias("variant"),
-                F.lit(model.stages[-1].getOrDefault("n_rows")).cast("bigint").alias("n_fitted"),
+                F.lit(n_fitted).cast("bigint").alias("n_fitted"),
                 metrics["n_rows"].alias("n_test"),
                 metrics["rmse"].alias("test_rmse"),
                 metrics["mae"].alias("test_mae"),
             )
         )
     return scored.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
+def backtest(rows: DataFrame, roles: Roles, period: str, penalty: Penalty = RIDGE) -> DataFrame:
+    """Predict each period, such as a year, by a fit on all earlier ones, from one scan in all.
+
+    A random split lets a model learn from the very seasons it is tested on; this does not. Every
+    period but the first gives a row with `n_fitted`, `n_rows`, `fitted_rmse` and `rmse`. `period`
+    is an integer column, and rows without one are left out.
+    """
+    trainer = LinearTrainer.over(drop_incomplete(rows, [period]), roles, part=named(period))
+    periods = sorted(trainer.sizes)
+    results = []
+    for no, current in enumerate(periods[1:], start=1):
+        model = trainer.fit(earlier := periods[:no], penalty)
+        sizes = trainer.n_rows(earlier), trainer.n_rows([current])
+        errors = trainer.rmse(model, earlier), trainer.rmse(model, [current])
+        results.append((current, *sizes, *errors))
+    schema = "period int, n_fitted bigint, n_rows bigint, fitted_rmse double, rmse double"
+    return local_table(rows.sparkSession, results, schema).withColumnRenamed("period", period)

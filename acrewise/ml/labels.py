@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acrewise.functions.columns import named
@@ -12,9 +12,25 @@ from acrewise.operators.ordering import number_rows
 
 def index_labels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number each column's labels from 0 by descending count, ties by their UTF-8 bytes."""
-    counts = _labels(rows, columns).groupBy("column_name", "label").count()
-    numbered = number_rows(counts, [F.desc("count"), "label"], "no", 0, within=["column_name"])
-    return numbered.selectExpr("column_name", "label", "int(no) AS label_index", "count AS n_rows")
+    counts = _label_counts(rows, columns)
+    numbered = number_rows(counts, [F.desc("n_rows"), "label"], "no", 0, within=["column_name"])
+    return numbered.selectExpr("column_name", "label", "int(no) AS label_index", "n_rows")
+
+
+def label_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The labels that differ from a more frequent `usual_label` only in padding, case or accents.
+
+    Each would get a slot of its own. Only the labels' counts are compared, never the rows.
+    """
+    unpadded = F.btrim("label", F.lit(" \t\N{NO-BREAK SPACE}"))
+    spellings = Window.partitionBy("column_name", "_word").orderBy(F.desc("n_rows"), "label")
+    return (
+        _label_counts(rows, columns)
+        .withColumn("_word", F.collate(unpadded, "UNICODE_CI_AI"))
+        .withColumn("usual_label", F.first("label").over(spellings))
+        .where(F.col("label") != F.col("usual_label"))
+        .select("column_name", "label", "usual_label", "n_rows")
+    )
 
 
 def unseen_labels(
@@ -54,6 +70,10 @@ def look_up_labels(
     return found.withColumn(name, F.coalesce("_found", F.lit(default))).drop("_label", "_found")
 
 
+def _label_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return _labels(rows, columns).groupBy("column_name", "label").agg(F.count("*").alias("n_rows"))
+
+
 def _seen_labels(training: DataFrame, columns: Sequence[str]) -> LookupTable:
     seen = _labels(training, columns).distinct()
     return LookupTable.store(seen.withColumn("_seen", F.lit(True)), seen.columns)

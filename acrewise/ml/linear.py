@@ -1,30 +1,31 @@
-"""Linear models with an elastic-net penalty, on numeric features and one indicator per label.
+"""Fitting and tuning elastic-net models on numeric features and one indicator per label.
 
-A fit, and a whole cross-validation, take one scan of the rows (see `moments`). With too many
-labels for that, MLlib fits the same objective on sparse vectors.
+Any number of fits on any parts of a table, and so a whole cross-validation, take one scan of its
+rows (see `moments`). With too many labels for that, MLlib fits the same objective on sparse
+vectors.
 """
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Sequence
 from itertools import product
 
-from pyspark.ml import Model, Pipeline, PipelineModel
+import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.param import Param, Params
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acrewise.functions.columns import named, sum_of
+from acrewise.functions.columns import named
 from acrewise.ml.elastic_net import Penalty, solve
 from acrewise.ml.evaluation import evaluate
 from acrewise.ml.features import FeatureEncoder
-from acrewise.ml.labels import look_up_labels
+from acrewise.ml.linear_model import LinearModel
 from acrewise.ml.moments import Moments
-from acrewise.ml.splits import Splitter, all_finite
+from acrewise.ml.splits import NoRowsError, Splitter
 from acrewise.ml.tuning import Tuning, best_setting
 from acrewise.schemas import Roles
-from acrewise.sources.tables import local_table
+from acrewise.workspace import materialize
 
 
 def penalty_grid(regs: Sequence[float], mixes: Sequence[float]) -> tuple[Penalty, ...]:
@@ -36,117 +37,123 @@ ELASTIC_NET = Penalty(reg=0.01, mix=0.1)
 QUICK_PENALTIES = penalty_grid(regs=(0.01, 0.1), mixes=(0.0, 0.5))
 ALL_PENALTIES = penalty_grid(regs=(0.001, 0.01, 0.1), mixes=(0.0, 0.1, 0.5))
 
-_NO_ROWS = "There are no rows to fit a model on."
 
+class LinearTrainer(ABC):
+    """Fits models on some numbered parts of a table, such as folds, and measures them on others.
 
-class LinearModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """An intercept, a slope per numeric feature and an effect per label, in their own units.
+    A model learns its labels and scales from the parts it is fitted on alone.
 
-    Scoring is a lookup per categorical column and a sum; no feature vector is built. A null or
-    unseen label has no effect.
+    Attributes:
+        sizes: The number of rows in each part that has any.
     """
 
-    intercept = Param(Params._dummy(), "intercept", "the prediction when all features are zero")
-    slopes = Param(Params._dummy(), "slopes", "coefficient by numeric column")
-    effects = Param(Params._dummy(), "effects", "coefficient by categorical column and label")
-    n_rows = Param(Params._dummy(), "n_rows", "the number of rows the model was fitted on")
-
-    def coefficients(self, spark: SparkSession) -> DataFrame:
-        """One row per `feature`: `intercept`, a numeric column, or `<column>=<label>`."""
-        rows = [("intercept", self.getOrDefault(self.intercept))]
-        rows += self.getOrDefault(self.slopes).items()
-        for column, effects in self.getOrDefault(self.effects).items():
-            rows += [(f"{column}={label}", effect) for label, effect in effects.items()]
-        return local_table(spark, rows, "feature string, coefficient double")
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        slopes, effects = self.getOrDefault(self.slopes), self.getOrDefault(self.effects)
-        rows = dataset.where(all_finite(list(slopes)))
-        looked_up = [f"_effect{no}" for no in range(len(effects))]
-        for column, name in zip(effects, looked_up):
-            rows = look_up_labels(rows, column, effects[column], name, 0.0)
-        terms = [*(named(c) * slope for c, slope in slopes.items()), *map(F.col, looked_up)]
-        prediction = sum_of(terms) + self.getOrDefault(self.intercept)
-        return rows.withColumn("prediction", prediction).drop(*looked_up)
+    sizes: dict[int, int]
+
+    @staticmethod
+    def over(rows: DataFrame, roles: Roles, part: Column) -> "LinearTrainer":
+        """A trainer for usable `rows`. `part` gives each row one of a few integers."""
+        moments = Moments.gather(rows, roles, part)
+        return _RowTrainer(rows, roles, part) if moments is None else _MomentTrainer(moments, roles)
+
+    def n_rows(self, parts: Collection[int]) -> int:
+        return sum(self.sizes.get(part, 0) for part in parts)
+
+    def fit(self, parts: Collection[int], penalty: Penalty) -> PipelineModel:
+        if not self.n_rows(parts):
+            raise NoRowsError
+        return PipelineModel([self._fit(list(parts), penalty)])
+
+    def rmse(self, model: PipelineModel, parts: Collection[int]) -> float | None:
+        """The error on `parts` of a model from `fit`, or None if they have no rows."""
+        return self._rmse(model.stages[-1], list(parts)) if self.n_rows(parts) else None
+
+    def cross_validate(self, folds: Collection[int], grid: Sequence[Penalty]) -> Tuning[Penalty]:
+        """Measure each penalty on each fold by a fit on the others, and refit the best on all."""
+
+        def error(penalty: Penalty, fold: int) -> float | None:
+            others = [other for other in folds if other != fold]
+            return self.rmse(self.fit(others, penalty), [fold]) if self.n_rows(others) else None
+
+        errors = {penalty: [error(penalty, fold) for fold in folds] for penalty in grid}
+        best = best_setting(errors)
+        return Tuning(errors, best, self.fit(folds, best))
+
+    @abstractmethod
+    def _fit(self, parts: list[int], penalty: Penalty) -> LinearModel: ...
+
+    @abstractmethod
+    def _rmse(self, model: LinearModel, parts: list[int]) -> float: ...
 
 
 def fit_linear(rows: DataFrame, roles: Roles, penalty: Penalty = RIDGE) -> PipelineModel:
     """Fit one model on usable `rows`."""
-    moments = Moments.gather(rows, roles, part=F.lit("all"))
-    return _fit_sparse(rows, roles, penalty) if moments is None else _fit(moments, roles, penalty)
+    return LinearTrainer.over(rows, roles, part=F.lit(0)).fit([0], penalty)
 
 
 def tune_linear(
     rows: DataFrame, roles: Roles, splitter: Splitter, grid: Sequence[Penalty] = ALL_PENALTIES
 ) -> Tuning[Penalty]:
-    """Cross-validate `grid` on the train part of usable `rows`, and refit the best penalty.
-
-    Labels and scales are learned from the fitted folds alone.
-    """
-    train, folds = splitter.train(rows), range(splitter.n_folds)
-    moments = Moments.gather(train, roles, part=F.col("fold"))
-    if moments is None:
-        errors = {p: [_sparse_fold_rmse(train, roles, p, fold) for fold in folds] for p in grid}
-        best = best_setting(errors)
-        return Tuning(errors, best, _fit_sparse(train, roles, best))
-    errors = dict(zip(grid, zip(*(_fold_errors(moments, grid, fold) for fold in folds))))
-    best = best_setting(errors)
-    return Tuning(errors, best, _fit(moments, roles, best))
-
-
-def _fit(moments: Moments, roles: Roles, penalty: Penalty) -> PipelineModel:
-    if not moments.n_rows:
-        raise ValueError(_NO_ROWS)
-    intercept, coefficients = solve(*moments.pooled(), penalty)
-    slots = [*moments.labels, *((column, None) for column in roles.numeric)]
-    return _model(roles, moments.n_rows, intercept, dict(zip(slots, coefficients.tolist())))
-
-
-def _fold_errors(moments: Moments, grid: Sequence[Penalty], fold: int) -> list[float | None]:
-    fitted, held_out = moments.where(moments.parts != fold), moments.where(moments.parts == fold)
-    if not (fitted.n_rows and held_out.n_rows):
-        return [None] * len(grid)
-    pooled = fitted.pooled()
-    return [held_out.rmse(*solve(*pooled, penalty)) for penalty in grid]
-
-
-def _fit_sparse(rows: DataFrame, roles: Roles, penalty: Penalty) -> PipelineModel:
-    encoding = FeatureEncoder(roles).fit(rows)
-    indexes = [f"{column}_index" for column in roles.categorical]
-    vectors = [f"{column}_vector" for column in roles.categorical]
-    stages = [
-        OneHotEncoder(inputCols=indexes, outputCols=vectors, handleInvalid="keep"),
-        VectorAssembler(inputCols=[*roles.numeric, *vectors], outputCol="features"),
-        LinearRegression(
-            labelCol=roles.target,
-            regParam=penalty.reg,
-            elasticNetParam=penalty.mix,
-            solver="l-bfgs",
-            maxIter=1000,
-            tol=1e-12,
-        ),
-    ]
-    fit = Pipeline(stages=stages).fit(encoding.with_indexes(rows)).stages[-1]
-    slots = [(slot.column_name, slot.label) for slot in encoding.slots]
-    coefficients = dict(zip(slots, fit.coefficients.toArray().tolist()))
-    return _model(roles, encoding.n_rows, fit.intercept, coefficients)
-
-
-def _sparse_fold_rmse(train: DataFrame, roles: Roles, penalty: Penalty, fold: int) -> float | None:
-    fitted, held_out = train.where(F.col("fold") != fold), train.where(F.col("fold") == fold)
-    if fitted.isEmpty():
-        return None
-    scored = _fit_sparse(fitted, roles, penalty).transform(held_out)
-    return evaluate(scored, roles.target).first().rmse
-
-
-def _model(
-    roles: Roles, n_rows: int, intercept: float, coefficients: dict[tuple[str, str | None], float]
-) -> PipelineModel:
-    slopes = {column: coefficients[column, None] for column in roles.numeric}
-    effects = {column: {} for column in roles.categorical}
-    for (column, label), coefficient in coefficients.items():
-        if label is not None:
-            effects[column][label] = coefficient
-    model = LinearModel()._set(intercept=intercept, slopes=slopes, effects=effects, n_rows=n_rows)
-    return PipelineModel([model])
+    """Cross-validate `grid` on the train part of usable `rows`, and refit the best penalty."""
+    trainer = LinearTrainer.over(splitter.train(rows), roles, part=F.col("fold"))
+    return trainer.cross_validate(splitter.folds, grid)
+
+
+class _MomentTrainer(LinearTrainer):
+    """Works from the parts' moments and never returns to the rows."""
+
+    def __init__(self, moments: Moments, roles: Roles):
+        self._moments = moments
+        self._features = [*moments.labels, *((column, None) for column in roles.numeric)]
+        self.sizes = moments.part_sizes()
+
+    def _fit(self, parts: list[int], penalty: Penalty) -> LinearModel:
+        means, covariance = self._moments.of_parts(parts).pooled()
+        intercept, weights = solve(means, covariance, penalty)
+        seen = {
+            (column, label): weight
+            for (column, label), weight, mean in zip(self._features, weights.tolist(), means)
+            if label is None or mean > 0
+        }
+        return LinearModel.of(intercept, seen)
+
+    def _rmse(self, model: LinearModel, parts: list[int]) -> float:
+        intercept, weights = model.terms()
+        by_slot = np.array([weights.get(feature, 0.0) for feature in self._features])
+        return self._moments.of_parts(parts).rmse(intercept, by_slot)
+
+
+class _RowTrainer(LinearTrainer):
+    """Runs MLlib's iterative solver over a stored copy of the rows for every fit."""
+
+    def __init__(self, rows: DataFrame, roles: Roles, part: Column):
+        self._roles = roles
+        self._rows = materialize(rows.select(*map(named, roles.required), part.alias("_part")))
+        self.sizes = dict(self._rows.groupBy("_part").count().collect())
+
+    def _fit(self, parts: list[int], penalty: Penalty) -> LinearModel:
+        rows, roles = self._rows_of(parts), self._roles
+        encoding = FeatureEncoder(roles).fit(rows)
+        indexes = [f"{column}_index" for column in roles.categorical]
+        vectors = [f"{column}_vector" for column in roles.categorical]
+        stages = [
+            OneHotEncoder(inputCols=indexes, outputCols=vectors, handleInvalid="keep"),
+            VectorAssembler(inputCols=[*roles.numeric, *vectors], outputCol="features"),
+            LinearRegression(
+                labelCol=roles.target,
+                regParam=penalty.reg,
+                elasticNetParam=penalty.mix,
+                solver="l-bfgs",
+                maxIter=1000,
+                tol=1e-12,
+            ),
+        ]
+        fit = Pipeline(stages=stages).fit(encoding.with_indexes(rows)).stages[-1]
+        features = [(slot.column_name, slot.label) for slot in encoding.slots]
+        weights = fit.coefficients.toArray().tolist()
+        return LinearModel.of(fit.intercept, dict(zip(features, weights)))
+
+    def _rmse(self, model: LinearModel, parts: list[int]) -> float:
+        return evaluate(model.transform(self._rows_of(parts)), self._roles.target).first().rmse
+
+    def _rows_of(self, parts: list[int]) -> DataFrame:
+        return self._rows.where(F.col("_part").isin(parts))

@@ -99,8 +99,12 @@ class Moments:
     def n_rows(self) -> int:
         return int(self.sizes.sum())
 
-    def where(self, chosen: np.ndarray) -> Self:
-        """The `chosen` cells, with all slots kept."""
+    def part_sizes(self) -> dict[int, int]:
+        return {int(p): int(self.sizes[self.parts == p].sum()) for p in np.unique(self.parts)}
+
+    def of_parts(self, parts: Sequence[int]) -> Self:
+        """The cells of these parts, with all slots kept."""
+        chosen = np.isin(self.parts, parts)
         arrays = {k: v[chosen] for k, v in vars(self).items() if isinstance(v, np.ndarray)}
         return replace(self, **arrays)
 

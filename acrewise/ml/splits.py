@@ -15,6 +15,13 @@ SEED = 42
 SPLITS = ("train", "test")
 
 
+class NoRowsError(ValueError):
+    """A model was asked for, but no usable row was left to fit it on."""
+
+    def __init__(self):
+        super().__init__("There are no rows to fit a model on.")
+
+
 def all_finite(columns: Sequence[str]) -> Column:
     """Whether all of `columns` hold finite numbers; null counts as false in a filter."""
     return all_of(is_finite(named(name)) for name in columns)
@@ -45,6 +52,10 @@ class Splitter:
     train_percent: int = 80
     n_folds: int = 3
 
+    @property
+    def folds(self) -> range:
+        return range(self.n_folds)
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `split`, and `fold`, which is null for test rows."""
         split = F.when(self._is_train(), "train").otherwise("test")

@@ -1,0 +1,88 @@
+"""Measuring many forests for the price of one.
+
+Trees are grown independently and level by level, so a large forest contains the smaller ones:
+take fewer of its trees and stop at a lower depth. The leaf that a row reaches in each tree thus
+determines its prediction under every smaller setting.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from acrewise.workspace import temporary_path
+
+
+def subforest_rmse(
+    forest: RandomForestRegressionModel, cells: DataFrame, sizes: Sequence[tuple[int, int]]
+) -> list[float | None]:
+    """The RMSE for each number of trees and depth in `sizes`, from one scoring pass.
+
+    `cells` has one row per group of rows with equal `features`, with its `_size` and its target's
+    `_mean` and `_variance`.
+    """
+    spark = cells.sparkSession
+    settings = [tuple(size) for size in sizes]
+    depths = sorted({depth for _, depth in settings})
+    # Its size is bounded by the forest's settings: at most n_trees * 2**max_depth leaves.
+    leaf_tables = spark.sparkContext.broadcast(_leaf_predictions(spark, forest, depths))
+
+    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_leaves, predictions = leaf_tables.value
+        for batch in batches:
+            size, mean, variance = (column.to_numpy() for column in batch.columns[:3])
+            leaves = batch["leaves"].flatten().to_numpy().reshape(len(batch), len(first_leaves))
+            leaves = leaves.astype(int) + first_leaves
+            totals = {depth: predictions[depth][leaves].cumsum(axis=1) for depth in depths}
+            misses = [totals[depth][:, n - 1] / n - mean for n, depth in settings]
+            sums = [np.sum(size * (miss**2 + variance)) for miss in misses]
+            yield pa.record_batch({"n_rows": [size.sum()], "sums": [sums]})
+
+    routed = forest.transform(cells, {forest.leafCol: "leaves"}).select(
+        "_size", "_mean", "_variance", vector_to_array(F.col("leaves")).alias("leaves")
+    )
+    partial = routed.mapInArrow(squared_errors, "n_rows bigint, sums array<double>")
+    errors = (F.sqrt(F.sum(F.get("sums", no)) / F.sum("n_rows")) for no in range(len(settings)))
+    try:
+        return list(partial.agg(*errors).first())
+    finally:
+        leaf_tables.unpersist()
+
+
+def _leaf_predictions(
+    spark: SparkSession, forest: RandomForestRegressionModel, depths: Sequence[int]
+) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+    """Where each tree's leaves begin, and per depth what each leaf's ancestor there predicts."""
+    tree, node_id, prediction, left, right = (c.to_numpy() for c in _nodes(spark, forest).columns)
+    is_leaf = left < 0
+    root = np.arange(len(tree)) - node_id
+    (inner,) = np.nonzero(~is_leaf)
+    parent = root.copy()
+    parent[root[inner] + left[inner]] = parent[root[inner] + right[inner]] = inner
+    level = np.zeros(len(tree), dtype=int)
+    for _ in range(forest.getMaxDepth()):
+        level = np.where(node_id == 0, 0, level[parent] + 1)
+
+    (ancestor,) = np.nonzero(is_leaf)
+    predictions = {}
+    for depth in range(forest.getMaxDepth(), min(depths) - 1, -1):
+        ancestor = np.where(level[ancestor] > depth, parent[ancestor], ancestor)
+        if depth in depths:
+            predictions[depth] = prediction[ancestor]
+    return np.searchsorted(tree[is_leaf], np.unique(tree)), predictions
+
+
+def _nodes(spark: SparkSession, forest: RandomForestRegressionModel) -> pa.Table:
+    """The nodes of each tree, depth first like its leaf numbers.
+
+    Python sees a forest's inner nodes only in its saved form.
+    """
+    with temporary_path(spark, "forest") as path:
+        forest.save(path)
+        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+        nodes = saved.select("treeID", "id", "prediction", "leftChild", "rightChild").toArrow()
+    return nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])

@@ -91,9 +91,9 @@ def lacking_fields(documents: DataFrame, required: Sequence[str]) -> DataFrame:
     names = F.lit(list(required))
     lacking = F.coalesce(F.array_except(names, F.map_keys("body")), names)
     checked = _parse_bodies(documents, _ENTRIES).withColumn("_lacking", lacking)
-    return filter_computed(checked, F.size("_lacking") > 0).withColumns(
-        {"missing_fields": F.array_join("_lacking", ","), "n_missing": F.size("_lacking")}
-    ).drop("body", "_lacking")
+    found = {"missing_fields": F.array_join("_lacking", ","), "n_missing": F.size("_lacking")}
+    incomplete = filter_computed(checked, found["n_missing"] > 0)
+    return incomplete.withColumns(found).drop("body", "_lacking")
 
 
 def fields_in_use(documents: DataFrame, candidates: Sequence[str]) -> list[str]:

@@ -75,8 +75,8 @@ class LookupTable:
             return facts.join(F.broadcast(table), matches, how).drop(*own_keys.values())
 
         salting = _Salting.plan(facts, self.keys)
-        # The salt comes from the row's content, so a recomputed task sends it to the same place.
-        salt = F.pmod(F.xxhash64(*map(named, facts.columns)), salting.n_salts(self.keys))
+        # A row's partition spreads even exact copies, and is the same when a task is rerun.
+        salt = F.spark_partition_id() % salting.n_salts(self.keys)
         every_salt = F.explode(F.sequence(F.lit(0), salting.n_salts(own_keys.values()) - 1))
         joined = facts.withColumn("_salt", salt).join(
             table.withColumn("_copy", every_salt).hint("merge"),

@@ -13,7 +13,11 @@ PREVIEW_ROWS = 5
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, within: Sequence[str] = ()
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Lead `rows` with a column that counts along `order`, afresh in each group of `within`.
 

@@ -181,7 +181,8 @@ def infer_schema(texts: DataFrame) -> StructType:
 
 
 def _null_counts(column: Column, field: StructField) -> dict[str, Column]:
-    n_rows, n_set, n_values = F.count("*"), F.count(column), F.count(present(column, field.dataType))
+    n_rows, n_set = F.count("*"), F.count(column)
+    n_values = F.count(present(column, field.dataType))
     return {
         "n_rows": n_rows,
         "n_null": n_rows - n_set,

@@ -198,7 +198,9 @@ def _fields(layout: RecordLayout) -> Column:
 
 def _with_trimmed_fields(lines: DataFrame, layout: RecordLayout) -> DataFrame:
     """Replace the array `fields` by one trimmed column per field."""
-    controls = F.col("_controls")
-    trimmed = {n: strip_padding(F.get("fields", no), controls) for no, n in enumerate(layout.fields)}
+    trimmed = {
+        name: strip_padding(F.get("fields", no), F.col("_controls"))
+        for no, name in enumerate(layout.fields)
+    }
     checked = lines.withColumn("_controls", has_controls(F.col("line_text")))
     return checked.withColumns(trimmed).drop("fields", "_controls")

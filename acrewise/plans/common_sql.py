@@ -19,7 +19,8 @@ def number(text: str) -> str:
 
 
 def integer(text: str, type_name: str) -> str:
-    return f"if(regexp_full_match({text}, ' *[+-]?[0-9]+ *'), try_cast({text} AS {type_name}), NULL)"
+    pattern = " *[+-]?[0-9]+ *"
+    return f"if(regexp_full_match({text}, '{pattern}'), try_cast({text} AS {type_name}), NULL)"
 
 
 def not_nan(value: str) -> str:

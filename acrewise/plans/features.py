@@ -14,9 +14,15 @@ def index_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.index_labels(labelled_rows(spark, data_dir), YIELD_ROLES.categorical)
 
 
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stray spellings of countries and crops, which a model takes for other labels."""
+    return labels.label_variants(read_table(spark, data_dir, "crop_data"), YIELD_ROLES.categorical)
+
+
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the labels in requests that training never saw, and that a model therefore ignores."""
-    requests, training = read_table(spark, data_dir, "yield_requests"), labelled_rows(spark, data_dir)
+    requests = read_table(spark, data_dir, "yield_requests")
+    training = labelled_rows(spark, data_dir)
     unseen = labels.unseen_labels(requests, training, YIELD_ROLES.categorical, "request_id")
     return unseen.withColumnsRenamed({"n_keys": "n_requests", "first_key": "first_request_id"})
 

@@ -22,7 +22,9 @@ def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.select("request_id", *YIELD_ROLES.numeric, *YIELD_ROLES.categorical).distinct()
 
 
-def save_ridge_model(spark: SparkSession, data_dir: str, path: str, overwrite: bool = False) -> None:
+def save_ridge_model(
+    spark: SparkSession, data_dir: str, path: str, overwrite: bool = False
+) -> None:
     """Fit the ridge model on the train rows and save it."""
     model = fit_linear(SPLITTER.train(labelled_rows(spark, data_dir)), YIELD_ROLES, RIDGE)
     save_model(spark, model, path, overwrite)

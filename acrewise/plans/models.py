@@ -7,6 +7,8 @@ from acrewise.jobs.train import compare_families, train_linear_model
 from acrewise.ml import evaluation, experiments, forest, linear
 from acrewise.ml.baselines import compare_baselines
 from acrewise.ml.grouped_ridge import fit_ridge_by_group
+from acrewise.ml.intervals import with_intervals
+from acrewise.ml.scoring import predict
 from acrewise.ml.storage import load_model
 from acrewise.plans.inputs import SPLITTER, distinct_requests, labelled_rows, save_ridge_model
 from acrewise.schemas import YIELD_ROLES
@@ -85,6 +87,11 @@ def trimming_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.trimming_effect(labelled_rows(spark, data_dir), YIELD_ROLES, SPLITTER)
 
 
+def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict each harvest year from the years before it: the error to expect of a forecast."""
+    return experiments.backtest(labelled_rows(spark, data_dir), YIELD_ROLES, period="crop_year")
+
+
 def select_best_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the overall, crop, and country-and-crop mean yields: the errors a model must beat."""
     rows = labelled_rows(spark, data_dir)
@@ -101,11 +108,20 @@ def score_with_saved_model(
     return scored.select("request_id", "prediction")
 
 
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each request with a range that should hold nine in ten yields of its crop."""
+    rows = labelled_rows(spark, data_dir)
+    model = linear.fit_linear(SPLITTER.train(rows), YIELD_ROLES)
+    answers = predict(model, distinct_requests(spark, data_dir))
+    ranged = with_intervals(answers, predict(model, SPLITTER.test(rows)), _TARGET, by=["crop"])
+    return ranged.select("request_id", "prediction", "lower_bound", "upper_bound", "own_range")
+
+
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict train and test rows with one forest of 50 trees and depth 10."""
     rows = labelled_rows(spark, data_dir)
     model = forest.fit_forest(SPLITTER.train(rows), YIELD_ROLES)
-    return model.transform(SPLITTER.assign(rows)).select(_KEY, "split", _TARGET, "prediction")
+    return predict(model, SPLITTER.assign(rows)).select(_KEY, "split", _TARGET, "prediction")
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_trimmed_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the complete rows that are no outliers, going by sketched percentiles."""
-    return prepare.without_outliers(prepare_training_table(spark, data_dir), _STEPS, exact=False)
+    rows = prepare_training_table(spark, data_dir)
+    return prepare.without_outliers(rows, outliers.learn_bounds(rows, _STEPS, exact=False))
 
 
 def approx_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +84,12 @@ def percentile_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.remove_outliers(rows, [outliers.tails(name) for name in features])
 
 
+def implausible_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rows whose yield is over twice or under half their production per hectare."""
+    rows = _crop_data(spark, data_dir).select(_KEY, "crop", "production", "area", _TARGET)
+    return outliers.contradictions(rows, rate=_TARGET, amount="production", base="area")
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every row repeatably to train (80%, in three folds) or test."""
     return prepare.split_rows(_crop_data(spark, data_dir).select(_KEY), Splitter(_KEY))

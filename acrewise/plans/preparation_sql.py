@@ -1,4 +1,4 @@
-"""The results of the `preparation` queries that use exact percentiles, in DuckDB SQL."""
+"""The exact results of the `preparation` queries, in DuckDB SQL."""
 
 from acrewise.plans.common_sql import not_nan, percentile, union_all
 
@@ -132,6 +132,12 @@ step2 AS ({_without_tails("step1", "area")})
 {_without_tails("step2", "temperature")}
 """
 
+CONTRADICTED_YIELDS = """
+SELECT doc_id, crop, production, area, yield, production / area AS implied_yield FROM crop_data
+WHERE isfinite(production) AND isfinite(area) AND isfinite(yield) AND production > 0 AND area > 0
+  AND (yield > 2 * implied_yield OR 2 * yield < implied_yield)
+"""
+
 SPLITS_AND_FOLDS = """
 SELECT doc_id,
     if(('0x' || md5('42:' || doc_id)[:8])::BIGINT % 100 < 80, 'train', 'test') AS split,

@@ -20,10 +20,8 @@ SIDE_TABLES = ("yield_reports", "rainfall_readings", "temperature_readings", "pe
 
 def inspect_side_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every side table's columns, types and missing values, to choose the repairs it needs."""
-    return stack(
-        inspect(read_table(spark, data_dir, name), name).select(F.lit(name).alias("table_name"), "*")
-        for name in SIDE_TABLES
-    )
+    profiles = {name: inspect(read_table(spark, data_dir, name), name) for name in SIDE_TABLES}
+    return stack(own.select(F.lit(name).alias("table_name"), "*") for name, own in profiles.items())
 
 
 def head_and_tail_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from acrewise.functions import delimited
 from acrewise.jobs.normalize import read_records, write_records
-from acrewise.ml import evaluation
+from acrewise.ml import evaluation, scoring, storage
 from acrewise.ml.features import FeatureEncoder
 from acrewise.ml.forest import fit_forest
 from acrewise.ml.linear import ELASTIC_NET, QUICK_PENALTIES, fit_linear, tune_linear
-from acrewise.ml.storage import load_model
-from acrewise.ml.storage import save_model as save
 from acrewise.operators import cleaning, ordering, profiling, records
 from acrewise.operators.side_tables import RAINFALL_TEXT
 from acrewise.plans.inputs import SPLITTER, labelled_rows
@@ -181,8 +179,8 @@ def save_model(spark: SparkSession, data_dir: str, model_path: str | None = None
     """Save the tuned linear model, and list the coefficients that loading it gives back."""
     model_path = model_path or scratch_path(spark, "model")
     tuning = tune_linear(labelled_rows(spark, data_dir), YIELD_ROLES, SPLITTER, QUICK_PENALTIES)
-    save(spark, tuning.model, model_path)
-    return load_model(model_path).stages[-1].coefficients(spark)
+    storage.save_model(spark, tuning.model, model_path)
+    return storage.load_model(model_path).stages[-1].coefficients(spark)
 
 
 def metric_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +213,7 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "random_forest": fit_forest(train, YIELD_ROLES),
     }
     cards = {
-        family: evaluation.scorecard(model.transform(assigned), _TARGET).first()
+        family: evaluation.scorecard(scoring.predict(model, assigned), _TARGET).first()
         for family, model in models.items()
     }
     best = evaluation.best_family({family: card.test_rmse for family, card in cards.items()})

@@ -27,7 +27,9 @@ FROM rainfall_readings
 NUMERIC_RAINFALL = f"SELECT * REPLACE ({number(_RAINFALL)} AS {_RAINFALL}) FROM rainfall_readings"
 
 FILLED_AMOUNTS = f"""
-SELECT * REPLACE (coalesce({not_nan("use_value")}, avg({not_nan("use_value")}) OVER ()) AS use_value)
+SELECT * REPLACE (
+    coalesce({not_nan("use_value")}, avg({not_nan("use_value")}) OVER ()) AS use_value
+)
 FROM pesticide_use
 """
 
@@ -61,7 +63,9 @@ SELECT * EXCLUDE (type_name, n_rows, n_null, n_nan) FROM ({COLUMN_PROFILE})
 WHERE type_name <> 'string'
 """
 
-REQUIRED_COLUMNS = "SELECT doc_id, production, area, temperature, country, crop, yield FROM crop_data"
+REQUIRED_COLUMNS = """
+SELECT doc_id, production, area, temperature, country, crop, yield FROM crop_data
+"""
 
 ROWS_WITHOUT_GAPS = """
 FROM crop_data WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(COLUMNS(* EXCLUDE (country, crop)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from acrewise.filesystem import exists
 from acrewise.plans.inputs import SPLITTER, labelled_rows, save_ridge_model
 from acrewise.schemas import YIELD_ROLES
+from acrewise.session import STATE_ON_DISK, preferring
 from acrewise.sources.collection import Collection
 from acrewise.sources.tables import stream_table
 from acrewise.streaming.deliveries import extend_collection, normalize_arrivals, track_quality
@@ -56,17 +57,25 @@ def stream_score_requests(
     """Answer arriving requests from a saved ridge model, once each however often they come."""
     folder = folder or scratch_path(spark, "answers")
     requests = stream_table(spark, data_dir, "yield_requests")
-    return answer_requests(requests, _model_of_stream(spark, data_dir, folder), folder).catch_up()
+    job = answer_requests(requests, _model_of_stream(spark, data_dir, folder), folder)
+    with preferring(spark, STATE_ON_DISK):
+        return job.catch_up()
 
 
-def stream_request_drift(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_request_drift(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Count per day the requests that cannot be scored or are unlike the labelled rows."""
     folder = folder or scratch_path(spark, "drift")
     requests = stream_table(spark, data_dir, "yield_requests")
-    return track_drift(requests, labelled_rows(spark, data_dir), YIELD_ROLES, folder).catch_up()
+    job = track_drift(requests, labelled_rows(spark, data_dir), YIELD_ROLES, folder)
+    with preferring(spark, STATE_ON_DISK):
+        return job.catch_up()
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_error_monitor(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Track a saved ridge model's error per harvest year on the test rows that arrive."""
     folder = folder or scratch_path(spark, "errors")
     model_path = _model_of_stream(spark, data_dir, folder)
@@ -75,8 +84,8 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, folder: str | None
 
 
 def _model_of_stream(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """Where the stream's model is saved. Once the stream has started, it keeps that model."""
+    """Where the stream's model is saved. The first run fits it, and later runs keep it."""
     path = f"{folder}/model"
-    if not exists(spark, f"{folder}/checkpoint"):
-        save_ridge_model(spark, data_dir, path, overwrite=True)
+    if not exists(spark, path):
+        save_ridge_model(spark, data_dir, path)
     return path

@@ -50,7 +50,8 @@ class Collection:
     def read(self, spark: SparkSession, schema: StructType = MODEL_TABLE) -> DataFrame:
         """The documents as rows of a known schema, such as the one they were written with."""
         stored = StructType([StructField(_field_name(f.name), f.dataType) for f in schema])
-        return spark.read.format(self.format).load(schema=stored, **self.options).toDF(*schema.names)
+        documents = spark.read.load(format=self.format, schema=stored, **self.options)
+        return documents.toDF(*schema.names)
 
     def discover(self, spark: SparkSession) -> DataFrame:
         """The model table's columns from documents of unknown origin.

@@ -6,6 +6,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# By default a file stream silently skips files stamped a week before the newest it has seen, and
+# takes any backlog as a single batch, all of which a stop would undo.
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(2**40)}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<data_dir>/<name>.parquet`, which may be one file or a folder of files."""
@@ -14,9 +18,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream that picks up files as they are added."""
-    schema = read_table(spark, data_dir, name).schema
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # A file stream accepts a single file only as the match of a pattern, hence the braces.
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return reader.options(**FILE_STREAM_OPTIONS).parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from acrewise.filesystem import MARK_COMPLETE
 from acrewise.operators.ordering import number_rows
+from acrewise.sources.tables import FILE_STREAM_OPTIONS
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +24,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """`read_lines` as a stream of the files that land in a folder."""
-    return _as_lines(spark.readStream.text(path))
+    return _as_lines(spark.readStream.options(**FILE_STREAM_OPTIONS).text(path))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -59,7 +59,7 @@ def log_updates(
 
 
 def keep_current(aggregates: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:
-    """Store a streaming aggregate. A batch writes only the keys it changes; the newest row counts."""
+    """Store a streaming aggregate. A batch writes the keys it changes; the newest row counts."""
     values = F.struct(*aggregates.drop(*keys).columns)
 
     def newest(updates: DataFrame) -> DataFrame:

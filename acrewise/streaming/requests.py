@@ -1,7 +1,7 @@
 """Streams of requests for a prediction, of which exact copies may arrive at any later time.
 
-These jobs remember every request id. Run them with the RocksDB state store, as the command line
-does, so that this state lives on disk instead of the executors' heaps.
+These jobs remember every request id, so run them with `session.STATE_ON_DISK`, as the named
+queries do.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -68,5 +68,5 @@ def track_drift(requests: DataFrame, training: DataFrame, roles: Roles, folder:
 
 def _is_outside(training: DataFrame, roles: Roles) -> Column:
     values = training.unpivot([], [named(name) for name in roles.numeric], "feature", "value")
-    usual = group_percentiles(values, "value", ["feature"], USUAL_PERCENTS).rows.collect()
-    return any_of(~named(feature).between(low, high) for feature, low, high in usual)
+    usual = group_percentiles(values, "value", ["feature"], USUAL_PERCENTS).rows.drop("n_values")
+    return any_of(~named(feature).between(low, high) for feature, low, high in usual.collect())

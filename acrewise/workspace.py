@@ -1,16 +1,22 @@
-"""Intermediate tables in the cluster's shared folder, where they outlive a lost executor."""
+"""Intermediate tables in the cluster's shared folder, where they outlive a lost executor.
+
+They are Parquet tables instead of `checkpoint()` files, so that later passes read only the
+columns and row groups they need.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acrewise.filesystem import make_temporary_folder
+from acrewise.filesystem import folder_until_exit, temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_run_folder = cache(make_temporary_folder)
+_run_folder = cache(folder_until_exit)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,13 +35,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """`scratch_path` for something that is needed only inside a `with` block."""
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        yield f"{folder}/{purpose}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a stored table with no lineage.
+    """Compute `rows` once and return them as a stored table with no lineage."""
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for rows that are read only inside a `with` block."""
+    with temporary_path(rows.sparkSession, "table") as path:
+        yield _store(rows, path)
+
 
-    Parquet is used instead of `checkpoint()` so that later passes read only the columns and row
-    groups they need.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

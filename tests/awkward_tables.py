@@ -36,8 +36,8 @@ SCHEMAS = {
 
 NUMBERS = ["12", "+3.", "-.5", "1E3", " 7 ", "0", "-0", "007", "2.50", "1e-400", "3000000000"]
 NUMBERS += ["9223372036854775807", "9223372036854775808"]
-NOT_NUMBERS = ["", " ", "..", ".", "1d", "1f", "0x1A", "1_0", "1e", "e5", "- 1", "1 2", "+-1", "1e999"]
-NOT_NUMBERS += ["NaN", "Infinity", "-inf", "NA", "na", "\t5", "5\xa0", "５", "5\x85", "5 "]
+NOT_NUMBERS = ["", " ", "..", ".", "1d", "1f", "0x1A", "1_0", "1e", "e5", "- 1", "1 2", "+-1"]
+NOT_NUMBERS += ["1e999", "NaN", "Infinity", "-inf", "NA", "na", "\t5", "5\xa0", "５", "5\x85", "5 "]
 NAMES = [None, "", " ", "NA", " NA", "null", "Ava", "ava", "Ava ", "É", "É", "Ｚ", "𠮷", "a,b"]
 NAMES += ['say "hi"', '"', '""', "back\\slash", 'end\\"', "two\nlines", "cr\rlf\r\n", "#note", "\0"]
 
@@ -94,8 +94,9 @@ def make_tables() -> dict[str, list[tuple]]:
     pick = rng.choice
 
     def side_table(*columns) -> list[tuple]:
+        years = [2001, 2001, 2002, None]
         return [
-            (row_id, _name(rng), _name(rng), pick([2001, 2001, 2002, None]), *(c() for c in columns))
+            (row_id, _name(rng), _name(rng), pick(years), *(make() for make in columns))
             for row_id in _ids(rng, 400)
         ]
 

@@ -16,7 +16,8 @@ def read(data_dir: str, table: str) -> pd.DataFrame:
 
 def labelled_rows(data_dir: str) -> pd.DataFrame:
     def digest(salt: str) -> pd.Series:
-        return rows.doc_id.map(lambda i: int(hashlib.md5(f"{salt}{i}".encode()).hexdigest()[:8], 16))
+        digits = rows.doc_id.map(lambda key: hashlib.md5(f"{salt}{key}".encode()).hexdigest())
+        return digits.map(lambda text: int(text[:8], 16))
 
     rows = read(data_dir, "crop_data").dropna(subset=CATEGORICAL)
     rows = rows[np.isfinite(rows[[*NUMERIC, "yield"]]).all(axis=1)]

@@ -12,12 +12,13 @@ from tests.awkward_tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a time zone far from UTC, so that no result can quietly depend on it."""
+    """A session that retries failed tasks, in a time zone that no result may quietly depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -43,7 +43,7 @@ def column(result: DataFrame, name: str) -> list:
 
 def plan_of(result: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain()
+        result.explain("formatted")
     return text.getvalue()
 
 

@@ -36,7 +36,8 @@ def csv_rows(folder) -> list[list[str]]:
 def test_only_plain_decimals_are_numbers(spark):
     texts = local_table(spark, [(text,) for text in NUMBERS + NOT_NUMBERS], "text string")
     parsed = column(texts.select(parse_number(F.col("text")).alias("x")), "x")
-    assert list(map(repr, parsed)) == [repr(float(t)) for t in NUMBERS] + ["None"] * len(NOT_NUMBERS)
+    expected = [*map(float, NUMBERS), *(None for _ in NOT_NUMBERS)]
+    assert repr(parsed) == repr(expected)
 
 
 def test_repair_fills_gaps_and_is_stable(spark):

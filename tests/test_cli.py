@@ -1,10 +1,14 @@
 """The jobs end to end, as they are run from the command line."""
 
+from pathlib import Path
+
 import pytest
 
-from acrewise.cli import main, named_queries
+from acrewise.cli import main
 from acrewise.jobs.train import load_then_train
+from acrewise.ml.storage import save_model
 from acrewise.plans import models
+from acrewise.plans.catalog import named_queries
 from acrewise.sources.collection import Collection
 from acrewise.sources.snapshots import SnapshotTable
 from tests.helpers import assert_same_rows, column
@@ -35,7 +39,7 @@ def test_load_train_and_score(spark, run, model_csv, tmp_path, reports):
     (sample,) = [text for text in reports.messages if text.startswith("Sample of test predictions")]
     assert len(sample.splitlines()) == 2 + 100
 
-    request = "SELECT 'New' AS country, 'Beet' AS crop, 1 AS production, 1 AS area, 20 AS temperature"
+    request = "VALUES ('New', 'Beet', 1, 1, 20) AS t(country, crop, production, area, temperature)"
     spark.sql(request).write.parquet(str(tmp_path / "requests"))
     assert run("score @model @requests @scored") == 0
     scored = spark.read.parquet(str(tmp_path / "scored"))
@@ -66,6 +70,24 @@ def test_a_saved_model_is_replaced_only_when_asked(spark, awkward_dir, tmp_path)
     assert models.score_with_saved_model(spark, awkward_dir, str(tmp_path), overwrite=True).count()
 
 
+def test_a_failed_save_does_not_block_the_next(spark, tmp_path):
+    class HalfSaved:
+        def save(self, path):
+            Path(path).mkdir()
+            raise OSError("This save fails on purpose.")
+
+    with pytest.raises(OSError, match="on purpose"):
+        save_model(spark, HalfSaved(), str(tmp_path / "model"))
+    assert not (tmp_path / "model").exists()
+
+
+def test_a_query_stores_its_export_where_it_is_told(run, awkward_dir, tmp_path, reports):
+    assert run(f"query csv_sink {awkward_dir} --store @export") == 0
+    assert list((tmp_path / "export").glob("part-*.csv"))
+    assert run(f"query row_count {awkward_dir} --store @export") == 1
+    assert "stores nothing" in reports.text
+
+
 def test_delivery_jobs(spark, run, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "a.csv").write_text("State\ns,d,2001,Rye,1,,3,4,5\ncut\n")
@@ -96,4 +118,6 @@ def test_inspect_and_clean(spark, run, tmp_path, reports):
 
 
 def test_every_named_query_says_what_it_does():
-    assert all(query.__doc__ for query in named_queries().values())
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    for name, query in named_queries().items():
+        assert f"`{name}`" in listing and query.__doc__.splitlines()[0] in listing

@@ -93,18 +93,20 @@ def test_any_spark_source_can_hold_a_collection(spark, source, tmp_path):
 def test_a_database_location_becomes_connector_options():
     # The host is made up for the test; nothing connects to it.
     collection = Collection.at("mongodb://db.invalid:27017/farms.crops?tls=true")
-    assert collection == Collection.mongodb("mongodb://db.invalid:27017/?tls=true", "farms", "crops")
+    uri = "mongodb://db.invalid:27017/?tls=true"
+    assert collection == Collection.mongodb(uri, "farms", "crops")
     assert "db.invalid" not in repr(collection)
     with pytest.raises(ValueError):
         Collection.at("mongodb://db.invalid/farms")
 
 
 def test_documents_parse_back_to_their_rows(spark, any_tables):
-    rows = {row.pop("doc_id"): row for row in pq.read_table(f"{any_tables}/crop_data.parquet").to_pylist()}
+    table = pq.read_table(f"{any_tables}/crop_data.parquet")
+    rows = {row.pop("doc_id"): row.values() for row in table.to_pylist()}
     result = documents.rows_to_documents(spark, any_tables).collect()
     assert sorted(row.doc_id for row in result) == sorted(rows)
     for doc_id, body, n_null_fields in result:
-        values = [None if isinstance(v, float) and math.isnan(v) else v for v in rows[doc_id].values()]
+        values = [None if isinstance(v, float) and math.isnan(v) else v for v in rows[doc_id]]
         assert list(json.loads(body).items()) == list(zip(DOCUMENT_FIELDS.values(), values))
         assert n_null_fields == values.count(None) and "\n" not in body
 

@@ -1,5 +1,8 @@
 """The feature encoding, against MLlib's own chain of transformers and on its edge cases."""
 
+import unicodedata
+from collections import Counter
+
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -8,7 +11,10 @@ from pyspark.ml.functions import vector_to_array
 from acrewise import Roles
 from acrewise.ml import features
 from acrewise.ml.features import FeatureEncoder
+from acrewise.ml.labels import label_variants
+from acrewise.plans.features import category_variants
 from acrewise.sources.tables import local_table
+from tests import brute_force
 from tests.helpers import assert_same_rows, column
 
 ROLES = Roles(numeric=("x", "flat"), categorical=("label",), target="y", key="id")
@@ -33,8 +39,9 @@ def test_vectors_equal_those_of_mllib(fitted, new_rows):
         VectorAssembler(inputCols=["x", "flat", "vector"], outputCol="raw", handleInvalid="skip"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
     ]
+    vectors = vector_to_array("features")
     got, expected = (
-        Pipeline(stages=own).fit(fitted).transform(new_rows).select("id", vector_to_array("features"))
+        Pipeline(stages=own).fit(fitted).transform(new_rows).select("id", vectors)
         for own in ([FeatureEncoder(ROLES, scale=True)], stages)
     )
     assert got.count() == 3
@@ -47,6 +54,13 @@ def test_unknown_labels_share_the_last_index_and_set_nothing(fitted, new_rows):
     assert column(encoded, "label_vector") == [[0, 0, 1], [0, 0, 0], [0, 0, 0], [0, 1, 0]]
 
 
+def test_levels_round_features_up_to_percentiles(spark):
+    rows = spark.range(1, 101).selectExpr("double(id) AS `x.1`")
+    encoding = FeatureEncoder(Roles(("x.1",), (), "y", "id"), n_levels=4).fit(rows)
+    new = local_table(spark, [(-3.0,), (25.0,), (25.5,), (1e9,)], "`x.1` double")
+    assert column(encoding.with_dense_features(new), "features") == [[25], [25], [50], [100]]
+
+
 def test_a_single_row_scales_everything_to_zero(spark, fitted, new_rows):
     encoding = FeatureEncoder(ROLES, scale=True).fit(fitted.limit(1))
     assert column(encoding.statistics(spark), "stddev_value") == [0, 0, 0]
@@ -59,6 +73,31 @@ def test_either_kind_of_feature_is_enough(fitted, roles):
     assert column(encoded, "features") == [[2] if roles.numeric else [0, 1, 0, 0]]
 
 
+def test_stray_spellings_point_to_the_most_frequent_one(spark):
+    usual, decomposed = "Cr\u00e8te", "Cre\u0300te"
+    strays = [decomposed, usual.upper(), f" {usual}\t", f"{usual}\xa0", "Crete"]
+    labels = [*[usual] * 3, *strays, "Crete", "Creta", "Rye", "rye", "", " ", None]
+    variants = label_variants(local_table(spark, zip(labels), "name string"), ["name"])
+    expected = [("name", stray, usual, labels.count(stray)) for stray in strays]
+    assert_same_rows(variants, [*expected, ("name", "rye", "Rye", 1), ("name", " ", "", 1)])
+
+
+def test_category_variants_match_a_count_by_hand(spark, data_dir):
+    def word(label: str) -> str:
+        letters = unicodedata.normalize("NFD", label.strip().casefold())
+        return "".join(letter for letter in letters if not unicodedata.combining(letter))
+
+    expected = []
+    for name in ("country", "crop"):
+        counts = Counter(brute_force.read(data_dir, "crop_data")[name].dropna())
+        usual = {}
+        for label in sorted(counts, key=lambda label: (-counts[label], label.encode())):
+            if usual.setdefault(word(label), label) != label:
+                expected.append((name, label, usual[word(label)], counts[label]))
+    assert expected
+    assert_same_rows(category_variants(spark, data_dir), expected)
+
+
 def test_an_identifier_is_refused_as_a_feature(fitted, monkeypatch):
     monkeypatch.setattr(features, "MAX_LABELS", 2)
     with pytest.raises(ValueError, match="too many"):

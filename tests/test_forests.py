@@ -7,13 +7,15 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressor
 
-from acrewise import YIELD_ROLES
+from acrewise import YIELD_ROLES, Roles
 from acrewise.ml.evaluation import evaluate
 from acrewise.ml.features import FeatureEncoder
 from acrewise.ml.forest import ForestSize, feature_importance, fit_forest, nested_rmse
+from acrewise.ml.scoring import predict
 from acrewise.ml.storage import load_model
 from acrewise.plans import models, steps
 from acrewise.plans.inputs import SPLITTER, labelled_rows
+from acrewise.sources.tables import read_table
 from tests import brute_force
 from tests.helpers import assert_same_rows, column
 
@@ -72,6 +74,29 @@ def test_forest_does_not_depend_on_the_layout_of_its_rows(spark, awkward_dir):
     assert_same_rows(first.select("doc_id", "prediction"), second.select("doc_id", "prediction"))
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_predicting_by_cell_equals_predicting_each_row(spark, awkward_dir, request, broadcast):
+    model = fit_forest(labelled_rows(spark, awkward_dir), YIELD_ROLES, ForestSize(3, 6), scale=True)
+    requests = read_table(spark, awkward_dir, "yield_requests")
+    expected = model.transform(requests).select(*requests.columns, "prediction").collect()
+    if not broadcast:
+        request.getfixturevalue("shuffled")
+    assert_same_rows(predict(model, requests), expected, tolerance=0)
+
+
+def test_cells_count_as_much_as_their_rows(spark):
+    # Nine tenths of the rows share one cell, and the others are spread over a hundred.
+    rows = spark.range(10_000).selectExpr("if(id < 9000, -1, id % 100) AS label", "id % 2 AS noise")
+    rows = rows.selectExpr("label", "double(if(label < 0, 0, 100) + noise) AS y")
+    roles = Roles((), ("label",), "y", "id")
+    stumps = fit_forest(rows, roles, ForestSize(200, 0))
+    scored = predict(stumps, rows)
+
+    assert scored.first().prediction == pytest.approx(10.5, abs=1)
+    [rmse] = nested_rmse(stumps, rows, "y", [ForestSize(200, 0)])
+    assert rmse == pytest.approx(evaluate(scored, "y").first().rmse)
+
+
 def test_importance_finds_the_column_that_sets_the_yield(spark, awkward_dir):
     rows = labelled_rows(spark, awkward_dir).drop("yield")
     rows = rows.selectExpr("*", "double(length(crop)) AS yield")
@@ -88,9 +113,8 @@ def test_importances_cover_all_features(spark, small_dir):
 
 def test_tuning_covers_the_grid_and_keeps_up_with_the_crop_means(spark, small_dir):
     train, _ = brute_force.train_and_test(brute_force.labelled_rows(small_dir))
-    baseline = np.mean(
-        [brute_force.crop_mean_rmse(train[train.fold != f], train[train.fold == f]) for f in range(3)]
-    )
+    folds = [(train[train.fold != fold], train[train.fold == fold]) for fold in range(3)]
+    baseline = np.mean([brute_force.crop_mean_rmse(*parts) for parts in folds])
     result = sorted(models.tune_forest(spark, small_dir).collect(), key=lambda row: row.mean_rmse)
 
     assert sorted(row[:2] for row in result) == [(n, d) for n in (30, 50, 100) for d in (5, 10, 15)]

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from acrewise import YIELD_ROLES, Roles
-from acrewise.ml import linear, moments
+from acrewise.ml import experiments, linear, moments
 from acrewise.ml.elastic_net import Penalty, solve
 from acrewise.ml.evaluation import evaluate
 from acrewise.ml.features import FeatureEncoder
@@ -146,6 +146,36 @@ def test_trimming_effect(spark, case):
     assert_same_rows(models.trimming_effect(spark, case.folder), expected, TOLERANCE)
 
 
+def test_trimming_away_all_rows_leaves_that_variant_without_errors(spark, awkward_dir):
+    frozen = labelled_rows(spark, awkward_dir).withColumn("temperature", F.lit(-5.0))
+    everything, trimmed = experiments.trimming_effect(frozen, YIELD_ROLES, SPLITTER).collect()
+    assert everything.test_rmse > 0
+    assert trimmed == ("trimmed", 0, everything.n_test, None, None)
+
+
+def test_each_year_is_predicted_from_the_years_before(spark, case):
+    expected = []
+    for year in sorted(set(case.rows.crop_year.dropna()))[1:]:
+        past, now = case.rows[case.rows.crop_year < year], case.rows[case.rows.crop_year == year]
+        model = brute_force.fit(past)
+        errors = (metrics(rows, model.predict(rows))[0] for rows in (past, now))
+        expected.append((int(year), len(past), len(now), *errors))
+    assert_same_rows(models.backtest_by_year(spark, case.folder), expected, TOLERANCE)
+
+
+def test_prediction_intervals(spark, case):
+    def tails(rows: pd.DataFrame) -> np.ndarray:
+        errors = rows["yield"] - case.predictions[rows.index]
+        return np.array([brute_force.percentile(errors, percent) for percent in (5, 95)])
+
+    own = {crop: tails(rows) for (crop,), rows in groups(case.test, "crop") if len(rows) >= 20}
+    overall, requests = tails(case.test), brute_force.scorable_requests(case.folder)
+    answers = zip(requests.request_id, requests.crop, case.ridge.predict(requests))
+    expected = [(key, y, *(y + own.get(crop, overall)), crop in own) for key, crop, y in answers]
+    assert {is_own for *_, is_own in expected} == {True, False}
+    assert_same_rows(models.prediction_intervals(spark, case.folder), expected, TOLERANCE)
+
+
 @pytest.mark.parametrize("query", [models.score_with_saved_model, streams.stream_score_requests])
 def test_requests_are_answered_once_from_the_saved_model(spark, case, query):
     requests = brute_force.scorable_requests(case.folder)
@@ -183,8 +213,8 @@ def test_too_many_labels_for_moments_give_the_same_tuning(spark, awkward_dir, mo
 
     tuning = linear.tune_linear(rows, YIELD_ROLES, splitter, grid)
     assert_same_rows(tuning.table(spark), expected.table(spark), 1e-3)
-    got, wanted = (t.model.transform(rows).select("doc_id", "prediction") for t in (tuning, expected))
-    assert_same_rows(got, wanted, 1e-2)
+    scored = (t.model.transform(rows).select("doc_id", "prediction") for t in (tuning, expected))
+    assert_same_rows(*scored, 1e-2)
 
 
 def test_test_rows_never_shape_the_model(spark, awkward_dir):

@@ -18,7 +18,7 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, column
 
 PERCENTS = (0, 5, 25, 50, 75, 95, 100)
-EXTREMES = [0.0, -0.0, 5e-324, -5e-324, sys.float_info.max, -sys.float_info.max, math.inf, -math.inf]
+EXTREMES = [x * sign for x in (0.0, 5e-324, sys.float_info.max, math.inf) for sign in (1, -1)]
 
 
 def table_of(spark, values):
@@ -70,7 +70,8 @@ def test_group_percentiles(spark, crowded_values, many_passes, request, broadcas
         request.getfixturevalue("shuffled")
     values = {"crowded": crowded_values, None: [3.0, None, 1.0, math.nan], "extreme": EXTREMES}
     rows = local_table(spark, [(g, x) for g in values for x in values[g]], "g string, x double")
-    expected = [(group, *expected_percentiles(own)[1]) for group, own in values.items()]
+    found = {group: expected_percentiles(own) for group, own in values.items()}
+    expected = [(group, n_values, *picked) for group, (n_values, picked) in found.items()]
     assert_same_rows(group_percentiles(rows, "x", ["g"], PERCENTS).rows, expected, tolerance=0)
 
 

@@ -1,5 +1,7 @@
 """Each query that SQL can state, against DuckDB, on the usual, the awkward and empty tables."""
 
+import re
+
 import pytest
 
 from acrewise.plans import (
@@ -20,7 +22,7 @@ from acrewise.plans import (
     streams,
     streams_sql,
 )
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, plan_of
 
 STATEMENTS = {
     deliveries.sort_by_key: deliveries_sql.NUMBERED_RECORDS,
@@ -53,6 +55,7 @@ STATEMENTS = {
     preparation.iqr_filter_by_crop: preparation_sql.FENCED_YIELDS_BY_CROP,
     preparation.iqr_filter_until_stable: preparation_sql.REPEATED_FENCES,
     preparation.percentile_trim: preparation_sql.TRIMMED_FEATURES,
+    preparation.implausible_yields: preparation_sql.CONTRADICTED_YIELDS,
     preparation.train_test_split: preparation_sql.SPLITS_AND_FOLDS,
     features.index_categories: features_sql.LABEL_INDEXES,
     features.unseen_categories: features_sql.UNSEEN_LABELS,
@@ -112,7 +115,9 @@ JOINING_QUERIES = [
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_sql(spark, any_tables, query):
-    assert_matches_sql(query(spark, any_tables), STATEMENTS[query], any_tables)
+    result = query(spark, any_tables)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, STATEMENTS[query], any_tables)
 
 
 @pytest.mark.parametrize("query", JOINING_QUERIES)

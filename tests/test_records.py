@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from acrewise import FARM_RECORDS, RecordLayout
 from acrewise.jobs.normalize import merge_load, normalize_files, read_records, write_records
 from acrewise.operators import records
-from acrewise.plans import deliveries, deliveries_sql
+from acrewise.plans import deliveries
+from acrewise.plans.deliveries_sql import NEWEST_RECORDS, TRIMMED_RECORDS
 from acrewise.sources.snapshots import SnapshotTable
 from acrewise.sources.tables import local_table, read_table
 from acrewise.sources.text import read_lines, read_numbered_lines
@@ -43,7 +44,7 @@ LATER_LINES = {
 
 
 def written_lines(folder) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).splitlines()
 
 
 @pytest.fixture
@@ -119,7 +120,7 @@ def test_distinct_estimates_are_within_five_percent(spark, any_tables):
     with duckdb_over(any_tables) as connection:
         for name, n_records, estimate in result:
             value = "(state, district, crop_year, crop)" if name == "record_key" else name
-            sql = f"SELECT count(*), count(DISTINCT {value}) FROM ({deliveries_sql.TRIMMED_RECORDS})"
+            sql = f"SELECT count(*), count(DISTINCT {value}) FROM ({TRIMMED_RECORDS})"
             [(n_lines, exact)] = connection.sql(sql).fetchall()
             assert n_records == n_lines
             assert abs(estimate - exact) <= 0.05 * exact
@@ -133,7 +134,7 @@ def test_merging_ignores_order_grouping_and_repeats(spark, awkward_dir, tmp_path
         table = SnapshotTable(spark, str(tmp_path / str(no)))
         for load in loads:
             merge_load(lines.where(F.col("file_name").isin(load)), table)
-        assert_matches_sql(table.read().drop("landed_at"), deliveries_sql.NEWEST_RECORDS, awkward_dir)
+        assert_matches_sql(table.read().drop("landed_at"), NEWEST_RECORDS, awkward_dir)
 
 
 def test_a_stopped_merge_changes_nothing_and_can_be_rerun(spark, tmp_path):

@@ -1,16 +1,19 @@
 """Streams must give the same result however their input is batched, ordered or interrupted."""
 
+import os
+
 import pytest
 
+from acrewise import YIELD_ROLES
 from acrewise.jobs.load import load_csv_files
 from acrewise.plans import streams
+from acrewise.plans.inputs import SPLITTER, save_ridge_model
+from acrewise.session import STATE_ON_DISK
 from acrewise.sources.collection import Collection
 from acrewise.sources.tables import stream_table
 from acrewise.sources.text import stream_lines
 from acrewise.streaming.deliveries import extend_collection, normalize_arrivals, track_quality
 from acrewise.streaming.monitoring import track_errors
-from acrewise import YIELD_ROLES
-from acrewise.plans.inputs import SPLITTER, save_ridge_model
 from tests.awkward_tables import make_tables, write_part
 from tests.helpers import assert_same_rows, column
 
@@ -75,6 +78,22 @@ def test_a_running_stream_picks_up_text_files(spark, tmp_path):
     assert_same_rows(job.catch_up().select("line_no", "state", "area"), expected)
 
 
+def test_a_file_stamped_long_ago_still_counts(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = normalize_arrivals(stream_lines(spark, str(inbox)), str(tmp_path / "stream"))
+    for name, stamp in [("fresh", 1.7e9), ("stale", 1e9)]:
+        (inbox / name).write_text(f"{name},d,y,c,1,2,3,4,5")
+        os.utime(inbox / name, (stamp, stamp))
+        stored = job.catch_up()
+    assert sorted(column(stored, "state")) == ["fresh", "stale"]
+
+
+def test_request_ids_are_kept_on_disk_without_changing_the_session(spark, awkward_dir, tmp_path):
+    streams.stream_score_requests(spark, awkward_dir, str(tmp_path))
+    assert list((tmp_path / "checkpoint" / "state").rglob("*.changelog"))
+    assert not any(spark.conf.get(name, None) for name in STATE_ON_DISK)
+
+
 def test_a_stream_without_input_has_an_empty_result(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     job = track_quality(stream_lines(spark, str(tmp_path / "inbox")), str(tmp_path / "stream"))
