@@ -18,7 +18,10 @@ _CSV_FIELD_TEXT = rf'"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 
 def _content(line: Column, keep_trailing_empty: bool) -> Column:
     """The part of a line that holds its fields, or null if it has none."""
-    return F.nullif(line if keep_trailing_empty else F.rtrim(line, F.lit(",")), F.lit(""))
+    if not keep_trailing_empty:
+        # Trimming other characters than spaces walks the whole line, even if there are none.
+        line = F.when(line.endswith(","), F.rtrim(line, F.lit(","))).otherwise(line)
+    return F.nullif(line, F.lit(""))
 
 
 def split_fields(line: Column, keep_trailing_empty: bool = False) -> Column:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from acrewise.filesystem import is_complete, require_unused
-from acrewise.operators.records import merge_deliveries, normalize, sort_records
+from acrewise.operators.records import in_key_order, merge_deliveries, normalize, sort_columns
 from acrewise.reporting import log
 from acrewise.schemas import FARM_RECORDS, RecordLayout
 from acrewise.sources.snapshots import SnapshotTable
 from acrewise.sources.text import read_lines, write_lines
+from acrewise.workspace import temporary_table
 
 
 def normalize_files(
@@ -25,8 +26,10 @@ def write_records(records: DataFrame, output: str, layout: RecordLayout = FARM_R
     """Write records in key order as headerless, comma-joined lines; return their number."""
     require_unused(records.sparkSession, output)
     written = Observation()
-    lines = sort_records(records, layout).select(F.concat_ws(",", "record_key", "record_value"))
-    write_lines(lines.observe(written, F.count("*").alias("n_records")), output)
+    # To choose its ranges a sort reads its input once more, and twice if the files are uneven.
+    with temporary_table(sort_columns(records, layout)) as sortable:
+        lines = in_key_order(sortable).select(F.concat_ws(",", "record_key", "record_value"))
+        write_lines(lines.observe(written, F.count("*").alias("n_records")), output)
     log.info("Wrote %d records to %s", written.get["n_records"], output)
     return written.get["n_records"]
 

@@ -12,10 +12,6 @@ from acrewise.functions.numbers import parse_integer, parse_number
 from acrewise.functions.statistics import describe
 from acrewise.operators.ordering import number_rows
 
-# 2**14 registers give a standard error of 0.8% in 8 KB.
-_SKETCH_REGISTER_BITS = 14
-_SKETCH_MERGE_GROUPS = 256
-
 
 def summarize_columns(
     rows: DataFrame,
@@ -93,30 +89,6 @@ def count_distinct(rows: DataFrame) -> DataFrame:
     return summarize_columns(rows, measures)
 
 
-def estimate_distinct(rows: DataFrame) -> DataFrame:
-    """`count_distinct` to within a few percent, shuffling sketches instead of values.
-
-    The sketches are merged in two steps, so that no task receives one from every input split.
-    """
-
-    def sketch(field: StructField) -> Column:
-        value = present(named(field.name), field.dataType)
-        # Hashing lets the sketch take any type, and count empty text, which it would skip.
-        hashed = F.when(F.isnotnull(value), F.xxhash64(value))
-        parts = {"n": F.count(value), "sketch": F.hll_sketch_agg(hashed, _SKETCH_REGISTER_BITS)}
-        return F.struct(*aliased(parts)).alias(field.name)
-
-    def merge(partial: Column, _: StructField) -> dict[str, Column]:
-        return {
-            "n_values": F.zeroifnull(F.sum(partial["n"])),
-            "n_distinct": F.hll_sketch_estimate(F.hll_union_agg(partial["sketch"])),
-        }
-
-    grouped = rows.withColumn("_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
-    partials = grouped.groupBy("_group").agg(*map(sketch, rows.schema)).drop("_group")
-    return summarize_columns(partials, merge)
-
-
 def first_appearances(rows: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """Each different `label` of each column, null included, with the lowest `key` that has it."""
     labels = rows.select(named(key), *(named(name).cast("string") for name in columns))

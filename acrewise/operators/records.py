@@ -61,15 +61,22 @@ def with_key_and_value(records: DataFrame, layout: RecordLayout = FARM_RECORDS)
 
 
 def sort_records(records: DataFrame, layout: RecordLayout = FARM_RECORDS) -> DataFrame:
-    """`record_key` and `record_value` in byte order. The joined key decides: `A B,` < `A,`.
+    """`record_key` and `record_value` in byte order. The joined key decides: `A B,` < `A,`."""
+    return in_key_order(sort_columns(records, layout))
+
+
+def sort_columns(records: DataFrame, layout: RecordLayout = FARM_RECORDS) -> DataFrame:
+    """The first half of `sort_records`: all that `in_key_order` needs to know of a record.
 
     A hash of the line's origin is the last sort column. It cannot be seen in the result, but it
     lets Spark cut a long run of identical records into several ranges.
     """
-    pairs = with_key_and_value(records, layout).select(
-        "record_key", "record_value", F.xxhash64("file_name", "line_no").alias("origin")
-    )
-    return pairs.orderBy(*pairs.columns).drop("origin")
+    origin = F.hash("file_name", "line_no").alias("origin")
+    return with_key_and_value(records, layout).select("record_key", "record_value", origin)
+
+
+def in_key_order(sortable: DataFrame) -> DataFrame:
+    return sortable.orderBy("record_key", "record_value", "origin").drop("origin")
 
 
 def rejected_lines(lines: DataFrame, layout: RecordLayout = FARM_RECORDS) -> DataFrame:

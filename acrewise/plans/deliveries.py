@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from acrewise.jobs.normalize import merge_load
 from acrewise.operators import records
 from acrewise.operators.ordering import number_sorted_rows
-from acrewise.operators.profiling import estimate_distinct
+from acrewise.operators.sketches import estimate_distinct
 from acrewise.schemas import FARM_RECORDS
 from acrewise.sources.snapshots import SnapshotTable
 from acrewise.sources.tables import read_table, replace_table

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acrewise.jobs import prepare
 from acrewise.ml.splits import Splitter
-from acrewise.operators import outliers, percentiles
+from acrewise.operators import outliers, sketches
 from acrewise.operators.cleaning import drop_incomplete
 from acrewise.operators.profiling import missing_patterns
 from acrewise.schemas import MODEL_TABLE, YIELD_ROLES
@@ -27,7 +27,7 @@ def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the quartiles and tails of the numeric features and the yield, in one pass."""
-    return percentiles.quantile_stats(_crop_data(spark, data_dir), YIELD_ROLES.measures)
+    return sketches.quantile_stats(_crop_data(spark, data_dir), YIELD_ROLES.measures)
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from acrewise import YIELD_ROLES
-from acrewise.operators import outliers, percentiles
+from acrewise.operators import outliers, percentiles, sketches
 from acrewise.operators.percentiles import exact_percentiles, group_percentiles
 from acrewise.plans import preparation
 from acrewise.sources.tables import local_table
@@ -76,14 +76,33 @@ def test_group_percentiles(spark, crowded_values, many_passes, request, broadcas
 
 
 def test_sketch_keeps_its_accuracy_when_many_parts_are_merged(spark):
-    n = 600_011
-    rows = spark.range(0, n, numPartitions=40).selectExpr(f"double(id * 7919 % {n}) AS x")
-    found = percentiles.approx_percentiles(rows, "x", PERCENTS)
+    n = 3_000_017
+    rows = spark.range(0, n, numPartitions=600).selectExpr(f"double(id * 7919 % {n}) AS x")
+    found = sketches.approx_percentiles(rows, "x", PERCENTS)
     assert found.n_values == n
     for percent, value in zip(PERCENTS, found.values):
         assert_rank_is_close(np.arange(n), percent, value)
 
 
+def test_merged_parts_give_the_exact_spread_of_large_close_values(spark):
+    rows = spark.range(0, 1000, numPartitions=7).selectExpr(
+        "1e9 + id AS close", "if(id = 5, 2.5, NULL) AS lone", "double('nan') AS void"
+    )
+    spread = float(np.std(np.arange(1000), ddof=1))
+    expected = [
+        ("close", 1000, 1e9 + 499.5, spread, *(1e9 + rank - 1 for rank in (50, 250, 750, 950))),
+        ("lone", 1, 2.5, None, 2.5, 2.5, 2.5, 2.5),
+        ("void", 0, *[None] * 6),
+    ]
+    assert_same_rows(sketches.quantile_stats(rows, rows.columns), expected, tolerance=1e-10)
+
+
+def test_levels_part_values_that_lie_close_together(spark):
+    rows = spark.range(4000).selectExpr("1e9 + id AS close", "7 AS flat", "double(NULL) AS void")
+    levels = percentiles.equal_share_levels(rows, rows.columns, 4)
+    assert levels == {"close": [1e9 + 999, 1e9 + 1999, 1e9 + 2999, 1e9 + 3999], "flat": [7]}
+
+
 def test_quantile_stats(spark, any_tables):
     table = brute_force.read(any_tables, "crop_data")
     result = preparation.quantile_stats(spark, any_tables).collect()
