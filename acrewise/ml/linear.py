@@ -37,6 +37,11 @@ ELASTIC_NET = Penalty(reg=0.01, mix=0.1)
 QUICK_PENALTIES = penalty_grid(regs=(0.01, 0.1), mixes=(0.0, 0.5))
 ALL_PENALTIES = penalty_grid(regs=(0.001, 0.01, 0.1), mixes=(0.0, 0.1, 0.5))
 
+# Each of MLlib's iterations is a pass over the rows. A ridge fit converges by itself in a few
+# dozen. With L1 the predictions settle as fast, but the weights go on creeping for hundreds more.
+_MAX_RIDGE_ITERATIONS = 1000
+_MAX_L1_ITERATIONS = 100
+
 
 class LinearTrainer(ABC):
     """Fits models on some numbered parts of a table, such as folds, and measures them on others.
@@ -143,7 +148,7 @@ class _RowTrainer(LinearTrainer):
                 regParam=penalty.reg,
                 elasticNetParam=penalty.mix,
                 solver="l-bfgs",
-                maxIter=1000,
+                maxIter=_MAX_L1_ITERATIONS if penalty.mix else _MAX_RIDGE_ITERATIONS,
                 tol=1e-12,
             ),
         ]
