@@ -12,11 +12,15 @@ from acrewise.ml.scoring import predict
 from acrewise.ml.storage import load_model
 from acrewise.plans.catalog import named_queries
 from acrewise.reporting import log, report_table
+from acrewise.session import STATE_ON_DISK, preferring
 from acrewise.sources.collection import Collection
 from acrewise.sources.csv import ROW_INDEX, read_csv
 from acrewise.sources.snapshots import SnapshotTable
+from acrewise.sources.tables import stream_parquet
 from acrewise.sources.text import read_lines, read_numbered_lines, stream_lines
 from acrewise.streaming.deliveries import extend_collection, normalize_arrivals, track_quality
+from acrewise.streaming.outputs import StreamJob
+from acrewise.streaming.requests import answer_requests
 
 _PREVIEW_ROWS = 20
 _FILES = "a file or a folder of files"
@@ -75,8 +79,9 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Replace a collection with the complete rows of the model table's CSV files."""
-    load.load_csv_files(spark, args.source, args.collection, allow_empty=args.allow_empty)
+    """Replace a collection with the complete rows of CSV files."""
+    load_files = load.load_inferred_csv if args.infer else load.load_csv_files
+    load_files(spark, args.source, args.collection, allow_empty=args.allow_empty)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -107,8 +112,19 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     else:
         collection = args.collection or Collection.folder(f"{args.folder}/documents")
         job = extend_collection(lines, collection, args.folder)
-    if args.every:
-        job.start(args.every).awaitTermination()
+    _run_stream(job, args.every)
+
+
+def _answer(spark: SparkSession, args: Namespace) -> None:
+    """Score the requests added to a Parquet table with a saved model, resuming the last run."""
+    job = answer_requests(stream_parquet(spark, args.source), args.model, args.folder)
+    with preferring(spark, STATE_ON_DISK):
+        _run_stream(job, args.every)
+
+
+def _run_stream(job: StreamJob, interval: str | None) -> None:
+    if interval:
+        job.start(interval).awaitTermination()
     else:
         job.catch_up().show(_PREVIEW_ROWS)
 
@@ -158,6 +174,7 @@ def _parser() -> ArgumentParser:
     job = add_job("load", _load)
     job.add_argument("source", help=_FILES)
     job.add_argument("collection", type=Collection.at, help=_COLLECTION)
+    job.add_argument("--infer", action="store_true", help="take any columns, not the model table's")
     job.add_argument("--allow-empty", action="store_true", help="replace it even with nothing")
 
     job = add_job("train", _train)
@@ -177,9 +194,13 @@ def _parser() -> ArgumentParser:
     job = add_job("watch", _watch)
     job.add_argument("task", choices=["normalize", "quality", "load"])
     job.add_argument("source", help="the folder in which files land")
-    job.add_argument("folder", help="where the stream keeps its checkpoint and output")
+    _add_stream_folder(job)
     job.add_argument("--collection", type=Collection.at, help=f"what to load into: {_COLLECTION}")
-    job.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+    job = add_job("answer", _answer)
+    job.add_argument("model", help="the folder of a saved model")
+    job.add_argument("source", help="a Parquet table with request_id and the feature columns")
+    _add_stream_folder(job)
 
     job = add_job("query", _query)
     job.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
@@ -189,6 +210,11 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _add_stream_folder(job: ArgumentParser) -> None:
+    job.add_argument("folder", help="where the stream keeps its checkpoint and output")
+    job.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+
 def _add_csv_source(job: ArgumentParser) -> None:
     job.add_argument("source", help=_FILES)
     job.add_argument("--key", help="the column that orders the rows (default: file order)")

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from acrewise.functions.columns import named
+from acrewise.operators.cleaning import drop_incomplete
 from acrewise.operators.csv_lines import parse_csv_lines, well_formed
 from acrewise.operators.side_tables import district_conditions, with_conditions
 from acrewise.reporting import log
 from acrewise.schemas import DOCUMENT_FIELDS, MODEL_TABLE
 from acrewise.sources.collection import Collection
-from acrewise.sources.csv import write_csv
+from acrewise.sources.csv import read_csv, write_csv
 from acrewise.sources.text import read_lines
 from acrewise.workspace import materialize, temporary_table
 
@@ -35,9 +37,9 @@ def scan_csv_files(spark: SparkSession, source: str, schema: StructType = MODEL_
 
     Malformed lines are skipped, and their number is reported. The files are parsed once.
     """
-    parsed, line_counts = _parse(spark, source, schema, required=())
-    rows = materialize(parsed)
-    _report_malformed(line_counts)
+    scan = _CsvScan(read_lines(spark, source), schema, required=())
+    rows = materialize(scan.rows)
+    scan.report()
     return rows
 
 
@@ -54,25 +56,47 @@ def load_csv_files(
     afresh and leaves exactly one load. A source without any complete row is more likely a mistake
     than a wish to empty the collection, so it fails unless `allow_empty` is set.
     """
-    parsed, line_counts = _parse(spark, source, schema, required=schema.names)
-    with temporary_table(parsed) as rows:
-        _report_malformed(line_counts)
-        if not allow_empty and rows.isEmpty():
-            raise ValueError(f"{source} has no complete row; the collection is unchanged.")
-        n_documents = collection.replace(rows)
-    log.info("Inserted %d documents", n_documents)
-    return n_documents
+    scan = _CsvScan(read_lines(spark, source), schema, required=schema.names)
+    with temporary_table(scan.rows) as rows:
+        scan.report()
+        return _replace(collection, rows, allow_empty)
+
 
+def load_inferred_csv(
+    spark: SparkSession, source: str, collection: Collection, allow_empty: bool = False
+) -> int:
+    """`load_csv_files` for any columns: the header names them and their values give their types.
+
+    Without a schema nothing counts as mistyped, and a line of the wrong length fails the job.
+    """
+    with temporary_table(drop_incomplete(read_csv(spark, source))) as rows:
+        return _replace(collection, rows, allow_empty)
 
-def _parse(
-    spark: SparkSession, source: str, schema: StructType, required: Sequence[str]
-) -> tuple[DataFrame, Observation]:
-    """The well-formed rows with all `required` values, and line counts taken as they are read."""
-    line_counts = Observation()
-    counts = [F.count("*").alias("n_lines"), F.count("problem").alias("n_malformed")]
-    parsed = parse_csv_lines(read_lines(spark, source), schema).select("problem", *schema.names)
-    return well_formed(parsed.observe(line_counts, *counts), required), line_counts
 
+class _CsvScan:
+    """The well-formed `rows` with all `required` values, and what was met while computing them."""
 
-def _report_malformed(line_counts: Observation) -> None:
-    log.info("Skipped %(n_malformed)d malformed lines of %(n_lines)d", line_counts.get)
+    def __init__(self, lines: DataFrame, schema: StructType, required: Sequence[str]):
+        self._header = ",".join(DOCUMENT_FIELDS.get(name, name) for name in schema.names)
+        self._files, self._lines = Observation(), Observation()
+        unquoted = F.replace("line_text", F.lit('"'))
+        is_odd_header = (F.col("line_no") == 0) & (unquoted != self._header)
+        n_odd = F.count_if(is_odd_header).alias("n_odd")
+        lines = lines.select("line_no", "line_text").observe(self._files, n_odd)
+        parsed = parse_csv_lines(lines, schema).select("problem", *map(named, schema.names))
+        counts = [F.count("*").alias("n_lines"), F.count("problem").alias("n_malformed")]
+        self.rows = well_formed(parsed.observe(self._lines, *counts), required)
+
+    def report(self) -> None:
+        """Waits until `rows` have been computed."""
+        log.info("Skipped %(n_malformed)d malformed lines of %(n_lines)d", self._lines.get)
+        if n_files := self._files.get["n_odd"]:
+            log.warning("Read %d files with another header as if it were %s", n_files, self._header)
+
+
+def _replace(collection: Collection, rows: DataFrame, allow_empty: bool) -> int:
+    if not allow_empty and rows.isEmpty():
+        raise ValueError("The source has no complete row; the collection is unchanged.")
+    n_documents = collection.replace(rows)
+    log.info("Inserted %d documents", n_documents)
+    return n_documents

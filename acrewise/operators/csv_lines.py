@@ -21,29 +21,23 @@ def split_csv_lines(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Headers and empty lines are left out. `problem` is `broken_quoting`, `too_many_fields` or null.
     """
-    fields = F.col("_fields")
-    problem = F.when(fields.isNull(), "broken_quoting").when(
-        F.array_size(fields) > len(names), "too_many_fields"
-    )
-    texts = {name: csv_field(fields, no) for no, name in enumerate(names)}
-    return (
-        lines.where("line_no != 0 AND line_text != ''")
-        .withColumn("_fields", split_csv(F.col("line_text")))
-        .withColumns({"problem": problem, **texts})
-        .drop("_fields")
-        .withColumns({name: marker_to_null(named(name)) for name in names})
-    )
+    return _split(lines, names).withColumns({name: marker_to_null(named(name)) for name in names})
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """`split_csv_lines` with typed columns, and `mistyped_value` as a further `problem`."""
-    typed = {f.name: f.dataType for f in schema if not isinstance(f.dataType, StringType)}
-    texts = {name: f"_text{no}" for no, name in enumerate(typed)}
-    mistyped = any_of(F.isnull(named(name)) & F.isnotnull(texts[name]) for name in typed)
+    texts = [f"_text{no}" for no in range(len(schema))]
+    values, mistyped = {}, []
+    for field, text in zip(schema, map(F.col, texts)):
+        if isinstance(field.dataType, StringType):
+            values[field.name] = marker_to_null(text)
+        else:
+            values[field.name] = parse_as(text, field.dataType)
+            mistyped.append(F.isnull(named(field.name)) & F.isnotnull(marker_to_null(text)))
     return (
-        split_csv_lines(lines, [texts.get(name, name) for name in schema.names])
-        .withColumns({name: parse_as(F.col(texts[name]), typed[name]) for name in typed})
-        .withColumn("problem", F.coalesce("problem", F.when(mistyped, "mistyped_value")))
+        _split(lines, texts)
+        .withColumns(values)
+        .withColumn("problem", F.coalesce("problem", F.when(any_of(mistyped), "mistyped_value")))
         .select(*lines.columns, "problem", *map(named, schema.names))
     )
 
@@ -57,3 +51,17 @@ def well_formed(parsed: DataFrame, required: Sequence[str] = ()) -> DataFrame:
 def malformed(parsed: DataFrame) -> DataFrame:
     """The lines that `well_formed` skips because they have a problem."""
     return filter_computed(parsed, F.isnotnull("problem"))
+
+
+def _split(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    fields = F.col("_fields")
+    problem = F.when(fields.isNull(), "broken_quoting").when(
+        F.array_size(fields) > len(names), "too_many_fields"
+    )
+    texts = {name: csv_field(fields, no) for no, name in enumerate(names)}
+    return (
+        lines.where("line_no != 0 AND line_text != ''")
+        .withColumn("_fields", split_csv(F.col("line_text")))
+        .withColumns({"problem": problem, **texts})
+        .drop("_fields")
+    )

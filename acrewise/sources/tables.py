@@ -18,9 +18,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The same table as a stream that picks up files as they are added."""
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     # A file stream accepts a single file only as the match of a pattern, hence the braces.
-    return reader.options(**FILE_STREAM_OPTIONS).parquet(f"{data_dir}/{{{name}}}.parquet")
+    return stream_parquet(spark, f"{data_dir}/{{{name}}}.parquet")
+
+
+def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of the Parquet files in a folder, with the schema of those that are there now."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    return reader.options(**FILE_STREAM_OPTIONS).parquet(path)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

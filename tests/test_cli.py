@@ -40,10 +40,13 @@ def test_load_train_and_score(spark, run, model_csv, tmp_path, reports):
     assert len(sample.splitlines()) == 2 + 100
 
     request = "VALUES ('New', 'Beet', 1, 1, 20) AS t(country, crop, production, area, temperature)"
-    spark.sql(request).write.parquet(str(tmp_path / "requests"))
+    spark.sql(request).selectExpr("*", "7 AS request_id").write.parquet(str(tmp_path / "requests"))
     assert run("score @model @requests @scored") == 0
     scored = spark.read.parquet(str(tmp_path / "scored"))
     assert column(scored, "prediction") == [pytest.approx(5, abs=0.05)]
+    assert run("answer @model @requests @answers") == 0
+    answers = spark.read.parquet(str(tmp_path / "answers" / "data"))
+    assert column(answers, "prediction") == column(scored, "prediction")
 
     assert run("train @collection @model") == 1
     assert "already exists" in reports.text

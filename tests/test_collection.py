@@ -6,7 +6,7 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from acrewise.jobs.load import load_csv_files, scan_csv_files
+from acrewise.jobs.load import load_csv_files, load_inferred_csv, scan_csv_files
 from acrewise.operators.cleaning import drop_incomplete, missing_to_null
 from acrewise.operators.documents import to_documents
 from acrewise.plans import documents, side_tables
@@ -45,6 +45,18 @@ def test_scan_skips_and_reports_malformed_lines(spark, source, reports):
         *["Ava, Lower"] * 2,
     ]
     assert "Skipped 3 malformed lines of 7" in reports.text
+    assert "another header" not in reports.text
+
+
+def test_columns_in_another_order_are_noticed_and_can_be_inferred(spark, tmp_path, reports):
+    source, collection = tmp_path / "rows.csv", Collection.folder(str(tmp_path / "collection"))
+    source.write_text("Yield,Plot.No,Crop\n2.5,7,Rye\nNA,8,Oats\n")
+    scan_csv_files(spark, str(source))
+    assert "Read 1 files with another header" in reports.text
+
+    assert load_inferred_csv(spark, str(source), collection) == 1
+    (written,) = (tmp_path / "collection").glob("part-*")
+    assert json.loads(written.read_text()) == {"Yield": 2.5, "Plot.No": 7, "Crop": "Rye"}
 
 
 def test_load_replaces_whatever_was_there(spark, source, collection, tmp_path, reports):
