@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 VALUE_KINDS = ("null", "integer", "decimal", "boolean", "other")
 
@@ -18,23 +18,24 @@ _STRING_TAG = "s"
 def parse_in_envelope(body: Column, shape: DataType) -> Column:
     """Parse `body` as a struct or map, to be taken out with `open_envelope`.
 
-    Spark's parser stops after the first value and ignores what follows. Parsing the body inside
-    an envelope with a closing field exposes trailing text.
+    Spark's parser stops after the first value and ignores what follows. Parsing the body as the
+    only item of an array, with a closing field behind it, exposes trailing text.
     """
     envelope = StructType(
         [
-            StructField("body", shape),
+            StructField("items", ArrayType(shape)),
             StructField("closed", BooleanType()),
             StructField("corrupt", StringType()),
         ]
     )
-    text = F.concat(F.lit('{"body":'), body, F.lit(',"closed":true}'))
+    text = F.concat(F.lit('{"items":['), body, F.lit('],"closed":true}'))
     return F.from_json(text, envelope, _STRICT)
 
 
 def open_envelope(envelope: Column) -> Column:
     """The parsed body, or null unless its text was exactly one valid JSON object."""
-    return F.when(envelope["closed"] & envelope["corrupt"].isNull(), envelope["body"])
+    is_intact = envelope["closed"] & envelope["corrupt"].isNull()
+    return F.when(is_intact & (F.array_size(envelope["items"]) == 1), F.get(envelope["items"], 0))
 
 
 def tag_strings(body: Column) -> Column:

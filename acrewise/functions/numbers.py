@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
 
-from acrewise.functions.columns import quoted
 from acrewise.functions.missing import is_floating
 
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
@@ -52,7 +51,12 @@ def truncate_to_bigint(number: Column, name: str) -> Column:
     return F.when(fits, number.cast("bigint")).otherwise(F.raise_error(problem))
 
 
-def round_up(name: str, levels: Sequence[float]) -> Column:
-    """The first of the ascending `levels` that a column's value does not exceed, or the last."""
-    steps = " ".join(f"WHEN {quoted(name)} <= {level!r}D THEN {level!r}D" for level in levels)
-    return F.expr(f"CASE {steps} ELSE {levels[-1]!r}D END")
+def round_up(number: Column, levels: Sequence[float]) -> Column:
+    """The first of the ascending `levels` that a double does not exceed, or the last.
+
+    A CASE per level would soon make the generated method too long for the JVM to compile.
+    """
+    ladder = F.lit(list(levels))
+    # Spark sorts an array without boxing its values only if it cannot hold null.
+    rung = F.array_position(F.sort_array(F.concat(ladder, F.array(F.zeroifnull(number)))), number)
+    return F.element_at(ladder, F.least(rung, F.lit(len(levels))).cast("int"))

@@ -37,8 +37,7 @@ def prepare_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_trimmed_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the complete rows that are no outliers, going by sketched percentiles."""
-    rows = prepare_training_table(spark, data_dir)
-    return prepare.without_outliers(rows, outliers.learn_bounds(rows, _STEPS, exact=False))
+    return prepare.trimmed_rows(_crop_data(spark, data_dir), YIELD_ROLES)
 
 
 def approx_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,9 @@ BODIES = [
     '{"Country":"Ava"',
     '{"Country":"Ava"} and more',
     '{"Country":"Ava"}}',
+    '{"Country":"Ava"}]}',
+    '{"Country":"Ava"},"Crop":"Rye"',
+    '{"Country":"Ava"},{"Crop":"Rye"}',
     '{"Country":"Ava"}{"Crop":"Rye"}',
     '{"Crop":"Rye","Country":"bad \\q escape"}',
     "{'Country':'Ava'}",
