@@ -5,11 +5,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from acrewise.llm.classification import Examples, sample_examples
 from acrewise.llm.decontamination import find_contamination
+from acrewise.llm.jaccard import JaccardJoin
+from acrewise.llm.language_model import fit_language_model
 from acrewise.llm.mixing import Mix, plan_mix
+from acrewise.llm.neighbours import nearest_neighbours
+from acrewise.llm.quality import fit_quality
 from acrewise.llm.sharding import assign_shards, write_shards
+from acrewise.llm.site_style import extract_main_text
 from acrewise.llm.tables import text_or_empty
 from acrewise.llm.token_store import read_token_store, write_token_store
+from acrewise.llm.toxicity import fit_toxicity
+from acrewise.llm.vector_index import build_index
 from acrewise.sources.tables import read_table
 from acrewise.workspace import scratch_path
 
@@ -20,6 +28,21 @@ MIX_BUDGET = 1.5
 MAX_PASSES = 2
 N_SHARDS = 8
 BENCHMARK_WINDOW = 10
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each web page, without what its site puts around it."""
+    articles = extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that never saw a third of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(3, 1)
+    model = fit_toxicity(_examples(docs, read_table(spark, data_dir, "labels"), "toxic", held_out))
+    return _predictions(docs, held_out, model.score(F.col("text")), TOXIC_FROM)
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,11 +50,39 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_token_ids(read_table(spark, data_dir, "documents"))
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one, with the recall that the search had."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    asked = embeddings.filter(F.col("vec_id") % 20 == 0)
+    found = nearest_neighbours(build_index(embeddings), asked, k=20)
+    return found.rows.withColumn("measured_recall", F.lit(found.recall))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of one and a half times the corpus."""
     return training_mix(read_table(spark, data_dir, "documents")).ledger(MIX_BUDGET)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a link is a Jaccard similarity of 0.85 on four-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return JaccardJoin.of(docs, n_words=4, threshold=0.85).components()
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models that never saw a fifth of the documents."""
+    model = fit_language_model(read_table(spark, data_dir, "documents"), ~_in_fold(5, 1))
+    return model.score().select(
+        "doc_id",
+        (~F.col("trains")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.lexicon.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as eight shuffled shards, and list what these hold in which slot."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -61,6 +112,18 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is good text, by a model that never saw a fifth of the labels."""
+    docs = read_table(spark, data_dir, "documents")
+    score = quality_score(docs, read_table(spark, data_dir, "labels"))
+    return _predictions(docs, _in_fold(5, 0), score, GOOD_FROM)
+
+
+def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The quality of `text`, as learnt from four fifths of the labelled rows of `docs`."""
+    return fit_quality(_examples(docs, labels, "quality", _in_fold(5, 0))).score(F.col("text"))
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """The mix in which sources weigh 3, 1 and 2 in turn, and none is read more than twice."""
     return plan_mix(docs, SOURCE_WEIGHTS, [MIX_BUDGET], MAX_PASSES)
@@ -87,6 +150,15 @@ def store_token_ids(
     )
 
 
-def in_fold(n_folds: int, fold: int) -> Column:
+def _in_fold(n_folds: int, fold: int) -> Column:
     """Whether the CRC-32 of a row's `doc_id` leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
+
+
+def _examples(docs: DataFrame, labels: DataFrame, label: str, held_out: Column) -> Examples:
+    return sample_examples(docs, labels.filter(~held_out), label)
+
+
+def _predictions(docs: DataFrame, held_out: Column, score: Column, cut: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= cut).cast("int"))

@@ -4,6 +4,47 @@ _LOWER_CASE = (
     "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 )
 _PLAIN_WORDS = rf"regexp_extract_all({_LOWER_CASE}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_SPACED_WORDS = rf"regexp_extract_all({_LOWER_CASE}, '[^\x20\x09-\x0D]+')"
+
+NEAR_DUPLICATE_GROUPS = f"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, {_SPACED_WORDS} AS words FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[place:place + 3], ' ') AS shingle
+    FROM (SELECT *, unnest(range(1, greatest(len(words) - 2, 2))) AS place FROM docs)
+    WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS size FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY ALL
+), shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles AS a JOIN shingles AS b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM shared JOIN sizes AS a ON one = a.doc_id JOIN sizes AS b ON other = b.doc_id
+    WHERE 100 * common >= 85 * (a.size + b.size - common)
+), reached(doc_id, member) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT doc_id, other FROM reached JOIN links ON member = one
+)
+SELECT doc_id, size AS n_shingles, min(member) AS component_id
+FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+UNIGRAM_SCORES = f"""
+WITH tokens AS (
+    SELECT doc_id, doc_id IN (SELECT doc_id FROM held_out_ids) AS held_out,
+        unnest(list_append({_SPACED_WORDS}, ' end ')) AS token
+    FROM documents
+), counts AS (
+    SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY ALL
+), totals AS (
+    SELECT sum(n)::BIGINT AS train_tokens, sum(n) + (count(*) + 1) / 2 AS mass FROM counts
+)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, train_tokens,
+    sum(log10((coalesce(n, 0) + 0.5) / mass)) AS base_score
+FROM totals, tokens LEFT JOIN counts USING (token) GROUP BY ALL
+"""
 
 CONTAMINATION = f"""
 WITH docs AS (

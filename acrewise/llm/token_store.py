@@ -83,8 +83,8 @@ def write_token_store(
     with saving_disk(spark), temporary_path(spark, "ids") as staging:
         ordered.mapInArrow(tokenize, _PLAIN_BLOCKS).write.options(**_LARGE_ROWS).parquet(staging)
         plain = spark.read.schema(_PLAIN_BLOCKS).parquet(staging)
-        counts = plain.select(F.inline(F.arrays_zip("used", "counts"))).groupBy("used").sum("counts")
-        frequencies = scale_counts(_dense(counts))
+        counts = plain.select(F.inline(F.arrays_zip("used", "counts")))
+        frequencies = scale_counts(_dense(counts.groupBy("used").sum("counts")))
         shard_starts = offsets_of(_dense(plain.groupBy("shard").sum("n_ids")))
         encode = partial(_encode_blocks, frequencies, shard_starts, id_type)
         coded = plain.drop("used", "counts").mapInArrow(encode, _CODED_BLOCKS)
