@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from acrewise.llm.tables import lookup, text_or_empty, whole_row
 from acrewise.operators.lookup import LookupTable
 
-# In lower-case text: digits, a to z, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is ASCII letters and digits, and anything beyond ASCII. The separators are listed one by
+# one: Java looks those up in a table, but tries ranges in turn, which is ten times slower.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{_SEPARATORS}]+"
 
 _PLACE_BITS = 31
 _SIEVE_CELLS = 2**20
@@ -44,7 +45,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
         `doc_id`, `n_words`, `n_hit`, `spans` (the longest runs of hit words, from `start` to before
         `stop`, counted from 0) and the sorted `item_ids` of the windows that occur.
     """
-    n_words = F.regexp_count(text_or_empty(), F.lit(_WORD_IN_ANY_CASE)).cast("long")
+    n_words = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
     counted = docs.select("doc_id", _text_key(), n_words.alias("n_words"))
     spans = F.coalesce("spans", F.array().cast(_SPANS))
     n_hit = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.stop - span.start)
