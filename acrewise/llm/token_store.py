@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,7 +78,9 @@ def write_token_store(
         .withColumn("origin", F.spark_partition_id())
         .orderBy("doc_id", F.xxhash64("text"), "origin")
     )
-    tokenize = partial(_tokenize_blocks, vocabulary, end_id, id_type, block_text_bytes)
+    # A Python worker keeps a broadcast between tasks, and with it its tokenizer's memory.
+    shared = spark.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
+    tokenize = partial(_tokenize_blocks, shared, end_id, id_type, block_text_bytes)
 
     with saving_disk(spark), temporary_path(spark, "ids") as staging:
         ordered.mapInArrow(tokenize, _PLAIN_BLOCKS).write.options(**_LARGE_ROWS).parquet(staging)
@@ -135,14 +137,16 @@ def _one_row(**cells: object) -> pa.RecordBatch:
 
 
 def _tokenize_blocks(
-    vocabulary: Vocabulary,
+    shared: Broadcast,
     end_id: int,
     id_type: np.dtype,
     block_text_bytes: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Blocks of plain ids, with their `start` counted from the beginning of their shard."""
-    tokenizer, start = BatchTokenizer(vocabulary), 0
+    if "tokenizer" not in shared.value:
+        shared.value["tokenizer"] = BatchTokenizer(Vocabulary(**shared.value["vocabulary"]))
+    tokenizer, start = shared.value["tokenizer"], 0
     for docs in batch_chunks(batches, "text", block_text_bytes):
         ids, lengths = tokenizer.encode(docs["text"])
         ids = np.insert(ids.astype(id_type), offsets_of(lengths)[1:], end_id)

@@ -2,7 +2,7 @@
 
 A byte-level BPE tokenizer first splits a text into words and never merges across them. Such texts
 are cut at places where it would split them too, and each distinct piece goes through the library
-only once per task. The ids are those of the whole text, several times sooner. Other tokenizers,
+only once. The ids are those of the whole text, several times sooner. Other tokenizers,
 and texts that spell out an added token, are encoded whole.
 """
 
@@ -72,7 +72,7 @@ def _splits_into_words(settings: dict) -> bool:
 
 
 class BatchTokenizer:
-    """One task's tokenizer, with a bounded memory of the pieces that it has encoded."""
+    """A tokenizer with a bounded memory of the pieces that it has encoded."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary = vocabulary
@@ -110,7 +110,9 @@ class BatchTokenizer:
         """Encode those of the distinct `pieces` that are new, and give every piece's entry."""
         if len(self._pieces) > _MAX_REMEMBERED_PIECES or len(self._ids) > 2**24:
             self._forget()
-        entries = pc.index_in(pieces, value_set=self._pieces).fill_null(-1).to_numpy().copy()
+        places = pc.index_in(self._pieces, value_set=pieces).fill_null(-1).to_numpy()
+        entries, known = np.full(len(pieces), -1), np.flatnonzero(places >= 0)
+        entries[places[known]] = known
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._pieces) + np.arange(len(unknown))
         new = pieces.take(unknown)
