@@ -5,7 +5,8 @@ of their vectors. An insult and the name of a group can so be harmless apart and
 which no sum of weights can say. The sum over all pairs takes time linear in the terms.
 
 Terms are words without their punctuation, and their stems, which inflected and disguised forms
-share. A term counts by its presence, so a slur is not diluted by a long text.
+share. A term counts by its presence, so a slur is not diluted by a long text; its recurrence is a
+term of its own, which tells a tirade from a passing mention.
 """
 
 from dataclasses import dataclass
@@ -72,7 +73,10 @@ def hashed_terms(texts: pa.Array) -> SparseRows:
     for n_bytes in STEM_BYTES:
         long = words.lengths >= n_bytes
         terms.append((mix(words.hashes(n_bytes)[long]), owners[long]))
-    return SparseRows.count(terms, len(texts))
+    present = SparseRows.count(terms, len(texts))
+    hashes, rows = present.slots.astype(np.uint64) << 64 - SLOT_BITS, owners_of(present.counts)
+    again = present.values > 1
+    return SparseRows.count([(hashes, rows), (mix(hashes[again]), rows[again])], len(texts))
 
 
 def fit_toxicity(examples: Examples, settings: Training = Training()) -> ToxicityModel:
