@@ -27,11 +27,13 @@ class IndexSettings:
     Attributes:
         max_lists: There are about as many lists as vectors in a list, up to this number.
         max_training_rows: The most vectors that the lists' centres are fitted on.
+        segment_rows: About the most vectors of a list that are packed into one stored row.
         shard_rows: About how many vectors one task scans at a time.
     """
 
     max_lists: int = 4096
     max_training_rows: int = 65_536
+    segment_rows: int = 256
     shard_rows: int = 8192
     seed: int = 0
 
@@ -86,7 +88,7 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
     for number, size in listed.groupBy("list").sum("n").collect():
         sizes[number] = size
 
-    n_segments = np.maximum(1, -(-sizes // settings.shard_rows))
+    n_segments = np.maximum(1, -(-sizes // settings.segment_rows))
     segment_sizes = np.repeat(-(-sizes // n_segments), n_segments)
     shards = offsets_of(segment_sizes)[:-1] // settings.shard_rows
     layout = Layout(centres, sizes, n_segments, shards)
