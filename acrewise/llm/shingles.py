@@ -40,12 +40,13 @@ def shingle_profiles(docs: DataFrame, n_words: int, min_shared: Fraction) -> Dat
     texts = id_and_text(docs)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets = max(4 * n_tasks, n_bytes // BUCKET_TEXT_BYTES)
+    n_buckets = n_tasks * (n_bytes // (n_tasks * BUCKET_TEXT_BYTES) + 1)
     send = partial(_send_blocks, n_words, n_buckets, BLOCK_TEXT_BYTES)
     # The sort makes a rerun task form the same blocks, in whatever order its rows arrive.
     return (
         texts.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(send, f"bucket long, block long, {_ENTRIES}")
+        .mapInArrow(send, f"bucket int, block long, {_ENTRIES}")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(_count_bucket, f"block long, {_ENTRIES}, levels binary")
         .groupBy("block")
@@ -65,11 +66,11 @@ def _send_blocks(
     for block, docs in enumerate(blocks, TaskContext.get().partitionId() << 32):
         hashes, n_holders, holders = _distinct_shingles(docs["text"], n_words)
         marks = np.where(n_holders == 1, holders[offsets_of(n_holders)[:-1]], -n_holders)
-        buckets = ((hashes >> 32) * n_buckets >> 32).view(np.int64)
+        buckets = (hashes >> 32) * n_buckets >> 32
         starts, lengths = runs(buckets)
         yield pa.record_batch(
             {
-                "bucket": buckets[starts],
+                "bucket": buckets[starts].astype(np.int32),
                 "block": np.full(len(starts), block),
                 "hashes": pack(hashes, offsets_of(lengths)),
                 "marks": pack(marks.astype(np.int16), offsets_of(lengths)),
@@ -79,7 +80,7 @@ def _send_blocks(
         )
         yield pa.record_batch(
             {
-                "bucket": (mix(np.array([block], np.uint64)) % n_buckets).view(np.int64),
+                "bucket": (mix(np.array([block], np.uint64)) % n_buckets).astype(np.int32),
                 "block": [block],
                 "hashes": [b""],
                 "marks": [holders[np.repeat(n_holders > 1, n_holders)].astype(np.int16).tobytes()],
