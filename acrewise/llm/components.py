@@ -26,16 +26,17 @@ def connected_components(links: DataFrame) -> LookupTable:
 
     The smallest members themselves have no row.
     """
-    edges = _contract(links.toDF("node", "parent"))
+    edges = links.toDF("node", "parent")
     while True:
-        edges = store(_contract(edges.repartition("node").sortWithinPartitions("node")))
+        edges = store(_contract(edges))
         ends = [F.min("parent").alias("component"), F.max("parent").alias("rival")]
         parents = lookup(edges.groupBy("node").agg(*ends), ["node"])
         skipping = parents.attach(edges.toDF("child", "node"))
         undecided = parents.rows.filter(F.col("component") != F.col("rival")).select("node")
         if undecided.union(skipping.filter("component IS NOT NULL").select("node")).isEmpty():
             return parents.select("component")
-        edges = skipping.select("child", F.coalesce("component", "node")).toDF("node", "parent")
+        skipped = skipping.select("child", F.coalesce("component", "node")).toDF("node", "parent")
+        edges = skipped.repartition("node").sortWithinPartitions("node")
 
 
 def with_component(rows: DataFrame, components: LookupTable, key: str) -> DataFrame:

@@ -95,9 +95,13 @@ class JaccardJoin:
 
     def _components(self) -> LookupTable:
         to_pivot = self.postings.filter(F.col("pivot").isNotNull()).select("doc_id", "pivot")
-        rough = connected_components(self._verify(to_pivot).drop("similarity"))
+        rough = connected_components(store(self._verify(to_pivot).drop("similarity")))
         rest = self._verify(self._pairs_across(with_component(self.postings, rough, "doc_id")))
-        return connected_components(rough.rows.union(rest.drop("similarity")).union(self.members))
+        # Ends that already have a component are moved to it, which saves most further steps.
+        links = rest.drop("similarity").union(self.members)
+        for end in links.columns:
+            links = with_component(links, rough, end).drop(end).withColumnRenamed("component", end)
+        return connected_components(store(rough.rows.union(links)))
 
     def _pairs_across(self, postings: DataFrame) -> DataFrame:
         """The candidates of different components. One is outside its signature's largest."""
