@@ -6,6 +6,8 @@ those rows with the columns that they came with, whatever these are called. Each
 of any length, and turns an empty table into an empty one.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from acrewise.llm import queries
@@ -50,12 +52,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.training_mix(docs).take(docs, queries.MIX_BUDGET)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the token ids of every row, repeats included, and list what the files then hold.
 
     A null text is just its end id, and null ids come first.
     """
-    return queries.store_token_ids(docs)
+    return queries.store_token_ids(docs, output)
 
 
 STAGES = [
@@ -67,9 +71,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the `documents` table, storing each one's result for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the `documents` table, storing each one's result for the next.
+
+    The token store goes to the new folder `output`, or else lasts as long as the application.
+    """
+    *earlier, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in earlier:
         docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir, output)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the token store")
+    args = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    stored = run(session, args.data_dir, args.output)
+    stored.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
