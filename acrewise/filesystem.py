@@ -28,19 +28,32 @@ def require_unused(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def drafting(spark: SparkSession, path: str) -> Iterator[str]:
-    """A place beside the unused `path` that takes its name if the `with` block succeeds.
+def drafting(spark: SparkSession, path: str, replace: bool = False) -> Iterator[str]:
+    """A place beside `path` that takes its name if the `with` block succeeds.
 
-    A stopped run then leaves nothing half written in the way of the next. Object stores rename
-    by copying, so this is for small outputs.
+    A stopped run then leaves nothing half written in the way of the next. `path` must be unused
+    unless `replace` is set; what was there is then kept as `<path>.replaced-<id>`. Object stores
+    rename by copying, so this is for small outputs.
     """
-    require_unused(spark, path)
-    draft = f"{path.rstrip('/')}.draft-{uuid4().hex}"
+    if not replace:
+        require_unused(spark, path)
+    draft, earlier = (f"{path.rstrip('/')}.{kind}-{uuid4().hex}" for kind in ("draft", "replaced"))
     yield draft
-    require_unused(spark, path)
-    storage, location = _resolve(spark, path)
-    if not storage.rename(_resolve(spark, draft)[1], location):
-        raise OSError(f"Could not rename {draft} to {path}.")
+    if replace and exists(spark, path):
+        _rename(spark, path, earlier)
+    try:
+        _rename(spark, draft, path)
+    except Exception:
+        if exists(spark, earlier):
+            _rename(spark, earlier, path)
+        raise
+
+
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    require_unused(spark, target)
+    storage, location = _resolve(spark, source)
+    if not storage.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}.")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

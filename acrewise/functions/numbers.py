@@ -5,8 +5,6 @@ shape of the text is checked first. The patterns are possessive: they never back
 long a cell is.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType
@@ -49,14 +47,3 @@ def truncate_to_bigint(number: Column, name: str) -> Column:
         F.coalesce(number.cast("string"), F.lit("null")),
     )
     return F.when(fits, number.cast("bigint")).otherwise(F.raise_error(problem))
-
-
-def round_up(number: Column, levels: Sequence[float]) -> Column:
-    """The first of the ascending `levels` that a double does not exceed, or the last.
-
-    A CASE per level would soon make the generated method too long for the JVM to compile.
-    """
-    ladder = F.lit(list(levels))
-    # Spark sorts an array without boxing its values only if it cannot hold null.
-    rung = F.array_position(F.sort_array(F.concat(ladder, F.array(F.zeroifnull(number)))), number)
-    return F.element_at(ladder, F.least(rung, F.lit(len(levels))).cast("int"))

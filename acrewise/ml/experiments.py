@@ -1,13 +1,15 @@
 """Questions about how to train, answered by fitting the linear model in several ways."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acrewise.functions.columns import named
 from acrewise.functions.statistics import error_metrics
-from acrewise.ml.elastic_net import Penalty
-from acrewise.ml.linear import RIDGE, LinearTrainer
-from acrewise.ml.splits import Splitter
+from acrewise.ml.linear import RIDGE, LinearTrainer, Penalty, Trial
+from acrewise.ml.splits import Splitter, usable_rows
 from acrewise.operators.cleaning import drop_incomplete, select_required
 from acrewise.operators.outliers import learn_bounds, passes_all, training_steps
 from acrewise.schemas import Roles
@@ -15,6 +17,7 @@ from acrewise.sources.tables import local_table
 from acrewise.workspace import temporary_table
 
 _OUTLIERS, _KEPT = 0, 1
+_TEST, _TRAIN = 0, 1
 _TRIMMING_VARIANTS = {"all": (_OUTLIERS, _KEPT), "trimmed": (_KEPT,)}
 
 
@@ -28,7 +31,7 @@ def trimming_effect(
     # Trimming scans the train rows many times, and hashing their keys would dominate each scan.
     with temporary_table(select_required(splitter.train(rows), roles.required)) as train:
         is_kept = passes_all(learn_bounds(train, training_steps(roles)))
-        trainer = LinearTrainer.over(train, roles, F.when(is_kept, _KEPT).otherwise(_OUTLIERS))
+        trainer = LinearTrainer(train, roles, F.when(is_kept, _KEPT).otherwise(_OUTLIERS))
 
     scored, results = splitter.test(rows), []
     for variant, parts in _TRIMMING_VARIANTS.items():
@@ -57,13 +60,43 @@ def backtest(rows: DataFrame, roles: Roles, period: str, penalty: Penalty = RIDG
     period but the first gives a row with `n_fitted`, `n_rows`, `fitted_rmse` and `rmse`. `period`
     is an integer column, and rows without one are left out.
     """
-    trainer = LinearTrainer.over(drop_incomplete(rows, [period]), roles, part=named(period))
+    trainer = LinearTrainer(drop_incomplete(rows, [period]), roles, part=named(period))
     periods = sorted(trainer.sizes)
+    trials = [Trial(periods[:no], penalty) for no in range(1, len(periods))]
     results = []
-    for no, current in enumerate(periods[1:], start=1):
-        model = trainer.fit(earlier := periods[:no], penalty)
-        sizes = trainer.n_rows(earlier), trainer.n_rows([current])
-        errors = trainer.rmse(model, earlier), trainer.rmse(model, [current])
-        results.append((current, *sizes, *errors))
+    for current, trial, fit in zip(periods[1:], trials, trainer.run(trials)):
+        sizes = trainer.n_rows(trial.parts), trainer.n_rows([current])
+        results.append((current, *sizes, fit.rmse(trial.parts), fit.rmse([current])))
     schema = "period int, n_fitted bigint, n_rows bigint, fitted_rmse double, rmse double"
     return local_table(rows.sparkSession, results, schema).withColumnRenamed("period", period)
+
+
+def feature_ablation(
+    table: DataFrame,
+    roles: Roles,
+    unused: Sequence[str],
+    splitter: Splitter,
+    penalty: Penalty = RIDGE,
+) -> DataFrame:
+    """Fit the `base` features, then without each (`-name`) and with each of `unused` (`+name`).
+
+    All fits share one scan, and use only the rows that have every column, so that their
+    `test_rmse` compare. `rmse_ratio` divides it by that of `base`.
+    """
+    base = [*roles.numeric, *roles.categorical]
+    feature_sets = {"base": base}
+    feature_sets |= {f"-{column}": set(base) - {column} for column in base}
+    feature_sets |= {f"+{column}": [*base, column] for column in unused}
+
+    widest = replace(roles, numeric=(*roles.numeric, *unused))
+    part = F.when(F.col("split") == "train", _TRAIN).otherwise(_TEST)
+    trainer = LinearTrainer(splitter.assign(usable_rows(table, widest)), widest, part)
+    fits = trainer.run([Trial([_TRAIN], penalty, columns) for columns in feature_sets.values()])
+    errors = {name: fit and fit.rmse([_TEST]) for name, fit in zip(feature_sets, fits)}
+    sizes = trainer.n_rows([_TRAIN]), trainer.n_rows([_TEST])
+    results = [
+        (name, *sizes, rmse, rmse / errors["base"] if errors["base"] else None)
+        for name, rmse in errors.items()
+    ]
+    schema = "feature_set string, n_train long, n_test long, test_rmse double, rmse_ratio double"
+    return local_table(table.sparkSession, results, schema)

@@ -22,7 +22,7 @@ def fit_ridge_by_group(
 ) -> DataFrame:
     """Per group of usable `rows` with a `split`: sizes, `intercept`, `coef_<feature>` and RMSEs.
 
-    The objective is that of `elastic_net` without L1, for a positive `reg`. Groups with too few
+    The objective is that of `linear` without L1, for a positive `reg`. Groups with too few
     train rows are left out.
     """
     n_features = len(roles.numeric)

@@ -10,25 +10,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acrewise.functions.columns import named
-from acrewise.operators.percentiles import exact_percentiles, group_percentiles
+from acrewise.operators.percentiles import group_percentiles
 from acrewise.workspace import temporary_table
 
+MIN_GROUP_ROWS = 20
+
+# A new error is as likely to fall in each of the n + 1 gaps around n earlier ones, so a tail may
+# hold only as many whole gaps as its share allows.
+_RANK = "(_percent * (_total + 1) + if(_percent > 50, 99, 0)) div 100"
+
 
 def with_intervals(
-    scored: DataFrame, held_out: DataFrame, target: str, by: Sequence[str], tail_percent: int = 5
+    scored: DataFrame,
+    held_out: DataFrame,
+    target: str,
+    by: Sequence[str],
+    tail_percent: int = 5,
+    min_group_rows: int = MIN_GROUP_ROWS,
 ) -> DataFrame:
-    """Add `lower_bound` and `upper_bound`, beyond each of which about `tail_percent` should fall.
+    """Add `lower_bound` and `upper_bound`, beyond each of which at most `tail_percent` should fall.
 
-    Both tables have a `prediction`, and `held_out` has the target too. A group with too few
-    held-out rows to have such a tail takes the range of all rows; `own_range` says which it got.
+    Both tables have a `prediction`, and `held_out` has the target too. A group with fewer held-out
+    rows than `min_group_rows`, or too few to have such a tail, takes the range of all rows;
+    `own_range` says which it got.
     """
     percents = (tail_percent, 100 - tail_percent)
     error = (named(target) - F.col("prediction")).alias("_error")
-    with temporary_table(held_out.select(*by, error)) as errors:
-        overall = exact_percentiles(errors, "_error", percents).values
-        groups = group_percentiles(errors, "_error", by, percents)
+    with temporary_table(held_out.select(*by, error, F.lit(0).alias("_all"))) as errors:
+        table = group_percentiles(errors, "_error", ["_all"], percents, _RANK).rows.first()
+        groups = group_percentiles(errors, "_error", by, percents, _RANK)
 
-    own_range = F.zeroifnull("n_values") * tail_percent >= 100
+    overall, n_values = table[-2:] if table else (None, None), F.zeroifnull("n_values")
+    own_range = (n_values >= min_group_rows) & ((n_values + 1) * tail_percent >= 100)
     lower, upper = (
         F.col("prediction") + F.when(own_range, F.col(f"p{percent}")).otherwise(fallback)
         for percent, fallback in zip(percents, overall)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +71,18 @@ def look_up_labels(
     return found.withColumn(name, F.coalesce("_found", F.lit(default))).drop("_label", "_found")
 
 
+def with_sparse_indicators(
+    rows: DataFrame, column: str, labels: Sequence[str], vector: str, index: str
+) -> DataFrame:
+    """Add each row's `index` among one or more `labels`, and a sparse `vector` that marks it."""
+    indexes = {label: no for no, label in enumerate(labels)}
+    indexed = look_up_labels(rows, column, indexes, index, len(labels))
+    # Told the number of indexes, MLlib reads no rows to find it. It gives the last one no slot.
+    declared = {"ml_attr": {"type": "nominal", "num_vals": len(labels) + 1}}
+    indexed = indexed.withMetadata(index, declared)
+    return OneHotEncoder(inputCol=index, outputCol=vector).fit(indexed).transform(indexed)
+
+
 def _label_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _labels(rows, columns).groupBy("column_name", "label").agg(F.count("*").alias("n_rows"))
 

@@ -1,31 +1,37 @@
 """Fitting and tuning elastic-net models on numeric features and one indicator per label.
 
-Any number of fits on any parts of a table, and so a whole cross-validation, take one scan of its
-rows (see `moments`). With too many labels for that, MLlib fits the same objective on sparse
-vectors.
+One scan condenses a table to a few weighted rows per combination of labels (see `design`), which
+stay in Spark. Every fit, at any size, is MLlib's `LinearRegression` on those rows. It minimises
+
+    MSE / 2 + reg * sum(mix * |u| + (1 - mix) * u**2 / (2 * sd(target)))
+
+with a free intercept, where u is a coefficient times the standard deviation of its feature.
 """
 
-from abc import ABC, abstractmethod
+import math
 from collections.abc import Collection, Sequence
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acrewise.functions.columns import named
-from acrewise.ml.elastic_net import Penalty, solve
-from acrewise.ml.evaluation import evaluate
-from acrewise.ml.features import FeatureEncoder
-from acrewise.ml.linear_model import LinearModel
-from acrewise.ml.moments import Moments
+from acrewise.ml.design import Design, Residuals
 from acrewise.ml.splits import NoRowsError, Splitter
-from acrewise.ml.tuning import Tuning, best_setting
+from acrewise.ml.tuning import Tuning, best_setting, side_by_side
+from acrewise.reporting import log
 from acrewise.schemas import Roles
-from acrewise.workspace import materialize
+
+
+class Penalty(NamedTuple):
+    """The penalty's strength, and its share of L1: 0 is ridge and 1 the lasso."""
+
+    reg: float
+    mix: float
 
 
 def penalty_grid(regs: Sequence[float], mixes: Sequence[float]) -> tuple[Penalty, ...]:
@@ -37,14 +43,38 @@ ELASTIC_NET = Penalty(reg=0.01, mix=0.1)
 QUICK_PENALTIES = penalty_grid(regs=(0.01, 0.1), mixes=(0.0, 0.5))
 ALL_PENALTIES = penalty_grid(regs=(0.001, 0.01, 0.1), mixes=(0.0, 0.1, 0.5))
 
-# Each of MLlib's iterations is a pass over the rows. A ridge fit converges by itself in a few
-# dozen. With L1 the predictions settle as fast, but the weights go on creeping for hundreds more.
-_MAX_RIDGE_ITERATIONS = 1000
-_MAX_L1_ITERATIONS = 100
+# MLlib iterates until the objective stops falling, which takes a few thousand steps at most for the
+# penalties above. Whatever stops it, a fit whose slope is left above this share of the target's
+# standard deviation is reported.
+MAX_ITERATIONS = 1_000_000
+CONVERGED_SLOPE = 1e-6
+
+
+class Trial(NamedTuple):
+    """A fit to make: on which parts, with which penalty, and on which feature columns (or all)."""
 
+    parts: Collection[int]
+    penalty: Penalty
+    columns: Collection[str] | None = None
 
-class LinearTrainer(ABC):
-    """Fits models on some numbered parts of a table, such as folds, and measures them on others.
+
+class Fit(NamedTuple):
+    """A model, with the size and the sum of squared errors of every part, fitted on or not."""
+
+    model: PipelineModel
+    converged: bool
+    sizes: dict[int, int]
+    squared_errors: dict[int, float]
+
+    def rmse(self, parts: Collection[int]) -> float | None:
+        """The error on `parts`, or None if they have no rows."""
+        n_rows = sum(self.sizes.get(part, 0) for part in parts)
+        squares = sum(self.squared_errors.get(part, 0.0) for part in parts)
+        return math.sqrt(squares / n_rows) if n_rows else None
+
+
+class LinearTrainer:
+    """Fits models on some numbered parts of a table, such as folds, and measures them on all.
 
     A model learns its labels and scales from the parts it is fitted on alone.
 
@@ -52,113 +82,112 @@ class LinearTrainer(ABC):
         sizes: The number of rows in each part that has any.
     """
 
-    sizes: dict[int, int]
-
-    @staticmethod
-    def over(rows: DataFrame, roles: Roles, part: Column) -> "LinearTrainer":
-        """A trainer for usable `rows`. `part` gives each row one of a few integers."""
-        moments = Moments.gather(rows, roles, part)
-        return _RowTrainer(rows, roles, part) if moments is None else _MomentTrainer(moments, roles)
+    def __init__(self, rows: DataFrame, roles: Roles, part: Column):
+        """Scan usable `rows` once. `part` gives each row one of a few integers."""
+        self._design = Design(rows, roles, part)
+        self.sizes = self._design.sizes
 
     def n_rows(self, parts: Collection[int]) -> int:
         return sum(self.sizes.get(part, 0) for part in parts)
 
     def fit(self, parts: Collection[int], penalty: Penalty) -> PipelineModel:
-        if not self.n_rows(parts):
+        [fit] = self.run([Trial(parts, penalty)])
+        if fit is None:
             raise NoRowsError
-        return PipelineModel([self._fit(list(parts), penalty)])
-
-    def rmse(self, model: PipelineModel, parts: Collection[int]) -> float | None:
-        """The error on `parts` of a model from `fit`, or None if they have no rows."""
-        return self._rmse(model.stages[-1], list(parts)) if self.n_rows(parts) else None
+        return fit.model
+
+    def run(self, trials: Sequence[Trial]) -> list[Fit | None]:
+        """Make fits side by side and check them in one pass. One without rows gives None."""
+        design, possible = self._design, [trial for trial in trials if self.n_rows(trial.parts)]
+        solutions = side_by_side(design.spark, self._solve, possible)
+        residuals = design.residuals(solutions, [trial.parts for trial in possible])
+        fits = map(self._as_fit, possible, solutions, residuals)
+        return [next(fits) if self.n_rows(trial.parts) else None for trial in trials]
+
+    def fold_errors(
+        self, folds: Collection[int], grid: Sequence[Penalty]
+    ) -> dict[Penalty, list[float | None]]:
+        """Each penalty's RMSE on each fold under a fit on the others."""
+        errors = {penalty: [] for penalty in grid}
+        pairs = list(product(errors, folds))
+        fits = self.run([Trial(set(folds) - {fold}, penalty) for penalty, fold in pairs])
+        for (penalty, fold), fit in zip(pairs, fits):
+            errors[penalty].append(fit and fit.rmse([fold]))
+        return errors
 
     def cross_validate(self, folds: Collection[int], grid: Sequence[Penalty]) -> Tuning[Penalty]:
-        """Measure each penalty on each fold by a fit on the others, and refit the best on all."""
-
-        def error(penalty: Penalty, fold: int) -> float | None:
-            others = [other for other in folds if other != fold]
-            return self.rmse(self.fit(others, penalty), [fold]) if self.n_rows(others) else None
-
-        errors = {penalty: [error(penalty, fold) for fold in folds] for penalty in grid}
+        """`fold_errors`, and the best penalty refitted on all folds."""
+        errors = self.fold_errors(folds, grid)
         best = best_setting(errors)
         return Tuning(errors, best, self.fit(folds, best))
 
-    @abstractmethod
-    def _fit(self, parts: list[int], penalty: Penalty) -> LinearModel: ...
-
-    @abstractmethod
-    def _rmse(self, model: LinearModel, parts: list[int]) -> float: ...
+    def _as_fit(self, trial: Trial, solution: np.ndarray, residuals: Residuals) -> Fit:
+        (reg, mix), stddevs = trial.penalty, self._design.moments(trial.parts)[1]
+        used = (stddevs[:-1] > 0) & (stddevs[-1] > 0) & self._design.slots_of(trial.columns)
+        scales = stddevs[:-1][used]
+        u = solution[:-1][used] * scales
+        pull = residuals.by_slot[used] / scales / self.n_rows(trial.parts)
+        slope = pull - reg * (1 - mix) * u / stddevs[-1]
+        excess = np.where(u == 0, np.abs(slope) - reg * mix, np.abs(slope - reg * mix * np.sign(u)))
+        converged = bool((excess <= CONVERGED_SLOPE * stddevs[-1]).all())
+        if not converged:
+            log.warning("The fit with %s did not converge: slope %.2g", trial.penalty, excess.max())
+        model = self._design.model(trial.parts, solution)
+        return Fit(model, converged, self.sizes, residuals.squares)
+
+    def _solve(self, trial: Trial) -> np.ndarray:
+        """A weight per slot of the design, and last the intercept."""
+        design, (reg, mix) = self._design, trial.penalty
+        means, stddevs = design.moments(trial.parts)
+        used = (stddevs[:-1] > 0) & design.slots_of(trial.columns)
+        if not (stddevs[-1] and used.any()):
+            return np.append(np.zeros(len(used)), means[-1])
+        rows = design.rows_of(trial.parts)
+        is_zero = (stddevs[:-1] == 0) & (means[:-1] == 0)
+        solution = _regress(rows, trial.penalty, used | is_zero)
+        if not (reg and 0 < mix < 1):
+            return solution
+
+        # Indicators are nearly collinear, so the L1 solver settles the weights' signs but only
+        # their first few digits. With the signs known, L1 is a ridge penalty around other centres,
+        # and a ridge fit on a target moved by those is exact.
+        signs = np.sign(solution[:-1])
+        away = np.append(signs * mix / (1 - mix) * stddevs[-1] / np.where(used, stddevs[:-1], 1), 0)
+        moved = rows.withColumn("target", F.col("target") + design.prediction(away))
+        deviation = F.col("target") - float(means[-1] + means @ away)
+        variance = moved.agg(F.sum(deviation**2 * F.col("weight")) / F.sum("weight")).first()[0]
+        if not (signs.any() and variance):
+            return solution
+        ridge = Penalty(reg * (1 - mix) * math.sqrt(variance) / stddevs[-1], 0.0)
+        exact = _regress(moved, ridge, signs != 0) - away
+        return exact if np.array_equal(np.sign(exact[:-1]), signs) else solution
 
 
 def fit_linear(rows: DataFrame, roles: Roles, penalty: Penalty = RIDGE) -> PipelineModel:
     """Fit one model on usable `rows`."""
-    return LinearTrainer.over(rows, roles, part=F.lit(0)).fit([0], penalty)
+    return LinearTrainer(rows, roles, part=F.lit(0)).fit([0], penalty)
 
 
 def tune_linear(
     rows: DataFrame, roles: Roles, splitter: Splitter, grid: Sequence[Penalty] = ALL_PENALTIES
 ) -> Tuning[Penalty]:
     """Cross-validate `grid` on the train part of usable `rows`, and refit the best penalty."""
-    trainer = LinearTrainer.over(splitter.train(rows), roles, part=F.col("fold"))
+    trainer = LinearTrainer(splitter.train(rows), roles, part=F.col("fold"))
     return trainer.cross_validate(splitter.folds, grid)
 
 
-class _MomentTrainer(LinearTrainer):
-    """Works from the parts' moments and never returns to the rows."""
-
-    def __init__(self, moments: Moments, roles: Roles):
-        self._moments = moments
-        self._features = [*moments.labels, *((column, None) for column in roles.numeric)]
-        self.sizes = moments.part_sizes()
-
-    def _fit(self, parts: list[int], penalty: Penalty) -> LinearModel:
-        means, covariance = self._moments.of_parts(parts).pooled()
-        intercept, weights = solve(means, covariance, penalty)
-        seen = {
-            (column, label): weight
-            for (column, label), weight, mean in zip(self._features, weights.tolist(), means)
-            if label is None or mean > 0
-        }
-        return LinearModel.of(intercept, seen)
-
-    def _rmse(self, model: LinearModel, parts: list[int]) -> float:
-        intercept, weights = model.terms()
-        by_slot = np.array([weights.get(feature, 0.0) for feature in self._features])
-        return self._moments.of_parts(parts).rmse(intercept, by_slot)
-
-
-class _RowTrainer(LinearTrainer):
-    """Runs MLlib's iterative solver over a stored copy of the rows for every fit."""
-
-    def __init__(self, rows: DataFrame, roles: Roles, part: Column):
-        self._roles = roles
-        self._rows = materialize(rows.select(*map(named, roles.required), part.alias("_part")))
-        self.sizes = dict(self._rows.groupBy("_part").count().collect())
-
-    def _fit(self, parts: list[int], penalty: Penalty) -> LinearModel:
-        rows, roles = self._rows_of(parts), self._roles
-        encoding = FeatureEncoder(roles).fit(rows)
-        indexes = [f"{column}_index" for column in roles.categorical]
-        vectors = [f"{column}_vector" for column in roles.categorical]
-        stages = [
-            OneHotEncoder(inputCols=indexes, outputCols=vectors, handleInvalid="keep"),
-            VectorAssembler(inputCols=[*roles.numeric, *vectors], outputCol="features"),
-            LinearRegression(
-                labelCol=roles.target,
-                regParam=penalty.reg,
-                elasticNetParam=penalty.mix,
-                solver="l-bfgs",
-                maxIter=_MAX_L1_ITERATIONS if penalty.mix else _MAX_RIDGE_ITERATIONS,
-                tol=1e-12,
-            ),
-        ]
-        fit = Pipeline(stages=stages).fit(encoding.with_indexes(rows)).stages[-1]
-        features = [(slot.column_name, slot.label) for slot in encoding.slots]
-        weights = fit.coefficients.toArray().tolist()
-        return LinearModel.of(fit.intercept, dict(zip(features, weights)))
-
-    def _rmse(self, model: LinearModel, parts: list[int]) -> float:
-        return evaluate(model.transform(self._rows_of(parts)), self._roles.target).first().rmse
-
-    def _rows_of(self, parts: list[int]) -> DataFrame:
-        return self._rows.where(F.col("_part").isin(parts))
+def _regress(rows: DataFrame, penalty: Penalty, slots: np.ndarray) -> np.ndarray:
+    """MLlib's weights and intercept when all features but the chosen `slots` are zero."""
+    regression = LinearRegression(
+        labelCol="target",
+        weightCol="weight",
+        regParam=penalty.reg,
+        elasticNetParam=penalty.mix,
+        maxIter=MAX_ITERATIONS,
+        tol=0.0,
+    )
+    if not slots.all():
+        mask = ElementwiseProduct(scalingVec=slots * 1.0, inputCol="features", outputCol="chosen")
+        rows, regression = mask.transform(rows), regression.setFeaturesCol("chosen")
+    model = regression.fit(rows)
+    return np.append(model.coefficients.toArray(), model.intercept)

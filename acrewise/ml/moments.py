@@ -1,27 +1,21 @@
-"""All that a linear model needs to know about a table, gathered in one aggregation.
+"""A table condensed to all that a linear model can tell about it, in one aggregation.
 
 Within a cell of rows that share their labels, every indicator is constant. The cell's size and the
 means and covariances of its measures therefore determine its part in any least-squares fit, and
-its squared error under any linear model. With the fold as a further grouping column, one scan
-serves every fold and every penalty of a cross-validation.
+its squared error under any linear model. A few weighted rows with the same moments can stand in
+for the cell, however many rows it has.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
-from typing import Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acrewise.functions.columns import aliased, named
-from acrewise.schemas import Roles
 
-# Bounds on what is collected (about 60 MB) and on the covariance matrix built from it (32 MB).
-MAX_CELLS = 250_000
-MAX_SLOTS = 2_048
+# A measure of which less than this share of the variance is left depends on those before it.
+_NOTHING_LEFT = 1e-13
 
 
 def moment_aggregates(measures: Sequence[str]) -> dict[str, Column]:
@@ -37,102 +31,37 @@ def moment_aggregates(measures: Sequence[str]) -> dict[str, Column]:
     }
 
 
-@dataclass(frozen=True)
-class Moments:
-    """Cells as arrays. Slots are the indicators, then the numeric features, then the target.
+def cells_of(rows: DataFrame, by: Sequence[Column], measures: Sequence[str]) -> DataFrame:
+    """One row per group, with the `moment_aggregates` of its finite `measures`."""
+    return rows.groupBy(*by).agg(*aliased(moment_aggregates(measures)))
 
-    Attributes:
-        labels: The column and label of each indicator slot.
-        parts: The part, such as the fold, that each cell belongs to.
-        indicators: The slots that each cell sets, one per categorical column.
-    """
-
-    labels: list[tuple[str, str]]
-    parts: np.ndarray
-    indicators: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-    covariances: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
-
-    @classmethod
-    def gather(cls, rows: DataFrame, roles: Roles, part: Column) -> Self | None:
-        """The moments of usable `rows`, or None if they exceed `MAX_CELLS` or `MAX_SLOTS`."""
-        texts = {f"label{no}": named(c).cast("string") for no, c in enumerate(roles.categorical)}
-        grouped = rows.groupBy(part.alias("part"), *aliased(texts))
-        cells = grouped.agg(*aliased(moment_aggregates(roles.measures)))
-        collected = cells.limit(MAX_CELLS + 1).toArrow()
-        if collected.num_rows > MAX_CELLS:
-            return None
-        moments = cls._from_arrow(collected, roles)
-        return moments if len(moments.labels) + len(roles.measures) <= MAX_SLOTS else None
 
-    @classmethod
-    def _from_arrow(cls, cells: pa.Table, roles: Roles) -> Self:
-        n_cells, width = cells.num_rows, len(roles.measures)
+def stand_ins(cells: DataFrame, keys: Sequence[str], n_measures: int) -> DataFrame:
+    """For each cell, rows of `measures` and a `weight` with the cell's size, means and covariances.
 
-        def matrix(name: str, n_columns: int = width) -> np.ndarray:
-            flat = cells[name].combine_chunks().flatten().to_numpy()
-            return flat.astype(float).reshape(n_cells, n_columns)
-
-        labels, indicators = [], np.empty((n_cells, len(roles.categorical)), dtype=int)
-        for no, column in enumerate(roles.categorical):
-            texts, codes = np.unique(cells[f"label{no}"].to_numpy(), return_inverse=True)
-            indicators[:, no] = len(labels) + codes
-            labels += [(column, text) for text in texts]
-        upper = np.triu_indices(width)
-        covariances = np.empty((n_cells, width, width))
-        covariances[:, *upper] = covariances[:, *upper[::-1]] = matrix("covariances", len(upper[0]))
-        return cls(
-            labels=labels,
-            parts=cells["part"].to_numpy(),
-            indicators=indicators,
-            sizes=cells["size"].to_numpy(),
-            means=matrix("means"),
-            covariances=covariances,
-            lows=matrix("lows"),
-            highs=matrix("highs"),
+    They lie on both sides of the mean along each column of the covariances' Cholesky factor, like
+    the sigma points of Julier and Uhlmann (1997): at most two rows per measure.
+    """
+    numbers = range(n_measures)
+    places = {pair: no for no, pair in enumerate(combinations_with_replacement(numbers, 2))}
+
+    def unexplained(i: int, j: int) -> str:
+        explained = (f"l{i}_{k} * l{j}_{k}" for k in range(j))
+        return " - ".join([f"covariances[{places[j, i]}]", *explained])
+
+    for j in numbers:
+        is_free = f"{unexplained(j, j)} > {_NOTHING_LEFT} * covariances[{places[j, j]}]"
+        entries = {i: f"({unexplained(i, j)}) / sqrt({unexplained(j, j)})" for i in numbers[j:]}
+        cells = cells.withColumns(
+            {f"l{i}_{j}": F.expr(f"if({is_free}, {entry}, 0)") for i, entry in entries.items()}
         )
-
-    @property
-    def n_rows(self) -> int:
-        return int(self.sizes.sum())
-
-    def part_sizes(self) -> dict[int, int]:
-        return {int(p): int(self.sizes[self.parts == p].sum()) for p in np.unique(self.parts)}
-
-    def of_parts(self, parts: Sequence[int]) -> Self:
-        """The cells of these parts, with all slots kept."""
-        chosen = np.isin(self.parts, parts)
-        arrays = {k: v[chosen] for k, v in vars(self).items() if isinstance(v, np.ndarray)}
-        return replace(self, **arrays)
-
-    def pooled(self) -> tuple[np.ndarray, np.ndarray]:
-        """The slots' means and population covariances. A constant slot's are exactly zero."""
-        n_labels, weights = len(self.labels), self.sizes / self.n_rows
-        center = weights @ self.means
-        offsets = self.means - center
-        weighted_offsets = weights[:, None] * offsets
-        measures = np.tensordot(weights, self.covariances, 1) + weighted_offsets.T @ offsets
-
-        together, mixed = np.zeros((n_labels, n_labels)), np.zeros((n_labels, len(center)))
-        for slots in self.indicators.T:
-            np.add.at(mixed, slots, weighted_offsets)
-            for other_slots in self.indicators.T:
-                np.add.at(together, (slots, other_slots), self.sizes)
-        shares = together.diagonal() / self.n_rows
-        indicators = together / self.n_rows - np.outer(shares, shares)
-
-        lows, highs = self.lows.min(axis=0), self.highs.max(axis=0)
-        varies = np.concatenate([(0 < shares) & (shares < 1), lows < highs])
-        covariance = np.block([[indicators, mixed], [mixed.T, measures]])
-        return np.append(shares, center.clip(lows, highs)), covariance * np.outer(varies, varies)
-
-    def rmse(self, intercept: float, coefficients: np.ndarray) -> float:
-        """The root mean squared error of a linear model with one coefficient per feature slot."""
-        effects, slopes = np.split(coefficients, [len(self.labels)])
-        error = np.append(slopes, -1.0)
-        bias = intercept + effects[self.indicators].sum(axis=1) + self.means @ error
-        scatter = (self.covariances @ error @ error).clip(min=0.0)
-        return float(np.sqrt(np.average(bias**2 + scatter, weights=self.sizes)))
+    columns = (F.array(*(f"l{i}_{j}" if i >= j else F.lit(0.0) for i in numbers)) for j in numbers)
+    axes = F.filter(F.array(*columns), lambda axis, j: (j == 0) | (axis[j] > 0))
+    # Rounding must not move the mean of equal values away from them.
+    means = (F.expr(f"least(greatest(means[{i}], lows[{i}]), highs[{i}])") for i in numbers)
+    spread = cells.select(*keys, "size", F.array(*means).alias("means"), axes.alias("axes"))
+    spread = spread.withColumns({"n_axes": F.size("axes"), "axis": F.explode_outer("axes")})
+    measures = ", ".join(f"means[{i}] + side * sqrt(n_axes) * axis[{i}]" for i in numbers)
+    return spread.withColumn("side", F.explode(F.lit([-1, 1]))).selectExpr(
+        *keys, f"array({measures}) AS measures", "size / (2 * n_axes) AS weight"
+    )

@@ -1,9 +1,11 @@
-"""The outcome of cross-validating one model family over a grid of settings."""
+"""Running the fits of a cross-validation, and its outcome over a grid of settings."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from statistics import fmean
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,22 @@ from acrewise.sources.tables import local_table
 # For each setting, the RMSE on each fold; None if the fold or the rest of the rows is empty.
 type FoldErrors[Setting] = Mapping[Setting, Sequence[float | None]]
 
+# Each running fit holds its model in this process's JVM.
+MAX_FITS_AT_ONCE = 8
+
+
+def side_by_side[Trial, Result](
+    spark: SparkSession, run: Callable[[Trial], Result], trials: Sequence[Trial]
+) -> list[Result]:
+    """`run` for each trial, several at a time, since one fit's small jobs leave most cores idle."""
+    with ThreadPoolExecutor(min(MAX_FITS_AT_ONCE, spark.sparkContext.defaultParallelism)) as pool:
+        # Wrapping copies the job properties, of which every thread needs its own.
+        runs = [pool.submit(inheritable_thread_target(spark)(run), trial) for trial in trials]
+        try:
+            return [own.result() for own in runs]
+        finally:
+            pool.shutdown(cancel_futures=True)
+
 
 def mean_rmse(fold_rmse: Sequence[float | None]) -> float | None:
     measured = [rmse for rmse in fold_rmse if rmse is not None]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from acrewise.ml import labels
 from acrewise.ml.features import FeatureEncoder, FeatureEncoding
+from acrewise.ml.slots import SlotTable
 from acrewise.plans.inputs import distinct_requests, labelled_rows
 from acrewise.schemas import YIELD_ROLES
 from acrewise.sources.tables import read_table
@@ -38,13 +39,13 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each row's model input in sparse form: at most five entries, however many labels."""
     table = read_table(spark, data_dir, "crop_data")
-    assembled = _encoding(spark, data_dir).with_sparse_features(table)
+    assembled = SlotTable(labelled_rows(spark, data_dir), YIELD_ROLES).assemble(table)
     return assembled.select(YIELD_ROLES.key, "n_slots", "slots", "slot_values")
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the mean and standard deviation with which each feature slot is standardised."""
-    return _encoding(spark, data_dir).statistics(spark)
+    return SlotTable(labelled_rows(spark, data_dir), YIELD_ROLES).statistics()
 
 
 def scale_features(spark: SparkSession, data_dir: str) -> DataFrame:

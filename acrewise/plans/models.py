@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acrewise.jobs.train import compare_families, train_linear_model
+from acrewise.filesystem import require_unused
+from acrewise.jobs.train import compare_families, promote_if_better, train_linear_model
 from acrewise.ml import evaluation, experiments, forest, linear
 from acrewise.ml.baselines import compare_baselines
 from acrewise.ml.grouped_ridge import fit_ridge_by_group
 from acrewise.ml.intervals import with_intervals
 from acrewise.ml.scoring import predict
-from acrewise.ml.storage import load_model
+from acrewise.ml.storage import load_model, load_tuning, save_model
 from acrewise.plans.inputs import SPLITTER, distinct_requests, labelled_rows, save_ridge_model
 from acrewise.schemas import YIELD_ROLES
 from acrewise.sources.tables import read_table
@@ -92,6 +93,12 @@ def backtest_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.backtest(labelled_rows(spark, data_dir), YIELD_ROLES, period="crop_year")
 
 
+def feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit without each input and with each unused one, to see which data is worth collecting."""
+    table, unused = read_table(spark, data_dir, "crop_data"), ["rainfall", "pesticide", "crop_year"]
+    return experiments.feature_ablation(table, YIELD_ROLES, unused, SPLITTER)
+
+
 def select_best_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the overall, crop, and country-and-crop mean yields: the errors a model must beat."""
     rows = labelled_rows(spark, data_dir)
@@ -108,6 +115,37 @@ def score_with_saved_model(
     return scored.select("request_id", "prediction")
 
 
+def saved_model_tuning(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Save the tuned linear model, and tell from the saved model alone how it was chosen."""
+    model_path = model_path or scratch_path(spark, "model")
+    rows = labelled_rows(spark, data_dir)
+    tuning = linear.tune_linear(rows, YIELD_ROLES, SPLITTER, linear.QUICK_PENALTIES)
+    save_model(spark, tuning, model_path, overwrite)
+    return load_tuning(spark, model_path).select("reg", "mix", "mean_rmse", "is_best")
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Replace the model from before the latest harvest only if retraining on all years errs less.
+
+    That earlier model is first saved to `model_path`, which must not exist.
+    """
+    model_path = model_path or scratch_path(spark, "model")
+    require_unused(spark, model_path)
+    train, year = SPLITTER.train(labelled_rows(spark, data_dir)), F.col("crop_year")
+    sizes = dict(train.groupBy(year).count().collect())
+    latest = max(sizes.keys() - {None}, default=0)
+    if n_earlier := sum(sizes.values()) - sizes.get(latest, 0):
+        earlier = train.where(~year.eqNullSafe(latest))
+        save_model(spark, linear.fit_linear(earlier, YIELD_ROLES), model_path)
+    outcome = promote_if_better(read_table(spark, data_dir, "crop_data"), model_path)
+    n_fitted = F.when(F.col("model_name") == "current", n_earlier).otherwise(F.col("n_train"))
+    return outcome.withColumn("n_train", n_fitted).withColumnRenamed("n_train", "n_fitted")
+
+
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with a range that should hold nine in ten yields of its crop."""
     rows = labelled_rows(spark, data_dir)

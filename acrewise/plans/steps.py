@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from acrewise.functions import delimited
 from acrewise.jobs.normalize import read_records, write_records
-from acrewise.ml import evaluation, scoring, storage
+from acrewise.ml import evaluation, storage
 from acrewise.ml.features import FeatureEncoder
 from acrewise.ml.forest import fit_forest
 from acrewise.ml.linear import ELASTIC_NET, QUICK_PENALTIES, fit_linear, tune_linear
@@ -179,7 +179,7 @@ def save_model(spark: SparkSession, data_dir: str, model_path: str | None = None
     """Save the tuned linear model, and list the coefficients that loading it gives back."""
     model_path = model_path or scratch_path(spark, "model")
     tuning = tune_linear(labelled_rows(spark, data_dir), YIELD_ROLES, SPLITTER, QUICK_PENALTIES)
-    storage.save_model(spark, tuning.model, model_path)
+    storage.save_model(spark, tuning, model_path)
     return storage.load_model(model_path).stages[-1].coefficients(spark)
 
 
@@ -212,10 +212,7 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "linear": fit_linear(train, YIELD_ROLES, ELASTIC_NET),
         "random_forest": fit_forest(train, YIELD_ROLES),
     }
-    cards = {
-        family: evaluation.scorecard(scoring.predict(model, assigned), _TARGET).first()
-        for family, model in models.items()
-    }
+    cards = evaluation.family_scorecards(models, assigned, _TARGET)
     best = evaluation.best_family({family: card.test_rmse for family, card in cards.items()})
     return evaluation.comparison_table(spark, cards, best)
 

@@ -54,13 +54,17 @@ class Linear:
     coefficients: pd.Series
 
     def predict(self, rows: pd.DataFrame) -> pd.Series:
-        features = _design(rows, CATEGORICAL).reindex(columns=self.coefficients.index, fill_value=0)
+        names = self.coefficients.index
+        features = _design(rows, CATEGORICAL, names.intersection(rows.columns))
+        features = features.reindex(columns=names, fill_value=0)
         return features @ self.coefficients + self.intercept
 
 
-def fit(rows: pd.DataFrame, reg: float = 0.01, mix: float = 0.0, labels=CATEGORICAL) -> Linear:
+def fit(
+    rows: pd.DataFrame, reg: float = 0.01, mix: float = 0.0, labels=CATEGORICAL, numeric=NUMERIC
+) -> Linear:
     """The elastic net on the full design matrix, by accelerated proximal gradient descent."""
-    x, y = _design(rows, labels), rows["yield"]
+    x, y = _design(rows, labels, numeric), rows["yield"]
     coefficients = pd.Series(0.0, index=x.columns)
     varying = x.loc[:, x.min() < x.max()]
     if y.min() < y.max() and varying.size:
@@ -97,14 +101,14 @@ def groups(rows: pd.DataFrame, *names: str):
     return [(key, rows.iloc[chosen]) for key, chosen in positions.items()]
 
 
-def _design(rows: pd.DataFrame, labels: list[str]) -> pd.DataFrame:
+def _design(rows: pd.DataFrame, labels: list[str], numeric: list[str]) -> pd.DataFrame:
     indicators = {
         f"{name}={label}": [float(own == label) for own in column]
         for name in labels
         for column in [rows[name].tolist()]
         for label in set(column) - {None}
     }
-    return rows[NUMERIC].join(pd.DataFrame(indicators, index=rows.index))
+    return rows[numeric].join(pd.DataFrame(indicators, index=rows.index))
 
 
 def _descend(hessian: np.ndarray, pull: np.ndarray, l1: float) -> np.ndarray:

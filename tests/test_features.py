@@ -12,6 +12,7 @@ from acrewise import Roles
 from acrewise.ml import features
 from acrewise.ml.features import FeatureEncoder
 from acrewise.ml.labels import label_variants
+from acrewise.ml.slots import SlotTable
 from acrewise.plans.features import category_variants
 from acrewise.sources.tables import local_table
 from tests import brute_force
@@ -54,16 +55,18 @@ def test_unknown_labels_share_the_last_index_and_set_nothing(fitted, new_rows):
     assert column(encoded, "label_vector") == [[0, 0, 1], [0, 0, 0], [0, 0, 0], [0, 1, 0]]
 
 
-def test_levels_round_features_up_to_percentiles(spark):
-    rows = spark.range(1, 101).selectExpr("double(id) AS `x.1`")
-    encoding = FeatureEncoder(Roles(("x.1",), (), "y", "id"), n_levels=4).fit(rows)
-    new = local_table(spark, [(-3.0,), (25.0,), (25.5,), (1e9,)], "`x.1` double")
-    assert column(encoding.with_dense_features(new), "features") == [[25], [25], [50], [100]]
+def test_slots_in_spark_take_any_number_of_labels(spark, monkeypatch):
+    monkeypatch.setattr(features, "MAX_LABELS", 2)
+    rows = spark.range(3000).selectExpr("id", "0D AS x", "1D AS flat", "lpad(id, 4, '0') AS label")
+    slots = SlotTable(rows, ROLES)
+    assembled = slots.assemble(rows).select("id", "n_slots", "slots")
+    assert_same_rows(assembled, [(n, 3002, [1, n + 2]) for n in range(3000)])
+    assert sorted(column(slots.statistics(), "slot")) == list(range(3002))
 
 
-def test_a_single_row_scales_everything_to_zero(spark, fitted, new_rows):
+def test_a_single_row_scales_everything_to_zero(fitted, new_rows):
     encoding = FeatureEncoder(ROLES, scale=True).fit(fitted.limit(1))
-    assert column(encoding.statistics(spark), "stddev_value") == [0, 0, 0]
+    assert column(SlotTable(fitted.limit(1), ROLES).statistics(), "stddev_value") == [0, 0, 0]
     assert column(encoding.with_dense_features(new_rows), "features") == [[0, 0, 0]] * 3
 
 

@@ -1,16 +1,18 @@
-"""Forests: their accuracy on held-out rows, and reading smaller forests off a larger one."""
+"""Forests: their accuracy on held-out rows, their repeatability and their tuning."""
 
 import os
+from unittest.mock import PropertyMock, patch
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
+from pyspark import SparkContext
+from pyspark.ml.linalg import SparseVector
 from pyspark.ml.regression import RandomForestRegressor
 
-from acrewise import YIELD_ROLES, Roles
+from acrewise import YIELD_ROLES
+from acrewise.ml import forest
 from acrewise.ml.evaluation import evaluate
-from acrewise.ml.features import FeatureEncoder
-from acrewise.ml.forest import ForestSize, feature_importance, fit_forest, nested_rmse
+from acrewise.ml.forest import ForestSize, feature_importance, fit_forest, tune_forest
 from acrewise.ml.scoring import predict
 from acrewise.ml.storage import load_model
 from acrewise.plans import models, steps
@@ -37,66 +39,44 @@ def test_forest_beats_the_crop_means(spark, data_dir):
         assert rmse < brute_force.crop_mean_rmse(train, judged)
 
 
-def test_fewer_trees_are_the_first_trees_of_the_forest(spark, small_dir):
+def test_forest_is_the_one_that_mllib_grows_on_the_rows(spark, small_dir):
     rows = labelled_rows(spark, small_dir)
-    model = fit_forest(SPLITTER.train(rows), YIELD_ROLES, ForestSize(5, 6))
-    encoding, forest = model.stages
-    test = encoding.transform(SPLITTER.test(rows)).orderBy("doc_id")
-    by_tree = np.array([column(tree.transform(test), "prediction") for tree in forest.trees])
-    errors = [by_tree[:n].mean(axis=0) - column(test, "yield") for n in (1, 3, 5)]
-
-    got = nested_rmse(model, SPLITTER.test(rows), "yield", [ForestSize(n, 6) for n in (1, 3, 5)])
-    assert got == pytest.approx([np.sqrt(np.mean(error**2)) for error in errors])
-
-
-def test_a_lower_depth_is_the_forest_grown_to_that_depth(spark, small_dir):
-    rows = labelled_rows(spark, small_dir)
-    encoding = FeatureEncoder(YIELD_ROLES).fit(rows)
-
-    def grow(depth: int) -> PipelineModel:
-        regressor = RandomForestRegressor(
-            labelCol="yield", numTrees=3, maxDepth=depth, featureSubsetStrategy="all", seed=1
-        )
-        return PipelineModel([encoding, regressor.fit(encoding.transform(rows))])
-
-    depths = [0, 2, 5, 7]
-    expected = [evaluate(grow(depth).transform(rows), "yield").first().rmse for depth in depths]
-    got = nested_rmse(grow(7), rows, "yield", [ForestSize(3, depth) for depth in depths])
-    assert got == pytest.approx(expected)
-
-
-def test_forest_does_not_depend_on_the_layout_of_its_rows(spark, awkward_dir):
-    rows = labelled_rows(spark, awkward_dir)
-    first, second = (
-        fit_forest(layout, YIELD_ROLES, ForestSize(3, 4)).transform(rows)
-        for layout in (rows, rows.repartition(5))
-    )
-    assert_same_rows(first.select("doc_id", "prediction"), second.select("doc_id", "prediction"))
-
-
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_predicting_by_cell_equals_predicting_each_row(spark, awkward_dir, request, broadcast):
-    model = fit_forest(labelled_rows(spark, awkward_dir), YIELD_ROLES, ForestSize(3, 6), scale=True)
+    model = fit_forest(rows, YIELD_ROLES, ForestSize(5, 6))
+    encoded = model.stages[0].transform(rows).repartition(1).sortWithinPartitions("doc_id")
+    plain = RandomForestRegressor(labelCol="yield", numTrees=5, maxDepth=6, seed=42).fit(encoded)
+    expected = plain.transform(encoded).select(*rows.columns, "prediction")
+    assert isinstance(encoded.first().features, SparseVector)
+    assert_same_rows(predict(model, rows), expected, tolerance=0)
+
+
+def test_each_fold_error_is_that_of_a_separate_fit(spark, small_dir):
+    rows, grid = labelled_rows(spark, small_dir), [ForestSize(3, 4), ForestSize(6, 8)]
+    train, tuning = SPLITTER.train(rows), tune_forest(rows, YIELD_ROLES, SPLITTER, grid)
+    for fold, size in enumerate(grid):
+        model = fit_forest(train.where(f"fold != {fold}"), YIELD_ROLES, size)
+        expected = evaluate(model.transform(train.where(f"fold = {fold}")), "yield").first().rmse
+        assert tuning.errors[size][fold] == pytest.approx(expected, rel=1e-12)
+
+
+def test_forest_depends_on_neither_the_layout_nor_the_cores(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_ROWS_PER_TASK", 3000)
+    rows, predictions = labelled_rows(spark, data_dir), []
+    for n_cores in (1, 4):
+        with patch.object(SparkContext, "defaultParallelism", PropertyMock(return_value=n_cores)):
+            model = fit_forest(rows.repartition(n_cores), YIELD_ROLES, ForestSize(3, 6))
+        predictions.append(predict(model, rows).select("doc_id", "prediction"))
+    assert_same_rows(*predictions)
+
+
+@pytest.mark.parametrize("scale", [True, False])
+def test_requests_are_scored_alike_without_broadcasts(spark, awkward_dir, request, scale):
+    model = fit_forest(labelled_rows(spark, awkward_dir), YIELD_ROLES, ForestSize(3, 6), scale)
     requests = read_table(spark, awkward_dir, "yield_requests")
     expected = model.transform(requests).select(*requests.columns, "prediction").collect()
-    if not broadcast:
-        request.getfixturevalue("shuffled")
+    request.getfixturevalue("shuffled")
     assert_same_rows(predict(model, requests), expected, tolerance=0)
 
 
-def test_cells_count_as_much_as_their_rows(spark):
-    # Nine tenths of the rows share one cell, and the others are spread over a hundred.
-    rows = spark.range(10_000).selectExpr("if(id < 9000, -1, id % 100) AS label", "id % 2 AS noise")
-    rows = rows.selectExpr("label", "double(if(label < 0, 0, 100) + noise) AS y")
-    roles = Roles((), ("label",), "y", "id")
-    stumps = fit_forest(rows, roles, ForestSize(200, 0))
-    scored = predict(stumps, rows)
-
-    assert scored.first().prediction == pytest.approx(10.5, abs=1)
-    [rmse] = nested_rmse(stumps, rows, "y", [ForestSize(200, 0)])
-    assert rmse == pytest.approx(evaluate(scored, "y").first().rmse)
-
-
 def test_importance_finds_the_column_that_sets_the_yield(spark, awkward_dir):
     rows = labelled_rows(spark, awkward_dir).drop("yield")
     rows = rows.selectExpr("*", "double(length(crop)) AS yield")

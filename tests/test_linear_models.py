@@ -3,21 +3,22 @@
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from acrewise import YIELD_ROLES, Roles
-from acrewise.ml import experiments, linear, moments
-from acrewise.ml.elastic_net import Penalty, solve
+from acrewise.ml import experiments, linear
 from acrewise.ml.evaluation import evaluate
 from acrewise.ml.features import FeatureEncoder
-from acrewise.ml.splits import Splitter
+from acrewise.ml.intervals import with_intervals
+from acrewise.ml.linear import Penalty
+from acrewise.ml.moments import cells_of, stand_ins
+from acrewise.ml.storage import load_model, load_tuning
 from acrewise.ml.tuning import best_setting
 from acrewise.plans import models, steps, streams
 from acrewise.plans.inputs import SPLITTER, labelled_rows
+from acrewise.sources.tables import local_table
 from tests import brute_force
 from tests.brute_force import groups, metrics
 from tests.helpers import assert_same_rows, column
@@ -165,8 +166,8 @@ def test_each_year_is_predicted_from_the_years_before(spark, case):
 
 def test_prediction_intervals(spark, case):
     def tails(rows: pd.DataFrame) -> np.ndarray:
-        errors = rows["yield"] - case.predictions[rows.index]
-        return np.array([brute_force.percentile(errors, percent) for percent in (5, 95)])
+        n_gaps = (len(rows) + 1) // 20
+        return np.sort(rows["yield"] - case.predictions[rows.index])[[n_gaps - 1, -n_gaps]]
 
     own = {crop: tails(rows) for (crop,), rows in groups(case.test, "crop") if len(rows) >= 20}
     overall, requests = tails(case.test), brute_force.scorable_requests(case.folder)
@@ -176,6 +177,65 @@ def test_prediction_intervals(spark, case):
     assert_same_rows(models.prediction_intervals(spark, case.folder), expected, TOLERANCE)
 
 
+def test_intervals_of_small_groups_hold_nine_in_ten_unseen_rows(spark):
+    def errors(per_group: int, seed: int):
+        rows = spark.range(0, 3000 * per_group, numPartitions=4)
+        return rows.selectExpr("id % 3000 AS crop", f"exp(randn({seed})) AS y", "0D AS prediction")
+
+    ranged = with_intervals(errors(10, seed=100), errors(20, seed=200), "y", by=["crop"])
+    covered, all_own = ranged.selectExpr(
+        "avg(int(y BETWEEN lower_bound AND upper_bound))", "every(own_range)"
+    ).first()
+    assert all_own and 0.895 < covered < 0.915
+
+
+def test_feature_ablation(spark, case):
+    numbers = [*brute_force.NUMERIC, "rainfall", "pesticide", "crop_year"]
+    complete = case.rows[np.isfinite(case.rows[numbers]).all(axis=1)]
+    train, test = brute_force.train_and_test(complete)
+    base = [*brute_force.NUMERIC, *brute_force.CATEGORICAL]
+    sets = {"base": base} | {f"+{name}": [*base, name] for name in numbers[3:]}
+    sets |= {f"-{name}": [other for other in base if other != name] for name in base}
+    errors = {}
+    for name, columns in sets.items():
+        numeric = [own for own in columns if own in numbers]
+        model = brute_force.fit(train, labels=set(columns) - set(numeric), numeric=numeric)
+        errors[name] = metrics(test, model.predict(test))[0]
+    expected = [(name, len(train), len(test), e, e / errors["base"]) for name, e in errors.items()]
+    assert_same_rows(models.feature_ablation(spark, case.folder), expected, TOLERANCE)
+
+
+def test_ablation_without_rows_has_no_errors(spark, empty_dir):
+    rows = models.feature_ablation(spark, empty_dir).collect()
+    assert [row[1:] for row in rows] == [(0, 0, None, None)] * 9
+
+
+def test_a_saved_model_tells_its_setting_and_fold_errors(spark, case, tmp_path):
+    path = str(tmp_path / "model")
+    errors = {p: brute_force.fold_errors(case.train, *p) for p in linear.QUICK_PENALTIES}
+    expected = [(*p, *rmse, np.mean(rmse), p == case.best) for p, rmse in errors.items()]
+    result = models.saved_model_tuning(spark, case.folder, path)
+    assert_same_rows(result, [(*row[:2], *row[-2:]) for row in expected], TOLERANCE)
+    assert_same_rows(load_tuning(spark, path), expected, TOLERANCE)
+    saved = load_model(path).stages[-1].coefficients(spark)
+    assert_same_rows(saved, coefficient_rows(case.tuned), TOLERANCE)
+    with pytest.raises(FileExistsError):
+        models.saved_model_tuning(spark, case.folder, path)
+
+
+def test_retraining_keeps_the_model_that_errs_less(spark, case, tmp_path):
+    earlier = case.train[case.train.crop_year != case.train.crop_year.max()]
+    fitted = {"current": earlier, "candidate": case.train}
+    fits = {name: brute_force.fit(rows) for name, rows in fitted.items()}
+    errors = {name: metrics(case.test, fit.predict(case.test))[0] for name, fit in fits.items()}
+    best = min(errors, key=errors.get)
+    expected = [(n, len(rows), len(case.test), errors[n], n == best) for n, rows in fitted.items()]
+    result = models.retrain_and_promote(spark, case.folder, str(tmp_path / "model"))
+    assert_same_rows(result, expected, TOLERANCE)
+    saved = load_model(str(tmp_path / "model")).stages[-1].coefficients(spark)
+    assert_same_rows(saved, coefficient_rows(fits[best]), TOLERANCE)
+
+
 @pytest.mark.parametrize("query", [models.score_with_saved_model, streams.stream_score_requests])
 def test_requests_are_answered_once_from_the_saved_model(spark, case, query):
     requests = brute_force.scorable_requests(case.folder)
@@ -203,18 +263,33 @@ def test_predictions_agree_with_mllib(spark, data_dir, penalty):
     assert both.selectExpr("max(abs(prediction - mllib))").first()[0] < 1e-3
 
 
-@pytest.mark.parametrize("limit", ["MAX_CELLS", "MAX_SLOTS"])
-def test_too_many_labels_for_moments_give_the_same_tuning(spark, awkward_dir, monkeypatch, limit):
-    rows, splitter = labelled_rows(spark, awkward_dir), Splitter("doc_id", n_folds=2)
-    grid = [Penalty(5.0, 0.0)] if limit == "MAX_CELLS" else [Penalty(3.0, 0.5)]
-    expected = linear.tune_linear(rows, YIELD_ROLES, splitter, grid)
-    monkeypatch.setattr(moments, limit, 5)
-    assert moments.Moments.gather(rows, YIELD_ROLES, F.lit("all")) is None
+@pytest.mark.parametrize(
+    ("n_labels", "penalty"),
+    [(100, linear.ELASTIC_NET), (3000, linear.ELASTIC_NET), (5000, linear.RIDGE)],
+)
+def test_fits_are_minima_however_many_labels_there_are(spark, n_labels, penalty):
+    assert_fits_are_minima(spark, 4 * n_labels, n_labels, [penalty], seed=0)
+
+
+def test_a_fit_that_does_not_converge_says_so(spark, data_dir, monkeypatch, reports):
+    monkeypatch.setattr(linear, "MAX_ITERATIONS", 5)
+    models.linear_regression(spark, data_dir)
+    assert "did not converge" in reports.text
+
 
-    tuning = linear.tune_linear(rows, YIELD_ROLES, splitter, grid)
-    assert_same_rows(tuning.table(spark), expected.table(spark), 1e-3)
-    scored = (t.model.transform(rows).select("doc_id", "prediction") for t in (tuning, expected))
-    assert_same_rows(*scored, 1e-2)
+def test_a_few_weighted_rows_have_the_moments_of_their_cell(spark):
+    values = np.random.default_rng(0).lognormal(size=(300, 2))
+    values = np.column_stack([values[:, 0], np.full(300, 0.1), 2 * values[:, 0], values[:, 1]])
+    cells = np.repeat([0, 1, 2], [1, 2, 297])
+    rows = spark.createDataFrame(pd.DataFrame(values, columns=list("abcd")).assign(cell=cells))
+    found = stand_ins(cells_of(rows, [F.col("cell")], "abcd"), ["cell"], 4).toPandas()
+    assert found.cell.value_counts().sort_index().tolist() == [2, 2, 4]
+    for cell, own in found.groupby("cell"):
+        points, given = np.stack(own.measures), values[cells == cell]
+        assert own.weight.sum() == len(given)
+        assert np.average(points, 0, own.weight) == pytest.approx(given.mean(axis=0))
+        spread = np.cov(points.T, aweights=own.weight, ddof=0)
+        assert spread == pytest.approx(np.cov(given.T, ddof=0))
 
 
 def test_test_rows_never_shape_the_model(spark, awkward_dir):
@@ -260,25 +335,33 @@ def test_a_tie_goes_to_the_lower_setting():
     assert best_setting(errors) == Penalty(0.01, 0.5)
 
 
-@settings(deadline=None, derandomize=True, max_examples=150)
-@given(
-    seed=st.integers(0, 10**6),
-    n_rows=st.sampled_from([5, 30, 500]),
-    reg=st.sampled_from([1e-5, 0.001, 0.1, 10.0]),
-    mix=st.sampled_from([0.0, 0.1, 0.5, 1.0]),
-)
-def test_solution_meets_the_conditions_for_a_minimum(seed, n_rows, reg, mix):
+@pytest.mark.parametrize("n_rows", [5, 30, 500])
+@pytest.mark.parametrize("seed", range(3))
+def test_solution_meets_the_conditions_for_a_minimum(spark, n_rows, seed):
+    grid = linear.penalty_grid([1e-5, 0.001, 0.1, 10.0], [0.0, 0.1, 0.5, 1.0])
+    assert_fits_are_minima(spark, n_rows, 12, grid, seed)
+
+
+def assert_fits_are_minima(spark, n_rows: int, n_labels: int, penalties, seed: int) -> None:
     rng = np.random.default_rng(seed)
-    x = np.hstack([np.eye(12)[rng.integers(0, 12, n_rows)], rng.lognormal(0, 2, (n_rows, 3))])
-    x = x[:, x.std(axis=0) > 0]
-    y = x @ rng.normal(size=x.shape[1]) + rng.normal(size=n_rows)
-    slots = np.column_stack([x, y])
-
-    intercept, b = solve(slots.mean(axis=0), np.cov(slots.T, ddof=0), Penalty(reg, mix))
-
-    residuals, u = y - intercept - x @ b, b * x.std(axis=0)
-    slope = (x / x.std(axis=0)).T @ residuals / n_rows - reg * (1 - mix) * u / y.std()
-    slack = 1e-6 * y.std()
-    assert abs(residuals.mean()) < slack
-    assert np.all(np.abs(slope) <= reg * mix + slack)
-    assert slope[u != 0] == pytest.approx(reg * mix * np.sign(u[u != 0]), abs=slack)
+    labels, codes = np.unique(rng.integers(0, n_labels, n_rows).astype(str), return_inverse=True)
+    x = rng.lognormal(0, 2, (n_rows, 3))
+    y = x @ rng.normal(size=3) + rng.normal(size=len(labels))[codes] + rng.normal(size=n_rows)
+    table = zip(*x.T.tolist(), labels[codes].tolist(), y.tolist())
+    rows = local_table(spark, table, "a double, b double, c double, label string, y double")
+    trainer = linear.LinearTrainer(rows, Roles(("a", "b", "c"), ("label",), "y", "id"), F.lit(0))
+    shares = np.bincount(codes) / n_rows
+    stddevs = np.append(x.std(axis=0), np.sqrt(shares * (1 - shares)))
+
+    for (reg, mix), fit in zip(penalties, trainer.run([linear.Trial([0], p) for p in penalties])):
+        intercept, weights = fit.model.stages[-1].terms()
+        b = np.array([*(weights[c, None] for c in "abc"), *(weights["label", v] for v in labels)])
+        residuals, u = y - intercept - x @ b[:3] - b[3:][codes], b * stddevs
+        pull = np.append(x.T @ residuals, np.bincount(codes, residuals)) / stddevs / n_rows
+        slope, slack = pull - reg * (1 - mix) * u / y.std(), 1e-6 * y.std()
+        assert abs(residuals.mean()) < slack
+        is_minimum = np.all(np.abs(slope) <= reg * mix + slack)
+        is_minimum &= slope[u != 0] == pytest.approx(reg * mix * np.sign(u[u != 0]), abs=slack)
+        assert fit.converged == is_minimum
+        # MLlib can stall on an L1 penalty far weaker than any that the library uses.
+        assert is_minimum or (mix and reg < min(own.reg for own in linear.ALL_PENALTIES))

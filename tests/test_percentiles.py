@@ -97,12 +97,6 @@ def test_merged_parts_give_the_exact_spread_of_large_close_values(spark):
     assert_same_rows(sketches.quantile_stats(rows, rows.columns), expected, tolerance=1e-10)
 
 
-def test_levels_part_values_that_lie_close_together(spark):
-    rows = spark.range(4000).selectExpr("1e9 + id AS close", "7 AS flat", "double(NULL) AS void")
-    levels = percentiles.equal_share_levels(rows, rows.columns, 4)
-    assert levels == {"close": [1e9 + 999, 1e9 + 1999, 1e9 + 2999, 1e9 + 3999], "flat": [7]}
-
-
 def test_quantile_stats(spark, any_tables):
     table = brute_force.read(any_tables, "crop_data")
     result = preparation.quantile_stats(spark, any_tables).collect()

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acrewise import FARM_RECORDS, YIELD_ROLES, workspace
-from acrewise.ml.linear import tune_linear
+from acrewise.jobs.train import compare_families
+from acrewise.ml.forest import ForestSize
+from acrewise.ml.linear import RIDGE, tune_linear
 from acrewise.operators import profiling, records
 from acrewise.operators.lookup import LookupTable
 from acrewise.operators.ordering import number_sorted_rows
@@ -85,6 +87,15 @@ def test_numbers_of_scans(spark, data_dir):
     assert count_scans(rows, lambda own: exact_percentiles(own, "yield", [5, 25, 75, 95])) == 2
 
 
+def test_comparing_families_reads_the_source_to_preview_profile_and_copy_it(
+    spark, data_dir, tmp_path
+):
+    def compare(table: DataFrame) -> None:
+        compare_families(table, str(tmp_path / "model"), YIELD_ROLES, [RIDGE], [ForestSize(2, 2)])
+
+    assert count_scans(labelled_rows(spark, data_dir), compare) <= 3
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_large_lookup_spreads_the_copies_of_a_hot_key(spark, shuffled, hot_key):
     facts = spark.range(0, N_ROWS, numPartitions=24)
