@@ -7,13 +7,14 @@ from pyspark.sql.types import StructType
 
 from acrewise.functions.columns import named
 from acrewise.operators import cleaning, profiling
-from acrewise.operators.ordering import head_and_tail
+from acrewise.operators.ordering import head, head_and_tail
 from acrewise.operators.side_tables import RAINFALL_TEXT
 from acrewise.reporting import log, report_table
 from acrewise.sources.csv import read_csv, read_written_csv, write_csv
+from acrewise.sources.tables import replace_table
 from acrewise.workspace import temporary_table
 
-_LOGGED_LABELS = 200
+_PREVIEWED_LABELS = 20
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,7 @@ class Recipe:
         impute: Fill the gaps of every numeric column with its mean.
         truncate: Columns to make whole numbers, after filling.
         count_labels: Columns whose number of different values is reported.
-        list_labels: Columns whose different values are reported.
+        list_labels: Columns whose different values go into the table `<output>.labels`.
     """
 
     key: str = "row_id"
@@ -80,6 +81,8 @@ def clean_csv(
         repaired = repair(table, recipe)
         _report(repaired, recipe)
         write_csv(repaired, output)
+        if recipe.list_labels:
+            _list_labels(repaired, recipe, f"{output.rstrip('/')}.labels")
     log.info("Wrote the repaired table to %s", output)
     return read_written_csv(spark, output, repaired.schema)
 
@@ -89,7 +92,10 @@ def _report(repaired: DataFrame, recipe: Recipe) -> None:
     if recipe.count_labels:
         counted = cleaning.select_required(repaired, recipe.count_labels)
         report_table("Numbers of different values", profiling.count_distinct(counted))
-    for column in recipe.list_labels:
-        labels = profiling.first_appearances(repaired, [column], recipe.key)
-        earliest = labels.orderBy(named(f"first_{recipe.key}")).limit(_LOGGED_LABELS)
-        report_table(f"Values of {column} (the log shows up to {_LOGGED_LABELS})", earliest)
+
+
+def _list_labels(repaired: DataFrame, recipe: Recipe, path: str) -> None:
+    labels = profiling.first_appearances(repaired, recipe.list_labels, recipe.key)
+    stored = replace_table(labels, path)
+    log.info("Wrote all %d values of %s to %s", stored.count(), ", ".join(recipe.list_labels), path)
+    report_table("The earliest of them", head(stored, f"first_{recipe.key}", _PREVIEWED_LABELS))

@@ -1,19 +1,29 @@
 """The model table as CSV files: building them, reading them and loading them into a collection."""
 
+import csv
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from acrewise.functions.columns import named
-from acrewise.operators.cleaning import drop_incomplete
+from acrewise.operators.cleaning import drop_incomplete, is_complete
 from acrewise.operators.csv_lines import parse_csv_lines, well_formed
 from acrewise.operators.side_tables import district_conditions, with_conditions
 from acrewise.reporting import log
 from acrewise.schemas import DOCUMENT_FIELDS, MODEL_TABLE
 from acrewise.sources.collection import Collection
-from acrewise.sources.csv import read_csv, write_csv
+from acrewise.sources.csv import (
+    ROW_INDEX,
+    UNNAMED,
+    files_by_header,
+    read_columns,
+    read_csv,
+    write_csv,
+)
+from acrewise.sources.tables import local_table
 from acrewise.sources.text import read_lines
 from acrewise.workspace import materialize, temporary_table
 
@@ -52,6 +62,8 @@ def load_csv_files(
 ) -> int:
     """Replace a collection with the complete rows of CSV files; return the number of documents.
 
+    Columns are taken by position; see `load_by_header` for files of unknown origin.
+
     The collection is touched only once all files have been read. A rerun after a stop starts
     afresh and leaves exactly one load. A source without any complete row is more likely a mistake
     than a wish to empty the collection, so it fails unless `allow_empty` is set.
@@ -62,22 +74,79 @@ def load_csv_files(
         return _replace(collection, rows, allow_empty)
 
 
+def load_by_header(
+    spark: SparkSession, source: str, collection: Collection, allow_empty: bool = False
+) -> int:
+    """`load_csv_files` with the model table's columns wherever each file's header names them.
+
+    Names are matched whatever their case, and other columns are ignored. A header that lacks one
+    of them fails the job before the collection is touched.
+    """
+    scans = [
+        _CsvScan(read_lines(spark, files), _schema_for(header), MODEL_TABLE.names, header)
+        for header, files in files_by_header(spark, source).items()
+    ]
+    parts = (scan.rows.select(*MODEL_TABLE.names) for scan in scans)
+    nothing = local_table(spark, [], MODEL_TABLE.toDDL())
+    with temporary_table(reduce(DataFrame.union, parts, nothing)) as rows:
+        for scan in scans:
+            scan.report()
+        return _replace(collection, rows, allow_empty)
+
+
+def load_exports(
+    spark: SparkSession, source: str, collection: Collection, allow_empty: bool = False
+) -> DataFrame:
+    """Replace a collection with the complete records of indexed exports, such as pandas writes.
+
+    Each file's header says where the model table's columns are, behind an unnamed index. Fields
+    may hold line breaks, and a short line lacks its last fields. Returns every record, with its
+    `row_index` and whether it `is_loaded`.
+    """
+    index = StructField(UNNAMED.format(0), LongType())
+    fields = [StructField(DOCUMENT_FIELDS[field.name], field.dataType) for field in MODEL_TABLE]
+    exported = read_columns(spark, source, StructType([index, *fields]), multiline=True)
+    records = materialize(exported.toDF(ROW_INDEX, *MODEL_TABLE.names))
+    complete = is_complete(records, records.columns)
+    _replace(collection, records.where(complete).toDF(*exported.columns), allow_empty)
+    return records.withColumn("is_loaded", complete)
+
+
 def load_inferred_csv(
     spark: SparkSession, source: str, collection: Collection, allow_empty: bool = False
 ) -> int:
     """`load_csv_files` for any columns: the header names them and their values give their types.
 
-    Without a schema nothing counts as mistyped, and a line of the wrong length fails the job.
+    Without a schema nothing counts as mistyped, and a line with too many fields fails the job.
     """
     with temporary_table(drop_incomplete(read_csv(spark, source))) as rows:
         return _replace(collection, rows, allow_empty)
 
 
+def _schema_for(header: str) -> StructType:
+    """The model table's columns in the order of a header, with text columns for its other names."""
+    known = {
+        name.casefold(): field
+        for field in MODEL_TABLE
+        for name in (field.name, DOCUMENT_FIELDS[field.name])
+    }
+    fields = [
+        known.get(name.strip().casefold(), StructField(f"_other{no}", StringType()))
+        for no, name in enumerate(next(csv.reader([header])))
+    ]
+    if wrong := [DOCUMENT_FIELDS[f.name] for f in MODEL_TABLE if fields.count(f) != 1]:
+        raise ValueError(f"The header {header!r} must name {', '.join(wrong)} exactly once.")
+    return StructType(fields)
+
+
 class _CsvScan:
     """The well-formed `rows` with all `required` values, and what was met while computing them."""
 
-    def __init__(self, lines: DataFrame, schema: StructType, required: Sequence[str]):
-        self._header = ",".join(DOCUMENT_FIELDS.get(name, name) for name in schema.names)
+    def __init__(
+        self, lines: DataFrame, schema: StructType, required: Sequence[str], header: str = ""
+    ):
+        usual = ",".join(DOCUMENT_FIELDS.get(name, name) for name in schema.names)
+        self._header = header.replace('"', "") or usual
         self._files, self._lines = Observation(), Observation()
         unquoted = F.replace("line_text", F.lit('"'))
         is_odd_header = (F.col("line_no") == 0) & (unquoted != self._header)

@@ -3,7 +3,12 @@
 For deliveries in which broken lines must be counted and skipped, see `operators.csv_lines`.
 """
 
+import csv
+import re
+from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +16,22 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from acrewise.filesystem import MARK_COMPLETE
 from acrewise.functions.columns import named
+from acrewise.functions.delimited import split_csv
 from acrewise.functions.missing import MISSING_MARKERS, is_floating
 from acrewise.functions.numbers import parse_as
 from acrewise.operators.cleaning import missing_to_null
 from acrewise.operators.ordering import number_rows, number_sorted_rows
 from acrewise.operators.profiling import infer_schema
+from acrewise.sources.text import read_lines
 
 ROW_INDEX = "row_index"
+UNNAMED = "Unnamed: {}"
 
 _DIALECT = {"header": "true", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _INFINITY = r"(?i)\A *[+-]?inf(?:inity)? *\z"
 _ROWS_PER_FILE = 2_000_000
+_OPENING_LINES = 100
+_PATTERN_CHARACTER = re.compile(r"[][*?{}\\]")
 
 
 def read_csv(
@@ -32,28 +42,59 @@ def read_csv(
     multiline: bool = False,
     index: str | None = None,
 ) -> DataFrame:
-    """Read typed rows, with `markers` as nulls. A wrong header, line or value fails the job.
+    """Read typed rows, with `markers` and the fields that a short line lacks as nulls.
+
+    A column without a name is called `Unnamed: <place>`, as in pandas. A line with too many fields
+    or a mistyped value fails the job.
 
     Args:
-        schema: The columns in file order. Without it, types are inferred from all values.
+        schema: The columns in file order; another header fails the job. Without it, each file is
+            read by its own header, and types are inferred from all values.
         multiline: Allow line breaks inside quoted fields. A file can then no longer be split
             between tasks, so leave it off for very large single files.
         index: Lead the table with a column of this name that counts its rows from 0 in file order.
     """
-    reader = spark.read.options(
-        **_DIALECT, mode="FAILFAST", enforceSchema=False, multiLine=multiline
-    )
-    if schema is not None:
-        reader = reader.schema(StructType([StructField(n, StringType()) for n in schema.names]))
-    text = missing_to_null(reader.csv(path), markers)
-    columns = [_typed(field) for field in schema or infer_schema(text)]
+    if schema is None:
+        text = _read_by_header(spark, path, multiline)
+    else:
+        text = _read_text(spark, [path], schema.names, multiline)
+    text = missing_to_null(text, markers)
+    columns = [_typed(field) for field in schema or infer_schema(text.drop("_place"))]
     if index is None:
         return text.select(*columns)
-    place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
-    placed = text.select(*columns, F.struct(*place).alias("_place"))
+    placed = text.select(*columns, "_place")
     return number_sorted_rows(placed.orderBy("_place").drop("_place"), index, start=0)
 
 
+def read_columns(
+    spark: SparkSession, path: str, wanted: StructType, multiline: bool = False
+) -> DataFrame:
+    """The `wanted` columns, wherever each file's own header has them; null where it has not."""
+    text = missing_to_null(_read_by_header(spark, path, multiline))
+    absent = {name: F.lit(None).cast("string") for name in wanted.names if name not in text.columns}
+    return text.withColumns(absent).select(*map(_typed, wanted))
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The files at `path`, as paths that readers take, by their first line that is not blank."""
+    opening = read_lines(spark, path).where(f"line_no < {_OPENING_LINES} AND trim(line_text) != ''")
+    headers = opening.groupBy("file_name").agg(F.min_by("line_text", "line_no"))
+    files = {}
+    for uri, header in sorted(headers.collect()):
+        files.setdefault(header, []).append(_PATTERN_CHARACTER.sub(r"\\\g<0>", unquote(uri)))
+    return files
+
+
+def header_names(header: str) -> list[str]:
+    """The names in a header line, with pandas' names for unnamed and repeated columns."""
+    names, seen = [], Counter()
+    for no, name in enumerate(next(csv.reader([header], strict=True))):
+        repeats = seen[name.lower()]
+        seen[name.lower()] += 1
+        names.append(UNNAMED.format(no) if not name else f"{name}.{repeats}" if repeats else name)
+    return names
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Replace `path` with headered RFC 4180 files. Null, NaN and empty text become empty fields."""
     missing_to_null(rows, [""]).write.mode("overwrite").options(
@@ -79,6 +120,41 @@ def write_indexed_csv(rows: DataFrame, path: str, order: Sequence[str]) -> DataF
     return read_written_csv(rows.sparkSession, path, indexed.schema)
 
 
+def _read_by_header(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    """One read for each different header, with the columns matched by name."""
+    layouts = [
+        _read_text(spark, files, header_names(header), multiline, check_header=False)
+        for header, files in files_by_header(spark, path).items()
+    ]
+    if not layouts:
+        return spark.range(0).toDF("_place")
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), layouts)
+
+
+def _read_text(
+    spark: SparkSession,
+    paths: list[str],
+    names: Sequence[str],
+    multiline: bool,
+    check_header: bool = True,
+) -> DataFrame:
+    """Text columns by position, and each row's `_place` in the files."""
+    in_header = [
+        "" if check_header and name == UNNAMED.format(no) else name for no, name in enumerate(names)
+    ]
+    rows = spark.read.options(**_DIALECT, enforceSchema=not check_header, multiLine=multiline).csv(
+        paths,
+        StructType([StructField(name, StringType()) for name in [*in_header, "_uneven"]]),
+        columnNameOfCorruptRecord="_uneven",
+    )
+    uneven = F.rtrim("_uneven", F.lit("\r\n"))
+    is_usable = F.isnull("_uneven") | (F.array_size(split_csv(uneven)) <= len(names))
+    failure = F.raise_error(F.concat(F.lit("A line has too many fields: "), uneven))
+    place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
+    checked = rows.where(F.when(is_usable, True).otherwise(failure))
+    return checked.select(*map(named, in_header), F.struct(*place)).toDF(*names, "_place")
+
+
 def _typed(field: StructField) -> Column:
     text = named(field.name)
     if isinstance(field.dataType, StringType):

@@ -12,7 +12,7 @@ from acrewise.operators.ordering import number_rows
 from acrewise.sources.tables import FILE_STREAM_OPTIONS
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line of a file or folder: `file_name`, `line_no`, `line_text`, `landed_at`.
 
     This is one scan with no shuffle, and a large file is read in parallel splits. `line_no` is 0
@@ -55,7 +55,8 @@ def _place_in_split(split_id: Column) -> Column:
     """Number the lines of each split from 0 as the scan hands them over.
 
     Spark's text source has no line offsets, and a window would shuffle every line to find them.
-    Only the split's id travels to Python; the text stays in the JVM.
+    Only the split's id travels to Python; the text stays in the JVM. Sparing a file's later splits
+    this step would read them twice, since Spark cannot prune splits by their start.
     """
 
     @F.arrow_udf("bigint")

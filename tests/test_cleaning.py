@@ -145,3 +145,13 @@ def test_a_failed_repair_keeps_the_earlier_output(spark, tmp_path):
     with pytest.raises(SPARK_FAILURES, match="does not fit 64 bits"):
         clean.clean_csv(spark, str(tmp_path / "in.csv"), str(tmp_path / "out"), recipe)
     assert csv_rows(tmp_path / "out") == [["id"], ["0"]]
+
+
+def test_every_domain_is_listed_however_many_there_are(spark, tmp_path, reports):
+    lines = "".join(f"domain {no},kg,1\n" for no in range(300))
+    (tmp_path / "in.csv").write_text(f"domain_name,unit,use_value\n{lines}")
+    source, output = str(tmp_path / "in.csv"), str(tmp_path / "out")
+    clean.clean_csv(spark, source, output, clean.PESTICIDES, add_key=True)
+    listed = column(spark.read.parquet(f"{output}.labels"), "label")
+    assert sorted(listed) == sorted(f"domain {no}" for no in range(300))
+    assert f"all 300 values of domain_name to {output}.labels" in reports.text
