@@ -25,8 +25,8 @@ def _content(line: Column, keep_trailing_empty: bool) -> Column:
 
 
 def split_fields(line: Column, keep_trailing_empty: bool = False) -> Column:
-    """Split at every comma; quotes mean nothing. A line without fields gives null."""
-    return F.split(_content(line, keep_trailing_empty), ",")
+    """Split at every comma; quotes mean nothing. A line without fields gives an empty array."""
+    return F.coalesce(F.split(_content(line, keep_trailing_empty), ","), F.array())
 
 
 def count_fields(line: Column, keep_trailing_empty: bool = False) -> Column:

@@ -1,5 +1,7 @@
 """Reading the top-level fields of JSON objects whose types vary from one document to the next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
@@ -13,6 +15,7 @@ _STRICT = {
 }
 _STRING_TOKEN = r'"([^"\\]*+(?:\\.[^"\\]*+)*+")'
 _STRING_TAG = "s"
+_NUMBER_TOKEN = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+(?=\s*+[,}])"
 
 
 def parse_in_envelope(body: Column, shape: DataType) -> Column:
@@ -43,6 +46,18 @@ def tag_strings(body: Column) -> Column:
     return F.regexp_replace(body, _STRING_TOKEN, f'"{_STRING_TAG}$1')
 
 
+def tag_strings_of(body: Column, names: Sequence[str]) -> Column:
+    """`tag_strings` for the values of these fields alone, which is several times cheaper."""
+    pattern = f'{_field_start(names)}"'
+    return F.regexp_replace(body, pattern, f"$0{_STRING_TAG}") if names else body
+
+
+def quote_numbers_of(body: Column, names: Sequence[str]) -> Column:
+    """Make strings of these fields' numbers, which the parser would respell: 1.50 as 1.5."""
+    pattern = f"({_field_start(names)})({_NUMBER_TOKEN})"
+    return F.regexp_replace(body, pattern, '$1"$2"') if names else body
+
+
 def untag(text: Column) -> Column:
     return F.substr(text, F.lit(len(_STRING_TAG) + 1))
 
@@ -57,3 +72,13 @@ def value_kind(tagged_value: Column) -> Column:
         .when(tagged_value.rlike(r"\A-?[0-9]++\z"), "integer")
         .otherwise("decimal")
     )
+
+
+def _field_start(names: Sequence[str]) -> str:
+    """A pattern for one of these names, each character plain or escaped, up to its value."""
+
+    def spellings(char: str) -> str:
+        return rf"(?:\x{{{ord(char):x}}}|\\u(?i:{ord(char):04x}))"
+
+    either = "|".join("".join(map(spellings, name)) for name in names)
+    return rf'"(?:{either})"\s*+:\s*+'

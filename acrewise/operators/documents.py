@@ -15,7 +15,6 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    VariantType,
 )
 
 from acrewise.functions.columns import aliased, named, sum_of
@@ -23,7 +22,9 @@ from acrewise.functions.json_objects import (
     VALUE_KINDS,
     open_envelope,
     parse_in_envelope,
+    quote_numbers_of,
     tag_strings,
+    tag_strings_of,
     untag,
     value_kind,
 )
@@ -58,10 +59,16 @@ def parse_documents(
     Text columns take any value, integer columns only JSON integers, and floating columns a
     number or a string that holds one. Everything else is null.
     """
-    shape = StructType([StructField(field_names[f.name], _raw_type(f.dataType)) for f in schema])
-    raw = F.col("body")
-    values = {f.name: _convert(raw[field_names[f.name]], f.dataType) for f in schema}
-    return _parse_bodies(documents, shape).withColumns(values).drop("body")
+
+    def names_of(kind: type) -> list[str]:
+        return [field_names[field.name] for field in schema if isinstance(field.dataType, kind)]
+
+    # Every field is read as text, so that no value can fail the others.
+    body = quote_numbers_of(F.col("body"), names_of(StringType))
+    marked = documents.withColumn("body", tag_strings_of(body, names_of(IntegralType)))
+    shape = StructType([StructField(name, StringType()) for name in names_of(DataType)])
+    values = {f.name: parse_as(F.col("body")[field_names[f.name]], f.dataType) for f in schema}
+    return _parse_bodies(marked, shape).withColumns(values).drop("body")
 
 
 def infer_fields(documents: DataFrame) -> DataFrame:
@@ -123,14 +130,3 @@ def _field_kinds(documents: DataFrame) -> DataFrame:
     return entries.where(counted).select(
         untag(F.col("key")).alias("field_name"), value_kind(F.col("value")).alias("kind")
     )
-
-
-def _raw_type(data_type: DataType) -> DataType:
-    # Only a variant still tells 2012 from "2012" after parsing.
-    return VariantType() if isinstance(data_type, IntegralType) else StringType()
-
-
-def _convert(raw: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, IntegralType):
-        return F.when(F.schema_of_variant(raw) == "BIGINT", raw.try_cast(data_type))
-    return parse_as(raw, data_type)

@@ -10,7 +10,7 @@ LINES_WITHOUT_HEADERS = f"""
 SELECT file_name, line_no, line_text FROM ({SPLIT_LINES}) WHERE NOT is_header
 """
 
-LINE_FIELDS = f"SELECT file_name, line_no, fields FROM ({SPLIT_LINES})"
+LINE_FIELDS = f"SELECT file_name, line_no, coalesce(fields, []) AS fields FROM ({SPLIT_LINES})"
 
 NINE_FIELD_LINES = f"SELECT file_name, line_no, line_text FROM ({SPLIT_LINES}) WHERE n_fields = 9"
 

@@ -6,12 +6,13 @@ import math
 import pyarrow.parquet as pq
 import pytest
 
-from acrewise.jobs.load import load_csv_files, load_inferred_csv, scan_csv_files
+from acrewise.jobs.load import load_csv_files, load_exports, load_inferred_csv, scan_csv_files
 from acrewise.operators.cleaning import drop_incomplete, missing_to_null
-from acrewise.operators.documents import to_documents
+from acrewise.operators.documents import parse_documents, to_documents
 from acrewise.plans import documents, side_tables
 from acrewise.schemas import DOCUMENT_FIELDS, MODEL_TABLE
 from acrewise.sources.collection import Collection
+from acrewise.sources.tables import local_table
 from tests.helpers import assert_same_rows, column
 
 # Made up for the test: a complete line twice, two incomplete lines and three malformed ones.
@@ -126,3 +127,35 @@ def test_documents_parse_back_to_their_rows(spark, any_tables):
 def test_infinity_is_written_as_null(spark):
     result = to_documents(spark.sql("SELECT double('inf') AS x, 1 AS n"), {"x": "X", "n": "N"})
     assert_same_rows(result, [('{"X":null,"N":1}', 1)])
+
+
+def test_an_odd_value_spoils_no_other_field_and_numbers_keep_their_spelling(spark):
+    # Bodies made up for the test.
+    bodies = {
+        '{"Country":"A","Year":{"a":1,"a":2},"Yield":2}': ("A", None, None, 2.0),
+        '{"Country": 1.50 ,"Crop":1E2,"Year":2001}': ("1.50", "1E2", 2001, None),
+        r'{"\u0043r\u006Fp":-0.10,"\u0059ear" : "2001"}': (None, "-0.10", None, None),
+        r'{"Crop":"\"Year\":\"1","Year":"1","Year":7}': (None, '"Year":"1', 7, None),
+        '{"Crop":01,"Yield":2}': (None, None, None, None),
+    }
+    table = local_table(spark, zip(bodies), "body string")
+    parsed = parse_documents(table, MODEL_TABLE, DOCUMENT_FIELDS)
+    assert_same_rows(parsed.select("country", "crop", "crop_year", "yield"), bodies.values())
+
+
+def test_exports_are_loaded_by_each_file_s_own_header(spark, collection, tmp_path, reports):
+    (source := tmp_path / "exports").mkdir()
+    names = list(DOCUMENT_FIELDS.values())
+    forwards, backwards = ",".join(names), ",".join(reversed(names))
+    (source / "a.csv").write_text(f',{forwards}\n0," Two\nlines",Rye,2001,1,2,3,4,5,6\n1,NA\n')
+    (source / "[b] 1%.csv").write_text(f",{backwards}\n2,6,5,4,3,2,1,2001,Rye,Ava\n3\n")
+    rest = ("Rye", 2001, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0)
+
+    records = load_exports(spark, str(source), collection)
+
+    loaded = [(0, " Two\nlines", *rest), (2, "Ava", *rest)]
+    gaps = [(no, *[None] * 9, False) for no in (1, 3)]
+    assert_same_rows(records, [*((*row, True) for row in loaded), *gaps])
+    stored = spark.read.json(str(tmp_path / "collection")).select("Unnamed: 0", *names)
+    assert_same_rows(stored, loaded)
+    assert "Inserted 2 documents" in reports.text
