@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from acrewise.filesystem import is_complete, require_unused
-from acrewise.operators.records import in_key_order, merge_deliveries, normalize, sort_columns
+from acrewise.operators.records import in_key_order, newest_arrivals, normalize, sort_columns
 from acrewise.reporting import log
 from acrewise.schemas import FARM_RECORDS, RecordLayout
-from acrewise.sources.snapshots import SnapshotTable
+from acrewise.sources.snapshots import REPLACES, SnapshotTable
 from acrewise.sources.text import read_lines, write_lines
 from acrewise.workspace import temporary_table
 
@@ -48,7 +48,10 @@ def merge_load(lines: DataFrame, table: SnapshotTable, layout: RecordLayout = FA
     """Merge a load of whole deliveries, given as lines with `landed_at`, into a record table.
 
     New keys are added, and a newer delivery of a key replaces all its older records. Loads may
-    come in any order and may be repeated, so after a stop the job is simply run again.
+    come in any order and may be repeated, so after a stop the job is simply run again. A load
+    writes only its own records; `SnapshotTable.compact` folds the loads together.
     """
-    table.write(merge_deliveries(table.read(), normalize(lines, layout), layout))
+    if tuple(table.key) != layout.key:
+        raise ValueError(f"The table's key is {table.key}, but the records' is {layout.key}.")
+    table.write_delta(newest_arrivals(table.history(), normalize(lines, layout), REPLACES, layout))
     log.info("Merged a load into %s", table.folder)

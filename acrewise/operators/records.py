@@ -169,29 +169,40 @@ def zero_fill_bias(records: DataFrame, by: str, layout: RecordLayout = FARM_RECO
     )
 
 
-def merge_deliveries(
-    stored: DataFrame | None, arriving: DataFrame, layout: RecordLayout = FARM_RECORDS
+def newest_arrivals(
+    stored: DataFrame | None,
+    arriving: DataFrame,
+    replaces: str,
+    layout: RecordLayout = FARM_RECORDS,
 ) -> DataFrame:
-    """Keep, for each key, all records of its newest delivery by `landed_at`, then `file_name`.
+    """The arriving records of their key's newest delivery, by `landed_at`, then `file_name`.
 
-    A delivery that arrives again takes the place of its stored copy. Only keys with competing
-    deliveries enter the join, so while those are few the records themselves are not shuffled.
+    The added column `replaces` says whether `stored` has records of the key. A delivery that
+    arrives again beats its stored copy. Only arriving keys are compared, and only contested ones
+    enter the last join, so while those are few no record is shuffled.
     """
-    records = arriving.withColumn("_arriving", F.lit(True))
+    claims = arriving.withColumn("_arriving", F.lit(True))
+    rivals = claims.select(*layout.key, "landed_at", "file_name", "_arriving")
     if stored is not None:
-        records = records.unionByName(stored.withColumn("_arriving", F.lit(False)))
+        keys = LookupTable.store(arriving.select(*layout.key).distinct(), layout.key)
+        earlier = keys.attach(stored, "inner").withColumn("_arriving", F.lit(False))
+        rivals = rivals.union(earlier.select(*rivals.columns))
     delivery = F.struct("landed_at", "file_name", "_arriving")
     contested = (
-        records.groupBy(*layout.key)
-        .agg(F.max(delivery).alias("_newest"), F.min(delivery).alias("_oldest"))
+        rivals.groupBy(*layout.key)
+        .agg(
+            F.max(delivery).alias("_newest"),
+            F.min(delivery).alias("_oldest"),
+            F.bool_or(~F.col("_arriving")).alias("_is_stored"),
+        )
         .where("_newest != _oldest")
         .drop("_oldest")
     )
     return (
         LookupTable.store(contested, layout.key)
-        .attach(records)
+        .attach(claims)
         .where(F.isnull("_newest") | (F.col("_newest") == delivery))
-        .select(*arriving.columns)
+        .select(*arriving.columns, F.col("_is_stored").eqNullSafe(True).alias(replaces))
     )
 
 

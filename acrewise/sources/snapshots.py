@@ -1,41 +1,85 @@
-"""A Parquet table that is replaced as a whole without readers ever seeing half of it."""
+"""A Parquet table that changes without readers ever seeing half of a change."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acrewise.filesystem import MARK_COMPLETE, is_complete, list_names
+from acrewise.operators.lookup import LookupTable
+from acrewise.schemas import FARM_RECORDS
 
-_VERSION_NAME = re.compile(r"v(\d+)")
+REPLACES = "_replaces"
+
+_VERSION_NAME = re.compile(r"v(\d+)(-delta)?")
 
 
 @dataclass(frozen=True)
 class SnapshotTable:
-    """Numbered versions in one folder; the highest one that was written to its end is current.
+    """Numbered versions in one folder: a whole table, then deltas that replace rows by `key`.
 
-    Writing never touches an existing version, so a stopped job leaves the table as it was. Old
-    versions are left for the owner to expire. One writer at a time is assumed.
+    Only versions that were written to their end count, and writing never touches an existing one,
+    so a stopped job leaves the table as it was. One writer at a time is assumed.
     """
 
     spark: SparkSession
     folder: str
+    key: Sequence[str] = FARM_RECORDS.key
 
     def read(self) -> DataFrame | None:
-        """The current version, or None if there is none yet."""
-        for version in reversed(self._versions()):
-            if is_complete(self.spark, self._path(version)):
-                return self.spark.read.parquet(self._path(version))
-        return None
+        """The current rows, or None if there are none yet."""
+        rows = self.history()
+        if rows is None:
+            return None
+        replaced = rows.where(REPLACES).groupBy(*self.key).agg(F.max("_version").alias("_since"))
+        marked = LookupTable.store(replaced, self.key).attach(rows, match_nulls=True)
+        current = marked.where("_since IS NULL OR _version >= _since")
+        return current.drop(REPLACES, "_version", "_since")
+
+    def history(self) -> DataFrame | None:
+        """All rows since the last whole version, replaced ones too. This is a plain scan."""
+        paths = self._in_use()
+        if not paths:
+            return None
+        newest = self.spark.read.parquet(paths[0]).drop(REPLACES, "_version").schema
+        schema = newest.add(REPLACES, "boolean").add("_version", "integer")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def write(self, rows: DataFrame) -> None:
-        """Store `rows`, which may be computed from the current version, as the next one."""
-        version = max(self._versions(), default=0) + 1
-        rows.write.options(**MARK_COMPLETE).parquet(self._path(version))
+        """Store `rows`, which may be computed from the current ones, as the whole table."""
+        self._add(rows.withColumn(REPLACES, F.lit(False)), "")
 
-    def _versions(self) -> list[int]:
-        matches = map(_VERSION_NAME.fullmatch, list_names(self.spark, self.folder))
-        return sorted(int(match[1]) for match in matches if match)
+    def write_delta(self, rows: DataFrame) -> None:
+        """Add `rows`. Those that are true in `REPLACES` oust their key's earlier rows."""
+        self._add(rows, "-delta")
+
+    def compact(self) -> list[str]:
+        """Fold the deltas into a whole version, and return the folders that are no longer used.
 
-    def _path(self, version: int) -> str:
-        return f"{self.folder}/v{version:06d}"
+        Running readers may still need those, so deleting them is left to the table's owner.
+        """
+        if len(self._in_use()) > 1:
+            self.write(self.read())
+        in_use = self._in_use()
+        return [path for _, path in self._versions() if path not in in_use]
+
+    def _add(self, rows: DataFrame, suffix: str) -> None:
+        version = max((number for number, _ in self._versions()), default=0) + 1
+        writer = rows.withColumn("_version", F.lit(version)).write.options(**MARK_COMPLETE)
+        writer.parquet(f"{self.folder}/v{version:06d}{suffix}")
+
+    def _in_use(self) -> list[str]:
+        """The complete versions, from the newest back to the last whole one."""
+        paths = []
+        for _, path in reversed(self._versions()):
+            if is_complete(self.spark, path):
+                paths.append(path)
+                if not path.endswith("-delta"):
+                    break
+        return paths
+
+    def _versions(self) -> list[tuple[int, str]]:
+        matches = map(_VERSION_NAME.fullmatch, list_names(self.spark, self.folder))
+        return sorted((int(match[1]), f"{self.folder}/{match[0]}") for match in matches if match)

@@ -1,22 +1,29 @@
 """Exactly-once outputs for streams, and the handle that runs a stream and reads its result."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from acrewise.filesystem import exists
+from acrewise.filesystem import MARK_COMPLETE, exists, is_complete, list_names
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start, and a function that reads its stored result."""
+    """A stream that is ready to start.
+
+    Attributes:
+        read: Gives the stored result.
+        compact: Merges the small outputs of past batches, also while the stream runs, and lists
+            the folders that the stream's owner may then delete.
+    """
 
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    compact: Callable[[], list[str]] = list
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, looking for new input every `interval`."""
@@ -42,20 +49,22 @@ def append_rows(stream: DataFrame, folder: str) -> StreamJob:
 def log_updates(
     stream: DataFrame,
     folder: str,
+    merge: Callable[[DataFrame], DataFrame] = lambda log: log.drop("batch_id"),
     summarize: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamJob:
     """Store the rows that each batch changes, or a summary of them, with their `batch_id`.
 
     Each batch has its own partition, so a batch that is replayed replaces its first attempt.
+    `merge` turns logged rows into the result, whose rows must be able to stand in for them.
     """
-    path = f"{folder}/data"
     schema = StructType([*summarize(stream).schema, StructField("batch_id", LongType())])
+    log = _UpdateLog(stream.sparkSession, folder, schema, merge)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summarize(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        summarize(batch).write.mode("overwrite").parquet(f"{folder}/data/batch_id={batch_id}")
 
     writer = checkpointed(stream, folder).outputMode("update").foreachBatch(write)
-    return StreamJob(writer, lambda: _read(stream.sparkSession, path, schema))
+    return StreamJob(writer, lambda: merge(log.rows()), log.compact)
 
 
 def keep_current(aggregates: DataFrame, folder: str, keys: Sequence[str]) -> StreamJob:
@@ -66,12 +75,45 @@ def keep_current(aggregates: DataFrame, folder: str, keys: Sequence[str]) -> Str
         rows = updates.groupBy(*keys).agg(F.max_by(values, "batch_id").alias("newest"))
         return rows.select(*keys, "newest.*")
 
-    return read_through(log_updates(aggregates, folder), newest)
+    return log_updates(aggregates, folder, newest)
 
 
-def read_through(job: StreamJob, view: Callable[[DataFrame], DataFrame]) -> StreamJob:
-    """The same job, with `view` applied to what it stored."""
-    return replace(job, read=lambda: view(job.read()))
+@dataclass(frozen=True)
+class _UpdateLog:
+    """Batches in `data`, of which those up to some id may have been merged into `compacted`."""
+
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    merge: Callable[[DataFrame], DataFrame]
+
+    def rows(self) -> DataFrame:
+        last, path = self._last_compacted()
+        later = _read(self.spark, f"{self.folder}/data", self.schema).where(f"batch_id > {last}")
+        if path is None:
+            return later
+        return later.union(_read(self.spark, path, self.schema).withColumn("batch_id", F.lit(last)))
+
+    def compact(self) -> list[str]:
+        # The newest batch may still be running, or be replayed.
+        batches = self._numbered("data")
+        settled = max(batches, default=0) - 1
+        if settled > self._last_compacted()[0]:
+            merged = self.merge(self.rows().where(f"batch_id <= {settled}")).hint("rebalance")
+            writer = merged.write.mode("overwrite").options(**MARK_COMPLETE)
+            writer.parquet(f"{self.folder}/compacted/batch_id={settled}")
+        earlier = [path for last, path in self._numbered("compacted").items() if last < settled]
+        return [*earlier, *(path for batch_id, path in batches.items() if batch_id <= settled)]
+
+    def _last_compacted(self) -> tuple[int, str | None]:
+        attempts = self._numbered("compacted").items()
+        complete = ((last, path) for last, path in attempts if is_complete(self.spark, path))
+        return max(complete, default=(-1, None))
+
+    def _numbered(self, part: str) -> dict[int, str]:
+        folder = f"{self.folder}/{part}"
+        names = (name for name in list_names(self.spark, folder) if name.startswith("batch_id="))
+        return {int(name.removeprefix("batch_id=")): f"{folder}/{name}" for name in names}
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

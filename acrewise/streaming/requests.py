@@ -13,7 +13,7 @@ from acrewise.ml.splits import all_finite
 from acrewise.ml.storage import load_model
 from acrewise.operators.percentiles import group_percentiles
 from acrewise.schemas import Roles
-from acrewise.streaming.outputs import StreamJob, log_updates, read_through
+from acrewise.streaming.outputs import StreamJob, log_updates
 
 USUAL_PERCENTS = (5, 95)
 
@@ -38,8 +38,7 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 def answer_requests(requests: DataFrame, model_path: str, folder: str) -> StreamJob:
     """Store one prediction for each `request_id` whose numeric features are finite."""
     scored = load_model(model_path).transform(requests).select("request_id", "prediction")
-    answers = log_updates(first_deliveries(scored, "request_id"), folder)
-    return read_through(answers, lambda stored: stored.drop("batch_id"))
+    return log_updates(first_deliveries(scored, "request_id"), folder)
 
 
 def track_drift(requests: DataFrame, training: DataFrame, roles: Roles, folder: str) -> StreamJob:
@@ -63,7 +62,7 @@ def track_drift(requests: DataFrame, training: DataFrame, roles: Roles, folder:
         sums = {name: F.sum(F.col(name).cast("bigint")) for name in flags}
         return rows.groupBy("request_day").agg(*aliased(sums))
 
-    return read_through(log_updates(new_requests, folder, summarize=add_up), add_up)
+    return log_updates(new_requests, folder, merge=add_up, summarize=add_up)
 
 
 def _is_outside(training: DataFrame, roles: Roles) -> Column:

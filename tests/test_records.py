@@ -1,6 +1,7 @@
 """Raw deliveries as real text files: the rules for a line, the sorted output, and merging."""
 
 import itertools
+import shutil
 from datetime import UTC, datetime
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from acrewise import FARM_RECORDS, RecordLayout
+from acrewise.functions.delimited import split_fields
 from acrewise.jobs.normalize import merge_load, normalize_files, read_records, write_records
 from acrewise.operators import records
 from acrewise.plans import deliveries
@@ -155,3 +157,27 @@ def test_a_stopped_merge_changes_nothing_and_can_be_rerun(spark, tmp_path):
 
     merge_load(newer, table)
     assert_same_rows(stored(), [("a", "4"), ("b", "3"), ("c", "5")])
+
+
+def test_a_load_writes_only_its_own_records_until_compaction(spark, data_dir, tmp_path):
+    lines, table = read_table(spark, data_dir, "record_lines"), SnapshotTable(spark, str(tmp_path))
+    last = F.col("file_name") == lines.orderBy(F.desc("landed_at")).first().file_name
+    merge_load(lines.where(~last), table)
+    before = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+    merge_load(lines.where(last), table)
+
+    assert all(file.stat().st_mtime_ns == stamp for file, stamp in before.items())
+    added = [str(file) for file in tmp_path.rglob("*.parquet") if file not in before]
+    assert 0 < spark.read.parquet(*added).count() <= lines.where(last).count()
+
+    unused = table.compact()
+    assert len(unused) == 2 and table.compact() == unused
+    for folder in unused:
+        shutil.rmtree(folder)
+    merge_load(lines.where(last), table)
+    assert_matches_sql(table.read().drop("landed_at"), NEWEST_RECORDS, data_dir)
+
+
+def test_a_line_without_fields_splits_into_an_empty_array(spark):
+    lines = local_table(spark, [("",), (",,",), (",a,",)], "line string")
+    assert column(lines.select(split_fields(F.col("line")).alias("f")), "f") == [[], [], ["", "a"]]

@@ -1,6 +1,7 @@
 """Streams must give the same result however their input is batched, ordered or interrupted."""
 
 import os
+import shutil
 
 import pytest
 
@@ -111,3 +112,16 @@ def test_a_stream_adds_to_an_earlier_load(spark, tmp_path):
     extend_collection(lines, collection, str(tmp_path / "stream")).catch_up()
 
     assert sorted(column(collection.discover(spark), "country")) == ["loaded", "streamed"]
+
+
+def test_a_compacted_log_needs_none_of_its_earlier_batches(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    job = track_quality(stream_lines(spark, str(inbox)), str(tmp_path / "stream"))
+    for no, day in enumerate([1, 2, 1, 3]):
+        (inbox / str(no)).write_text("s,d,y,c,1,2,3,4,5\ncut")
+        os.utime(inbox / str(no), (86_400 * day, 86_400 * day))
+        job.catch_up()
+        for folder in job.compact():
+            shutil.rmtree(folder)
+    assert column(job.read().orderBy("landed_day"), "n_lines") == [4, 2, 2]
+    assert len(list((tmp_path / "stream").glob("*/batch_id=*"))) == 2
