@@ -56,6 +56,16 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     normalize.merge_load(read_lines(spark, args.source), SnapshotTable(spark, args.table))
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the loads of a record table into one version, and list the folders that can go."""
+    _report_unused(SnapshotTable(spark, args.table).compact())
+
+
+def _report_unused(folders: Sequence[str]) -> None:
+    for folder in folders:
+        log.info("No longer needed: %s", folder)
+
+
 def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Show a CSV table's ends, types and missing values."""
     index = None if args.key else ROW_INDEX
@@ -79,9 +89,8 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Replace a collection with the complete rows of CSV files."""
-    load_files = load.load_inferred_csv if args.infer else load.load_csv_files
-    load_files(spark, args.source, args.collection, allow_empty=args.allow_empty)
+    """Replace a collection with the complete rows of CSV files, read by their headers."""
+    args.load_files(spark, args.source, args.collection, allow_empty=args.allow_empty)
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -93,8 +102,13 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 def _compare(spark: SparkSession, args: Namespace) -> None:
     """Tune a linear model and a forest on a collection and save the better one."""
     with train.training_table(args.collection.discover(spark)) as table:
-        comparison = train.compare_families(table, args.model, select_by=args.select_by)
-    report_table("Comparison", comparison)
+        train.compare_families(table, args.model, select_by=args.select_by)
+
+
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Fit a ridge model on a collection, and let it replace the saved one only if it errs less."""
+    with train.training_table(args.collection.discover(spark)) as table:
+        report_table("Outcome", train.promote_if_better(table, args.model))
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -112,19 +126,21 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     else:
         collection = args.collection or Collection.folder(f"{args.folder}/documents")
         job = extend_collection(lines, collection, args.folder)
-    _run_stream(job, args.every)
+    _run_stream(job, args)
 
 
 def _answer(spark: SparkSession, args: Namespace) -> None:
     """Score the requests added to a Parquet table with a saved model, resuming the last run."""
     job = answer_requests(stream_parquet(spark, args.source), args.model, args.folder)
     with preferring(spark, STATE_ON_DISK):
-        _run_stream(job, args.every)
+        _run_stream(job, args)
 
 
-def _run_stream(job: StreamJob, interval: str | None) -> None:
-    if interval:
-        job.start(interval).awaitTermination()
+def _run_stream(job: StreamJob, args: Namespace) -> None:
+    if args.compact:
+        _report_unused(job.compact())
+    elif args.every:
+        job.start(args.every).awaitTermination()
     else:
         job.catch_up().show(_PREVIEW_ROWS)
 
@@ -159,6 +175,8 @@ def _parser() -> ArgumentParser:
     job.add_argument("source", help=_FILES)
     job.add_argument("table", help="the folder of the record table")
 
+    add_job("compact", _compact).add_argument("table", help="the folder of the record table")
+
     _add_csv_source(add_job("inspect", _inspect))
 
     job = add_job("clean", _clean)
@@ -174,7 +192,15 @@ def _parser() -> ArgumentParser:
     job = add_job("load", _load)
     job.add_argument("source", help=_FILES)
     job.add_argument("collection", type=Collection.at, help=_COLLECTION)
-    job.add_argument("--infer", action="store_true", help="take any columns, not the model table's")
+    job.set_defaults(load_files=load.load_by_header)
+    ways = job.add_mutually_exclusive_group()
+    for flag, load_files, purpose in [
+        ("--infer", load.load_inferred_csv, "take any columns, not the model table's"),
+        ("--exports", load.load_exports, "keep an unnamed index; fields may hold line breaks"),
+        ("--by-position", load.load_csv_files, "ignore the headers' names"),
+    ]:
+        way = {"dest": "load_files", "action": "store_const", "const": load_files}
+        ways.add_argument(flag, **way, help=purpose)
     job.add_argument("--allow-empty", action="store_true", help="replace it even with nothing")
 
     job = add_job("train", _train)
@@ -186,6 +212,10 @@ def _parser() -> ArgumentParser:
     job.add_argument("model", help="the folder to replace")
     job.add_argument("--select-by", choices=["test_rmse", "cv_rmse"], default="test_rmse")
 
+    job = add_job("retrain", _retrain)
+    job.add_argument("collection", type=Collection.at, help=_COLLECTION)
+    job.add_argument("model", help="the folder of the saved model")
+
     job = add_job("score", _score)
     job.add_argument("model", help="the folder of a saved model")
     job.add_argument("source", help="a Parquet table with the model's feature columns")
@@ -213,6 +243,7 @@ def _parser() -> ArgumentParser:
 def _add_stream_folder(job: ArgumentParser) -> None:
     job.add_argument("folder", help="where the stream keeps its checkpoint and output")
     job.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    job.add_argument("--compact", action="store_true", help="only merge the past batches' outputs")
 
 
 def _add_csv_source(job: ArgumentParser) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from acrewise.jobs.clean import inspect
 from acrewise.jobs.load import build_model_csv
-from acrewise.operators import profiling
+from acrewise.operators import profiling, trends
 from acrewise.operators.cleaning import missing_to_null
 from acrewise.operators.group_means import impute_by_group
 from acrewise.operators.ordering import head_and_tail
@@ -60,6 +60,12 @@ def side_table_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage(reports, named_sides, by=["country", "crop_year"])
 
 
+def yield_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the harvests per country, crop and year, beside the long-run trend of their yield."""
+    reports = read_table(spark, data_dir, "yield_reports")
+    return trends.yield_trends(reports, by=["country", "crop"], year="crop_year")
+
+
 def build_model_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Combine the side tables into the model table, and write it as the CSV the loader takes."""
     tables = (read_table(spark, data_dir, name) for name in SIDE_TABLES)

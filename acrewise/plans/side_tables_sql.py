@@ -115,3 +115,20 @@ SELECT row_number() OVER (ORDER BY row_id) - 1 AS row_index, row_id,
     {not_nan("yield")} AS yield
 FROM yield_reports
 """
+
+YIELD_TRENDS = """
+WITH years AS (
+    SELECT country, crop, crop_year, count(*) AS n_reports, sum(area) AS total_area,
+        sum(production) AS total_production, total_production / total_area AS annual_yield
+    FROM yield_reports
+    WHERE country IS NOT NULL AND crop IS NOT NULL AND crop_year IS NOT NULL
+      AND isfinite(production) AND isfinite(area) AND area > 0
+    GROUP BY country, crop, crop_year
+), lines AS (
+    SELECT country, crop, regr_slope(annual_yield, crop_year) AS slope,
+        regr_intercept(annual_yield, crop_year) AS intercept
+    FROM years GROUP BY country, crop HAVING count(*) > 1
+)
+SELECT years.*, intercept + slope * crop_year AS trend_yield
+FROM years LEFT JOIN lines USING (country, crop)
+"""

@@ -1,12 +1,15 @@
 """The jobs end to end, as they are run from the command line."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from acrewise.cli import main
 from acrewise.jobs.train import load_then_train
-from acrewise.ml.storage import save_model
+from acrewise.ml.linear_model import LinearModel
+from acrewise.ml.storage import load_model, save_model
 from acrewise.plans import models
 from acrewise.plans.catalog import named_queries
 from acrewise.sources.collection import Collection
@@ -73,7 +76,7 @@ def test_a_saved_model_is_replaced_only_when_asked(spark, awkward_dir, tmp_path)
     assert models.score_with_saved_model(spark, awkward_dir, str(tmp_path), overwrite=True).count()
 
 
-def test_a_failed_save_does_not_block_the_next(spark, tmp_path):
+def test_a_failed_save_neither_blocks_the_next_nor_harms_the_last(spark, tmp_path):
     class HalfSaved:
         def save(self, path):
             Path(path).mkdir()
@@ -83,6 +86,44 @@ def test_a_failed_save_does_not_block_the_next(spark, tmp_path):
         save_model(spark, HalfSaved(), str(tmp_path / "model"))
     assert not (tmp_path / "model").exists()
 
+    (tmp_path / "model").write_text("earlier")
+    with pytest.raises(OSError, match="on purpose"):
+        save_model(spark, HalfSaved(), str(tmp_path / "model"), overwrite=True)
+    with pytest.raises(Exception, match="draft"):
+        save_model(spark, Mock(), str(tmp_path / "model"), overwrite=True)
+    assert (tmp_path / "model").read_text() == "earlier"
+
+
+def test_retraining_replaces_only_a_worse_model(spark, run, model_csv, tmp_path):
+    assert run("load @rows.csv @collection") == 0
+    exact = {("temperature", None): 0.1, ("crop", "Beet"): 3.0}
+    for name, offset in [("better", 0.0), ("worse", 1.0)]:
+        save_model(spark, PipelineModel([LinearModel.of(offset, exact)]), str(tmp_path / name))
+        assert run(f"retrain @collection @{name}") == 0
+        is_kept = load_model(str(tmp_path / name)).stages[-1].terms() == (offset, exact)
+        assert is_kept == (name == "better")
+
+
+def test_a_permuted_header_cannot_swap_columns(spark, run, tmp_path, reports):
+    header = ",Country,Crop,Year,production,Area,Rainfall,Temperature,Pesticide,Yield"
+    (tmp_path / "a.csv").write_text(f"{header}\n0,Ava,Rye,2001,5000,10,3,4,5,6\n1,Ava\n")
+    (tmp_path / "b.csv").write_text(header.replace("Area", "Acres") + "\n0,B,Rye,2001,1,2,3,4,5,6")
+    assert run("load @a.csv @collection") == 0
+    assert run("load @b.csv @collection") == 1 and "must name Area" in reports.text
+    stored = Collection.folder(str(tmp_path / "collection")).read(spark)
+    assert_same_rows(stored.select("country", "area", "production"), [("Ava", 10.0, 5000.0)])
+
+
+def test_an_unnamed_index_and_short_lines_are_read(spark, run, tmp_path, reports):
+    (tmp_path / "export.csv").write_text(",Area,Value\n0,Hill,10\n1,Dale\n2,Fen,20\n")
+    assert run("inspect @export.csv") == 0 and "Unnamed: 0" in reports.text
+    assert run("clean @export.csv @clean") == 0
+    cleaned = spark.read.csv(str(tmp_path / "clean"), header=True).select("Area", "Value")
+    assert_same_rows(cleaned, [("Hill", "10.0"), ("Dale", "15.0"), ("Fen", "20.0")])
+    assert run("load @export.csv @collection --infer") == 0
+    loaded = spark.read.json(str(tmp_path / "collection"))
+    assert_same_rows(loaded.select("Unnamed: 0", "Value"), [(0, 10.0), (2, 20.0)])
+
 
 def test_a_query_stores_its_export_where_it_is_told(run, awkward_dir, tmp_path, reports):
     assert run(f"query csv_sink {awkward_dir} --store @export") == 0
@@ -99,7 +140,7 @@ def test_delivery_jobs(spark, run, tmp_path):
     assert run("normalize @inbox @records") == 1
     assert column(spark.read.text(str(tmp_path / "records")), "value") == ["s,d,2001,Rye,1,0,3,4,5"]
 
-    assert run("merge @inbox @table") == 0
+    assert run("merge @inbox @table") == run("merge @inbox @table") == run("compact @table") == 0
     assert column(SnapshotTable(spark, str(tmp_path / "table")).read(), "production") == ["0"]
 
     assert run("watch normalize @inbox @stream") == 0

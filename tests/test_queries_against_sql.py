@@ -39,6 +39,7 @@ STATEMENTS = {
     side_tables.coercion_audit: side_tables_sql.UNREADABLE_RAINFALL,
     side_tables.impute_by_district: side_tables_sql.TEMPERATURES_FILLED_BY_DISTRICT,
     side_tables.side_table_coverage: side_tables_sql.COVERAGE,
+    side_tables.yield_trends: side_tables_sql.YIELD_TRENDS,
     side_tables.build_model_table: side_tables_sql.REPORTS_WITH_CONDITIONS,
     side_tables.csv_sink_indexed: side_tables_sql.INDEXED_REPORTS,
     documents.csv_infer_schema: documents_sql.CSV_COLUMN_TYPES,
