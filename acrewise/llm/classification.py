@@ -1,16 +1,17 @@
 """What the text classifiers share: a bounded training sample, sparse rows, and scoring."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acrewise.llm.arrays import offsets_of, owners_of, runs, text_chunks
-from acrewise.llm.tables import id_and_text, saving_disk
+from acrewise.llm.tables import id_and_text, saving_disk, store
 from acrewise.workspace import temporary_table
 
 MAX_EXAMPLES = 12_000
@@ -26,19 +27,48 @@ class Examples:
     labels: np.ndarray
     weights: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.Table, totals: dict[float, int]) -> Self:
+        labels, weights = rows["label"].to_numpy(), np.ones(len(rows))
+        for label, total in totals.items():
+            weights[labels == label] = total / max(1, (labels == label).sum())
+        return cls(rows["text"].combine_chunks(), labels, weights / weights.mean())
+
     @property
     def prior_log_odds(self) -> float:
         positive = self.weights @ self.labels
         return float(np.log((positive + 0.5) / (self.weights.sum() - positive + 0.5)))
 
 
+@dataclass(frozen=True)
+class Sample:
+    """The stored `rows` of a bounded sample, and how many labelled documents have each label."""
+
+    rows: DataFrame
+    totals: dict[float, int]
+
+    def fit[Model](self, learn: Callable[[Examples], Model]) -> Model:
+        """Run a sequential learner in a task, so that only its model is ever collected."""
+        totals = self.totals
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            examples = Examples.of(pa.Table.from_batches(batches), totals)
+            yield pa.record_batch({"model": [cloudpickle.dumps(learn(examples))]})
+
+        if self.rows.isEmpty():
+            return learn(Examples(pa.array([], pa.string()), np.empty(0), np.empty(0)))
+        ordered = self.rows.coalesce(1).sortWithinPartitions("draw")
+        [row] = ordered.mapInArrow(run, "model binary").collect()
+        return cloudpickle.loads(row.model)
+
+
 def sample_examples(
     docs: DataFrame,
     labels: DataFrame,
     label: str,
     max_rows: int = MAX_EXAMPLES,
     max_bytes: int = MAX_EXAMPLE_BYTES,
-) -> Examples:
+) -> Sample:
     """Draw the labelled documents that a classifier is fitted on, by a hash of their ids.
 
     Labels other than 0 and 1, null ids, and ids with contradicting labels are left out. Equal texts
@@ -67,15 +97,7 @@ def sample_examples(
         )
         drawn = id_and_text(docs).join(F.broadcast(negatives.union(positives)), "doc_id")
         reshuffled = drawn.select("label", "text", F.xxhash64("label", "text").alias("draw"))
-        with temporary_table(reshuffled.distinct()) as stored:
-            chosen = _first_within(stored, max_rows, max_bytes).toArrow().sort_by("draw")
-
-    values = chosen["label"].to_numpy()
-    weights = np.ones(len(values))
-    for value, total in totals.items():
-        weights[values == value] = total / max(1, (values == value).sum())
-    weights *= len(weights) / max(1, weights.sum())
-    return Examples(chosen["text"].combine_chunks(), values, weights)
+        return Sample(_first_within(store(reshuffled.distinct()), max_rows, max_bytes), totals)
 
 
 def _first_within(examples: DataFrame, max_rows: int, max_bytes: int) -> DataFrame:

@@ -5,7 +5,9 @@ and its L1 term leaves most weights at exactly zero. Every word is hashed twice,
 by its shape, since shouting, symbol noise and stuttering look alike in any vocabulary.
 """
 
+import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from acrewise.llm.arrays import mix, offsets_of, owners_of
+from acrewise.llm.arrays import mix, offsets_of, owners_of, text_chunks
 from acrewise.llm.classification import SLOT_BITS, Examples, SparseRows, probability, sigmoid
 from acrewise.llm.words import AS_WRITTEN, LOWER_CASE, ngrams, split_words
 
@@ -62,7 +64,6 @@ class QualityModel:
 
 def fit_quality(examples: Examples, max_n: int = 2, settings: Ftrl = Ftrl()) -> QualityModel:
     """Learn from n-grams of up to `max_n` words. Without examples, every text scores 0.5."""
-    rows = SparseRows.of_texts(examples.texts, lambda texts: ngram_features(texts, max_n))
     bias, prior = 2**SLOT_BITS, examples.prior_log_odds
     pull, squares = np.zeros(bias + 1), np.zeros(bias + 1)
 
@@ -72,11 +73,15 @@ def fit_quality(examples: Examples, max_n: int = 2, settings: Ftrl = Ftrl()) ->
         inverse_rate = (settings.beta + np.sqrt(squares[slots])) / settings.alpha
         return -beyond_l1 / (inverse_rate + settings.l2)
 
-    spans = list(pairwise(offsets_of(rows.counts)))
-    for _ in range(min(settings.max_epochs, -(-settings.min_updates // max(1, len(spans))))):
-        for (start, stop), label, weight in zip(spans, examples.labels, examples.weights):
-            slots = np.append(rows.slots[start:stop], bias)
-            values = np.append(rows.values[start:stop], 1.0)
+    def inputs() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for texts in text_chunks(examples.texts):
+            rows = ngram_features(texts, max_n)
+            for start, stop in pairwise(offsets_of(rows.counts)):
+                yield np.append(rows.slots[start:stop], bias), np.append(rows.values[start:stop], 1)
+
+    n_epochs = math.ceil(settings.min_updates / max(1, len(examples.labels)))
+    for _ in range(min(n_epochs, settings.max_epochs)):
+        for (slots, values), label, weight in zip(inputs(), examples.labels, examples.weights):
             weights = leader(slots)
             gradient = weight * (sigmoid(prior + weights @ values) - label) * values
             before = squares[slots]

@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acrewise.llm.classification import Examples, sample_examples
+from acrewise.llm.classification import Sample, sample_examples
 from acrewise.llm.decontamination import find_contamination
 from acrewise.llm.jaccard import JaccardJoin
 from acrewise.llm.language_model import fit_language_model
@@ -41,8 +41,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model that never saw a third of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(3, 1)
-    model = fit_toxicity(_examples(docs, read_table(spark, data_dir, "labels"), "toxic", held_out))
-    return _predictions(docs, held_out, model.score(F.col("text")), TOXIC_FROM)
+    sample = _sample(docs, read_table(spark, data_dir, "labels"), "toxic", held_out)
+    return _predictions(docs, held_out, sample.fit(fit_toxicity).score(F.col("text")), TOXIC_FROM)
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_score(docs: DataFrame, labels: DataFrame) -> Column:
     """The quality of `text`, as learnt from four fifths of the labelled rows of `docs`."""
-    return fit_quality(_examples(docs, labels, "quality", _in_fold(5, 0))).score(F.col("text"))
+    return _sample(docs, labels, "quality", _in_fold(5, 0)).fit(fit_quality).score(F.col("text"))
 
 
 def training_mix(docs: DataFrame) -> Mix:
@@ -155,7 +155,7 @@ def _in_fold(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
 
 
-def _examples(docs: DataFrame, labels: DataFrame, label: str, held_out: Column) -> Examples:
+def _sample(docs: DataFrame, labels: DataFrame, label: str, held_out: Column) -> Sample:
     return sample_examples(docs, labels.filter(~held_out), label)
 
 

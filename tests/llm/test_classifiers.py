@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from copy import copy
 from itertools import combinations
 
 import numpy as np
@@ -114,7 +115,7 @@ def test_odd_rows_get_a_probability_from_their_text_alone(spark, fit):
 def test_no_labels_score_a_half_and_one_label_scores_towards_it(spark, fit):
     docs, text = documents(spark, [(1, "a text"), (2, None)]), pa.array(["any text"])
     for labels, sign in [([], 0), ([(1, 1), (2, 1)], 1), ([(2, 0)], -1)]:
-        model = fit(sample_examples(docs, documents(spark, labels, 1, LABELS), "good"))
+        model = sample_examples(docs, documents(spark, labels, 1, LABELS), "good").fit(fit)
         assert np.sign(model.log_odds(text)[0]) == sign
 
 
@@ -122,17 +123,18 @@ def test_sample_leaves_out_unusable_labels_and_counts_copies_once(spark):
     rows = [(1, "a"), (1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, None), (None, "d"), (6, "e")]
     labels = [(1, 1), (1, 1), (2, 1), (3, 0), (3, 1), (4, None), (5, 0), (None, 1), (6, 2), (9, 0)]
     tables = documents(spark, rows), documents(spark, labels, 2, LABELS)
-    drawn = sample_examples(*map(with_clashing_columns, tables), "good")
+    drawn = sample_examples(*map(with_clashing_columns, tables), "good").fit(copy)
     assert sorted(zip(drawn.texts.to_pylist(), drawn.labels)) == [("", 0), ("a", 1)]
 
 
 def test_sample_keeps_its_bounds_and_weighs_labels_back_to_their_shares(spark):
     docs = documents(spark, [(no, f"text {no:05}") for no in range(1000)])
     labels = documents(spark, [(no, int(no % 10 == 0)) for no in range(1000)], 2, LABELS)
-    drawn = sample_examples(docs, labels, "good", max_rows=60)
+    drawn = sample_examples(docs, labels, "good", max_rows=60).fit(copy)
     assert (len(drawn.texts), drawn.labels.sum()) == (60, 30)
     assert np.average(drawn.labels, weights=drawn.weights) == pytest.approx(0.1)
-    assert sample_examples(docs.repartition(7), labels, "good", 60, 250).texts == drawn.texts[:25]
+    fewer = sample_examples(docs.repartition(7), labels, "good", 60, max_bytes=250).fit(copy)
+    assert fewer.texts == drawn.texts[:25]
 
 
 CLASSIFIERS = [
