@@ -146,7 +146,7 @@ class _Parser(HTMLParser):
         naming = ("class", "role") if tag in _PARAGRAPHS else ("class", "role", "id")
         names = _STATE_CLASS.sub("", " ".join(attributes.get(name, "") for name in naming))
         words = [word.lower() for word in _NAME_WORD.findall(names)]
-        elements[parent].has_paragraphs |= tag in _PARAGRAPHS
+        elements[parent].has_paragraphs |= tag in _PARAGRAPHS and tag != "h1"
         if tag in _PARAGRAPHS and not words:
             place = parent
         else:

@@ -9,6 +9,9 @@ from acrewise.llm.page_tree import CONTAINERS
 # How much of a node's importance comes from below it, if it always has the same style.
 ATTENUATION = 0.9
 
+# How many times over a container's text counts if it lies in an `article` or holds a headline.
+LANDMARK_WEIGHT = 4
+
 _CELLS = frozenset("dd dt li td th tr".split())
 
 
@@ -95,7 +98,14 @@ def _furniture(nodes: Sequence[Node]) -> list[bool]:
         bool(n_landmarks and n_paragraphs) and 2 * held >= information[0]
         for n_landmarks, n_paragraphs, held in zip(landmarks, paragraphs, information)
     ]
-    return _spread_down(nodes, [n.is_furniture and not w for n, w in zip(nodes, wraps)])
+    # A header of nothing but a headline, within some container, is the article's.
+    parents = {node.parent for node in nodes if node.is_furniture or node.link_chars}
+    titles = (
+        n.tag == "header" and n.parent > 0 and landmarks[place] and place not in parents
+        for place, n in enumerate(nodes)
+    )
+    declared = [n.is_furniture and not (w or t) for n, w, t in zip(nodes, wraps, titles)]
+    return _spread_down(nodes, declared)
 
 
 def _composite_importance(nodes: Sequence[Node]) -> list[float]:
@@ -116,8 +126,9 @@ def _composite_importance(nodes: Sequence[Node]) -> list[float]:
 def _main_node(nodes: Sequence[Node], furniture: Sequence[bool]) -> int | None:
     """The container whose paragraphs carry the most information, or else the most text."""
     parents = {node.parent for node in nodes}
-    bare = [not (place in parents or node.has_paragraphs) for place, node in enumerate(nodes)]
+    bare = [not (no in parents or n.has_paragraphs or n.has_headline) for no, n in enumerate(nodes)]
     alike = Counter((n.parent, n.tag, n.name) for n, is_bare in zip(nodes, bare) if is_bare)
+    in_article = _spread_down(nodes, [node.tag == "article" for node in nodes])
     holders, information, chars = [0], Counter(), Counter()
     for place, node in enumerate(nodes):
         # A row of like containers that hold nothing but text is a run of paragraphs.
@@ -127,26 +138,35 @@ def _main_node(nodes: Sequence[Node], furniture: Sequence[bool]) -> int | None:
         if not furniture[place] and node.chars:
             information[holders[place]] += node.information
             chars[holders[place]] += node.chars - node.link_chars
+    titled = {holder for holder, node in zip(holders, nodes) if node.has_headline}
+    with_prose = {holder for holder, node in zip(holders, nodes) if node.has_paragraphs}
+    for place in information:
+        if place in with_prose and (place in titled or in_article[place]):
+            information[place] *= LANDMARK_WEIGHT
     return max(chars, key=lambda place: (information[place], chars[place]), default=None)
 
 
 def _main_branch(nodes: Sequence[Node], main: int, removed: Sequence[bool]) -> list[bool]:
-    """The `article` around the main node; else it, its like siblings and all from its headline."""
+    """The `article` around the main node; without one, the nodes that go with it and its title."""
     above = main
     while above and nodes[above].tag != "article":
         above = nodes[above].parent
-    if above:
-        tops = {above}
-    else:
-        kind = (nodes[main].parent, nodes[main].tag, nodes[main].name)
-        is_series = nodes[main].name or nodes[main].tag == "section"
-        alike = {place for place, n in enumerate(nodes) if (n.parent, n.tag, n.name) == kind}
-        tops = alike if is_series else {main}
+    top = nodes[above or main]
+    siblings = [place for place, node in enumerate(nodes) if node.parent == top.parent]
+    alike = {no for no in siblings if (nodes[no].tag, nodes[no].name) == (top.tag, top.name)}
+    tops = alike if not above and (top.name or top.tag == "section") else {above or main}
     branch = _spread_down(nodes, [place in tops for place in range(len(nodes))])
-    headlines = [p for p, node in enumerate(nodes) if node.has_headline and not removed[p]]
-    earlier = [place for place in headlines if place < min(tops)]
-    if earlier and not any(branch[place] for place in headlines):
-        branch[earlier[-1]] = True
-        if nodes[earlier[-1]].parent >= nodes[min(tops)].parent > 0:
-            branch[earlier[-1] : min(tops)] = [True] * (min(tops) - earlier[-1])
+
+    headlines = [place for place, n in enumerate(nodes) if n.has_headline and not removed[place]]
+    title = max((place for place in headlines if place < min(tops)), default=None)
+    if title is None or any(branch[place] for place in headlines):
+        return branch
+    if title >= top.parent > 0 and not above:
+        # The parent holds both title and text, as an `article` would.
+        prose = {place for place in siblings if nodes[place].tag not in CONTAINERS}
+        tops |= {place for place in alike | prose if place > title}
+        tops.update(range(title + 1, main))
+        branch = _spread_down(nodes, [place in tops for place in range(len(nodes))])
+        branch[top.parent] = True
+    branch[title] = True
     return branch

@@ -28,10 +28,15 @@ from acrewise.llm.tables import lookup, store
 
 NOISE_THRESHOLD = 0.4
 
+# A plain paragraph among an article's own goes if this share of at least so many pages have it.
+FIXED_SHARE = 0.9
+FIXED_MIN_PAGES = 5
+
 _HOST = re.compile(r"\s*(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:\s]*)")
 _CHUNK_BYTES = 2**21
 _PARSED = """
-    page_id long, url string, layout long, blocks array<string>, owners array<int>,
+    page_id long, url string, layout long,
+    blocks array<struct<element: int, feature: long, text: string>>,
     elements array<struct<
         node: long, tag: string, parent: int, name: string,
         is_furniture: boolean, has_headline: boolean, has_paragraphs: boolean
@@ -65,7 +70,9 @@ def extract_main_text(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> D
     )
     schema = StructType.fromDDL(_PARSED)
     parsed = store(given.mapInArrow(partial(_parse_pages, to_arrow_schema(schema)), schema))
-    tree = lookup(_style_tree(parsed), ["node"])
+    features = store(_count_features(parsed))
+    tree = lookup(_style_tree(features), ["node"])
+    fixed = lookup(_fixed_blocks(tree.attach(features, "inner")), ["node"])
 
     layouts = parsed.select("layout", "elements").distinct()
     nodes = layouts.select("layout", F.posexplode("elements")).select("layout", "pos", "col.*")
@@ -77,26 +84,39 @@ def extract_main_text(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> D
         trees = ([Node(**node) for node in layout.as_py()] for layout in layouts)
         return pa.array([kept_nodes(nodes, threshold) for nodes in trees], pa.list_(pa.bool_()))
 
-    known = tree.attach(nodes, "inner")
-    decisions = known.groupBy("layout").agg(decide(in_page_order).alias("kept"))
-    kept = F.filter("blocks", lambda _, no: F.col("kept")[F.col("owners")[no]])
+    known = fixed.attach(tree.attach(nodes, "inner")).groupBy("layout")
+    decisions = known.agg(
+        decide(in_page_order).alias("kept"), F.flatten(F.collect_list("fixed")).alias("fixed")
+    )
+    kept = F.expr("filter(blocks, b -> kept[b.element] AND NOT array_contains(fixed, b.feature))")
     decided = lookup(decisions, ["layout"]).attach(parsed, "inner")
-    return decided.select("page_id", "url", F.array_join(kept, "\n").alias("text"))
-
+    return decided.select("page_id", "url", F.array_join(kept.text, "\n").alias("text"))
 
-def _style_tree(parsed: DataFrame) -> DataFrame:
-    """A row per node of every site, with the figures of `Node`.
 
-    A feature of a node is one of its styles or text blocks. If n of the node's m pages have it,
-    its entropy over those pages, to the base m, is log n / log m.
-    """
-    features = (
+def _count_features(parsed: DataFrame) -> DataFrame:
+    """How many different pages have each feature of a node: one of its styles or text blocks."""
+    return (
         parsed.select("features")
         .distinct()
         .select(F.inline("features"))
         .groupBy("node", "is_style", "feature")
         .agg(F.count("*").alias("n_pages"), F.sum("size").alias("size"))
     )
+
+
+def _fixed_blocks(features: DataFrame) -> DataFrame:
+    """Per node of mostly varying text, its unimportant leaves: about a page's worth at most."""
+    n_pages = F.col("n_pages")
+    on_most = (n_pages >= FIXED_MIN_PAGES) & (n_pages >= FIXED_SHARE * F.col("all_pages"))
+    blocks = features.filter(on_most & ~F.col("is_style") & (F.col("content") > NOISE_THRESHOLD))
+    return blocks.groupBy("node").agg(F.collect_list("feature").alias("fixed"))
+
+
+def _style_tree(features: DataFrame) -> DataFrame:
+    """A row per node of every site, with the figures of `Node`.
+
+    If n of a node's m pages have a feature, its entropy over them, to base m, is log n / log m.
+    """
     is_style, n_pages, size = F.col("is_style"), F.col("n_pages"), F.col("size")
     all_pages = F.sum(F.when(is_style, n_pages))
 
@@ -105,6 +125,7 @@ def _style_tree(parsed: DataFrame) -> DataFrame:
         return F.round(1 - F.coalesce(entropy, F.lit(0.0)), 6)
 
     return features.groupBy("node").agg(
+        all_pages.alias("all_pages"),
         F.count_if(is_style).alias("n_styles"),
         importance(F.when(is_style, n_pages)).alias("presentation"),
         importance(F.when(~is_style, size)).alias("content"),
@@ -150,8 +171,7 @@ def _describe(url: str | None, page: Page) -> dict:
     ]
     return {
         "layout": _hash(elements),
-        "blocks": [text for _, text in page.blocks],
-        "owners": [no for no, _ in page.blocks],
+        "blocks": [(no, key, text) for (no, text), key in zip(page.blocks, texts)],
         "elements": elements,
         "features": [(*feature, size) for feature, size in sizes.items()],
     }

@@ -25,6 +25,10 @@ UNMARKED_TEMPLATES = [
     """<div id=top><h1>The site</h1></div><div id=page-{no}><div class=a><h1>{title}</h1></div>
     <div class=b>{body}<ul><li><a href=x>{varied}</a></ul></div><div class=c><div class=d>
     <b>Reader</b><p>{varied}</div><div class=d><p>{varied} too</div></div></div>""",
+    "<div><p>We use biscuits.<h1>{title}</h1>{body}<p>Copyright 200{no} by the site</div>",
+    """<div class=w><header><h1>{title}</h1></header><div class=x>{body}</div><div class=y>{fixed}
+    </div></div><div class=v><p>{varied}</div>""",
+    "<div><h1>{title}</h1>{body}</div><div>" + "".join(f"<p>{n} {{varied}}" for n in "abcdefghij"),
 ]
 MARKED_TEMPLATES = [
     """<header><h1>{varied}</h1></header><nav>{varied}</nav><main><article><header><h1>{title}</h1>
@@ -65,6 +69,16 @@ def test_entropy_finds_templates_that_no_markup_gives_away(spark, shuffled):
     assert_extracts(spark, [page for pages in sites for page in pages])
 
 
+def test_an_article_may_be_spread_over_several_containers(spark):
+    template = """<div class=w><h1>{title}</h1><div class=l>{title} lead</div><div>{body}</div>
+    <div class=p>{fixed}</div><ul><li>{title} item</ul><div><p>{title} end</div></div>"""
+    pages = []
+    for url, markup, text in site(template, "parts.example", 6):
+        title, body = text.split("\n", 1)
+        pages.append((url, markup, f"{title}\n{title} lead\n{body}\n{title} item\n{title} end"))
+    assert_extracts(spark, pages)
+
+
 def test_a_template_is_learnt_from_its_own_host_only(spark):
     pages = site(UNMARKED_TEMPLATES[0], "one.example", 4)
     rows = [(no, f"http://host{no}.example/", markup) for no, (_, markup, _) in enumerate(pages)]
