@@ -3,8 +3,9 @@
 Many sequences advance together, longest first, so that each step is one matrix product.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -47,7 +48,7 @@ def log_likelihoods(model: Hmm, sequences: Sequences) -> np.ndarray:
 def add_expected_counts(model: Hmm, sequences: Sequences, counts: Hmm) -> None:
     """Add to `counts` how often the sequences are expected to use each probability."""
     order, steps = _by_step(sequences)
-    openings = sequences.openings[order]
+    openings, steps = sequences.openings[order], list(steps)
     beliefs, scales = zip(*_forward(model, openings, steps))
     moves = np.zeros_like(model.transition)
     ahead = np.empty((0, len(moves)))
@@ -65,16 +66,17 @@ def add_expected_counts(model: Hmm, sequences: Sequences, counts: Hmm) -> None:
         counts.emission[:, state] += np.bincount(symbols, posterior, len(counts.emission))
 
 
-def _by_step(sequences: Sequences) -> tuple[np.ndarray, list[np.ndarray]]:
+def _by_step(sequences: Sequences) -> tuple[np.ndarray, Iterator[np.ndarray]]:
     """The sequences' order by falling length, and for each step the symbols of those that last."""
     order = np.argsort(-sequences.lengths, kind="stable")
     n_lasting = len(order) - np.cumsum(np.bincount(sequences.lengths))[:-1]
     places = offsets_of(sequences.lengths)[order][ranges(0, n_lasting)] + owners_of(n_lasting)
-    return order, np.split(sequences.symbols[places].astype(np.intp), np.cumsum(n_lasting)[:-1])
+    symbols = sequences.symbols[places].astype(np.intp)
+    return order, (symbols[start:stop] for start, stop in pairwise(offsets_of(n_lasting)))
 
 
 def _forward(
-    model: Hmm, openings: np.ndarray, steps: list[np.ndarray]
+    model: Hmm, openings: np.ndarray, steps: Iterable[np.ndarray]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per step: the distribution of states given the symbols so far, and the last one's chance."""
     expected, ones = model.initial[openings], np.ones(len(model.transition))
