@@ -163,12 +163,15 @@ class _Search:
     ) -> DataFrame:
         """Search for `queries`, which would fill `n_tiles`; a sample tells where they will go."""
         layout, k = self.index.layout, self.k
+        n_cores = queries.sparkSession.sparkContext.defaultParallelism
 
         def visit(asking: DataFrame, at_home: bool) -> DataFrame:
             probes = _Probes(layout, self.n_probes, k, at_home)
             _, shards, _ = probes.of(sample_ids, sample)
             visits = np.bincount(shards, minlength=layout.segment_shards[-1] + 1)
-            tiles = np.ceil(n_tiles * visits / max(1, len(sample))).clip(min=1).astype(np.int64)
+            # A small search is cut finer, to occupy all cores. Tiles do not change its result.
+            tiles_per_visit = max(n_tiles / max(1, len(sample)), n_cores / max(1, visits.sum()))
+            tiles = np.ceil(tiles_per_visit * visits).clip(min=1).astype(np.int64)
             return self._scan(asking.mapInArrow(partial(_route, probes, tiles), _ROUTED), tiles)
 
         at_home = store(visit(queries.withColumn("floor", F.lit(-np.inf)), at_home=True))
