@@ -56,7 +56,9 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
 
 def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[pa.Array]:
     """Whole texts in slices of about `limit` bytes."""
-    return (texts[start:stop] for start, stop in cuts(byte_lengths(texts), limit))
+    for start, stop in cuts(byte_lengths(texts), limit):
+        yield texts[start:stop]
+    _release_memory()
 
 
 def batch_chunks(
@@ -66,6 +68,7 @@ def batch_chunks(
     for batch in batches:
         for start, stop in cuts(byte_lengths(batch[column]) + row_bytes, limit):
             yield batch[start:stop]
+        _release_memory()
 
 
 def unpack(cells: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
@@ -91,3 +94,8 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def lists(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An array column whose rows are the stretches of `values` between `offsets`."""
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def _release_memory() -> None:
+    """Arrow's allocator would keep what is freed for as long as a Python worker lives."""
+    pa.default_memory_pool().release_unused()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acrewise.llm.arrays import offsets_of, owners_of, runs, text_chunks
-from acrewise.llm.tables import id_and_text, saving_disk, store
+from acrewise.llm.tables import id_and_text, frugally, store
 from acrewise.workspace import temporary_table
 
 MAX_EXAMPLES = 12_000
@@ -23,7 +23,7 @@ SLOT_BITS = 22
 class Examples:
     """Whole labelled texts in a random order, and weights that restore each label's share."""
 
-    texts: pa.Array
+    texts: pa.Array | pa.ChunkedArray
     labels: np.ndarray
     weights: np.ndarray
 
@@ -32,7 +32,7 @@ class Examples:
         labels, weights = rows["label"].to_numpy(), np.ones(len(rows))
         for label, total in totals.items():
             weights[labels == label] = total / max(1, (labels == label).sum())
-        return cls(rows["text"].combine_chunks(), labels, weights / weights.mean())
+        return cls(rows["text"], labels, weights / weights.mean())
 
     @property
     def prior_log_odds(self) -> float:
@@ -89,7 +89,7 @@ def sample_examples(
         .join(id_and_text(docs), "doc_id", "semi")
         .withColumn("draw", F.xxhash64("doc_id"))
     )
-    with saving_disk(docs.sparkSession), temporary_table(agreed) as labelled:
+    with frugally(docs.sparkSession), temporary_table(agreed) as labelled:
         totals = dict(labelled.groupBy("label").count().collect())
         negatives, positives = (
             labelled.filter(F.col("label") == n).orderBy("draw").limit(max_rows // 2)

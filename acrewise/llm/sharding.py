@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from acrewise.functions.columns import named
 from acrewise.llm.arrays import mix
-from acrewise.llm.tables import saving_disk
+from acrewise.llm.tables import frugally
 from acrewise.operators.ordering import number_rows
 
 _N_KEYS = 6
@@ -77,7 +77,7 @@ def assign_shards(
     content = F.xxhash64(*as_text, *(value.isNull() for value in as_text))
     # Equal rows are interchangeable, so their partition may spread them over several ranges.
     rows = rows.withColumn("origin", F.spark_partition_id())
-    with saving_disk(docs.sparkSession):
+    with frugally(docs.sparkSession):
         keys = [*(safe[name] for name in order), content, "origin"]
         numbered = number_rows(rows, keys, "number", start=0)
     permutation = Permutation(numbered.count(), seed)
@@ -100,6 +100,6 @@ def write_shards(placed: DataFrame, path: str) -> DataFrame:
     name. Many tasks write one shard, so a few shards do not mean a few tasks.
     """
     spark: SparkSession = placed.sparkSession
-    with saving_disk(spark):
+    with frugally(spark):
         placed.orderBy(*_PLACE).write.partitionBy("shard").parquet(path)
     return spark.read.schema(placed.schema).parquet(path).select(*map(named, placed.columns))

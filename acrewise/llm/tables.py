@@ -10,27 +10,29 @@ from acrewise.operators.lookup import LookupTable
 from acrewise.session import preferring
 from acrewise.workspace import materialize
 
-# A written table needs none of the shuffles behind it, so their files can go at once.
-_LOW_DISK = {
+_CORPUS_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    # Batches of whole texts are held outside the JVM's heap, and once more in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # A written table needs none of the shuffles behind it, so their files can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
 
-def saving_disk(spark: SparkSession) -> AbstractContextManager:
-    """Within this block, tables are compressed harder and release their shuffles when written."""
-    return preferring(spark, _LOW_DISK)
+def frugally(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, jobs spare disk and memory, unless the session says otherwise."""
+    return preferring(spark, _CORPUS_SETTINGS)
 
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive a lost executor."""
-    with saving_disk(rows.sparkSession):
+    with frugally(rows.sparkSession):
         return materialize(rows)
 
 
 def lookup(rows: DataFrame, keys: Sequence[str]) -> LookupTable:
     """Store and measure `rows` for joins: broadcast if they are small, else salted and shuffled."""
-    with saving_disk(rows.sparkSession):
+    with frugally(rows.sparkSession):
         return LookupTable.store(rows, keys)
 
 

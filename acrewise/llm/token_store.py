@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from acrewise.filesystem import require_unused
 from acrewise.llm.arrays import batch_chunks, offsets_of, pack, unpack
 from acrewise.llm.rans import Block, Coder, scale_counts
-from acrewise.llm.tables import id_and_text, saving_disk
+from acrewise.llm.tables import id_and_text, frugally
 from acrewise.llm.tokenization import BatchTokenizer, Vocabulary, load_vocabulary
 from acrewise.sources.tables import local_table
 from acrewise.workspace import temporary_path
 
-BLOCK_TEXT_BYTES = 6 * 2**20
+BLOCK_TEXT_BYTES = 2**22
 
 _CONTENTS = "start long, n_ids long, doc_ids array<long>, lengths array<long>"
 _PLAIN_BLOCKS = f"{_CONTENTS}, ids binary, used array<long>, counts array<long>, shard long"
@@ -82,7 +82,7 @@ def write_token_store(
     shared = spark.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
     tokenize = partial(_tokenize_blocks, shared, end_id, id_type, block_text_bytes)
 
-    with saving_disk(spark), temporary_path(spark, "ids") as staging:
+    with frugally(spark), temporary_path(spark, "ids") as staging:
         ordered.mapInArrow(tokenize, _PLAIN_BLOCKS).write.options(**_LARGE_ROWS).parquet(staging)
         plain = spark.read.schema(_PLAIN_BLOCKS).parquet(staging)
         counts = plain.select(F.inline(F.arrays_zip("used", "counts")))

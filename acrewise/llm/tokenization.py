@@ -17,10 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from acrewise.llm.arrays import byte_lengths, offsets_of, pack, ranges, runs, unpack
+from acrewise.llm.arrays import byte_lengths, offsets_of, pack, ranges, runs, text_chunks, unpack
 
 _MAX_REMEMBERED_PIECES = 2**20
 _PIECES_PER_CALL = 512
+_BYTES_AT_ONCE = 2**21
 
 # Bits that say how a byte can stand beside a cut. A cut needs a bit that the byte before it has
 # in `_ENDS` and the byte after it in `_BEGINS`.
@@ -85,8 +86,9 @@ class BatchTokenizer:
         for token in self._vocabulary.added_tokens:
             whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
         parts = [
-            (self._encode_whole if whole[start] else self._encode_cut)(texts[start : start + n])
+            (self._encode_whole if whole[start] else self._encode_cut)(chunk)
             for start, n in zip(*runs(whole))
+            for chunk in text_chunks(texts[start : start + n], _BYTES_AT_ONCE)
         ]
         return tuple(map(np.concatenate, zip(*parts)))
 
