@@ -78,7 +78,7 @@ def sample_examples(
         docs: Rows with `doc_id` and `text`.
         labels: Rows with `doc_id` and the column named by `label`.
         max_rows: The most examples. Each label gets half, so that a rare one is not starved.
-        max_bytes: The most text in all examples together.
+        max_bytes: The most text in all examples together; no example has over an eighth of it.
     """
     value = F.col(label).cast("double")
     agreed = (

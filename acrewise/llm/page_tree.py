@@ -40,6 +40,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|without|tag|category)[-_]\S+")
+_ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 _TAG_START = re.compile("<[/!a-zA-Z]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -66,10 +67,10 @@ class Page:
 
 
 def parse_page(html: str) -> Page:
-    """Read HTML however broken. References are decoded and white space is collapsed."""
+    """Read HTML however broken. Entities are decoded and white space is collapsed."""
     parser = _Parser()
-    # The standard parser raises on marked sections that it does not know; browsers skip them.
-    html = html.replace("<![", "<! [")
+    # The standard parser raises on unknown marked sections and on endless character numbers.
+    html = _ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<! ["))
     cut_off = _TAG_START.search(html, html.rfind(">") + 1)
     parser.feed(html[: cut_off.start()] if cut_off else html)
     parser.close()
@@ -107,6 +108,8 @@ class _Parser(HTMLParser):
 
         given = {name: value or "" for name, value in attrs}
         is_unseen = around.is_unseen or tag in _UNSEEN or _is_hidden(given)
+        if tag == "a" and "href" not in given and not is_unseen:
+            return
         if is_unseen:
             self._open.append(_Open(tag, around.element, tag, True))
         elif tag in _BLOCKS:

@@ -125,11 +125,13 @@ def test_an_empty_table_gives_no_rows(spark):
     [
         ("<title>t</title><style>p{}</style><script>'</p>'</script><!-- c -->a", ["a"]),
         ("<p><b>one<br><p>t<i>w</i>o\n &amp;&nbsp; x</p>three", ["one", "two & x", "three"]),
+        ("<a name=top>a&#" + "9" * 5000 + ";", ["a\N{REPLACEMENT CHARACTER}"]),
         ("<ul><li>a<li>b<ul><li>c</ul>d</ul>", ["a", "b", "c", "d"]),
         ("<p>a<br>b</p><div>c<br/>d</div>", ["a b", "c", "d"]),
         ("<p>a<span style='display: none'>b<div>c</div></span>d<svg><g>e</g></svg>", ["ad"]),
         ("<p hidden>a<p>b<a href=x>c<div>d</a>e</div>", ["bc", "de"]),
     ],
+    ids=lambda value: str(value)[:20],
 )
 def test_parser_finds_the_blocks_that_a_browser_shows(markup, blocks):
     assert [text for _, text in parse_page(markup).blocks] == blocks
