@@ -5,6 +5,9 @@ from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from acrewise.llm import furniture
+from acrewise.llm.furniture import SUBHEADS, Block
+
 CONTAINERS = frozenset(
     "article aside center details dialog div fieldset footer form header main menu nav section td"
     .split()
@@ -30,16 +33,8 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, roles and words of class names by which authors declare that a branch is no article text.
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe".split()
-)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|without|tag|category)[-_]\S+")
+# Words of class names for a container that stands in for an `article`.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 _TAG_START = re.compile("<[/!a-zA-Z]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -54,16 +49,17 @@ class Element:
     name: str = ""
     is_furniture: bool = False
     has_headline: bool = False
+    has_subhead: bool = False
     has_paragraphs: bool = False
     link_chars: int = 0
 
 
 @dataclass
 class Page:
-    """`elements` in page order, the body first, and each block's element and text."""
+    """`elements` in page order, the body first, and the `blocks` of text."""
 
     elements: list[Element] = field(default_factory=lambda: [Element("body", -1)])
-    blocks: list[tuple[int, str]] = field(default_factory=list)
+    blocks: list[Block] = field(default_factory=list)
 
 
 def parse_page(html: str) -> Page:
@@ -75,7 +71,8 @@ def parse_page(html: str) -> Page:
     parser.feed(html[: cut_off.start()] if cut_off else html)
     parser.close()
     parser.end_block()
-    return parser.page
+    elements, blocks = parser.page.elements, parser.page.blocks
+    return Page(elements, furniture.without_labelled(blocks, [e.parent for e in elements]))
 
 
 @dataclass(frozen=True, slots=True)
@@ -93,6 +90,7 @@ class _Parser(HTMLParser):
         self._open = [_Open("", 0, "body", False)]
         self._n_open: Counter[str] = Counter()
         self._text: list[str] = []
+        self._is_all_link = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -102,6 +100,9 @@ class _Parser(HTMLParser):
         if tag == "br" and around.block in _PARAGRAPHS:
             self.handle_data(" ")
         elif not around.is_unseen and (tag in _BLOCKS or tag in ("br", "hr")):
+            # Line breaks between a container's own text make paragraphs of it.
+            if tag == "br" and not self._is_all_link:
+                self.page.elements[around.element].has_paragraphs = True
             self.end_block()
         if tag in _VOID or tag in ("html", "head", "body"):
             return
@@ -112,7 +113,7 @@ class _Parser(HTMLParser):
             return
         if is_unseen:
             self._open.append(_Open(tag, around.element, tag, True))
-        elif tag in _BLOCKS:
+        elif tag in _BLOCKS or self._is_inline_furniture(given):
             self._open.append(_Open(tag, self._element(tag, given, around.element), tag, False))
         else:
             self._open.append(_Open(tag, around.element, around.block, False))
@@ -123,8 +124,8 @@ class _Parser(HTMLParser):
             return
         while True:
             last = self._open[-1]
-            if last.tag in _BLOCKS and not last.is_unseen:
-                if tag not in _BLOCKS:
+            if last.tag == last.block and not last.is_unseen:
+                if last.tag in _BLOCKS and tag not in _BLOCKS:
                     return
                 self.end_block()
             self._n_open[self._open.pop().tag] -= 1
@@ -137,32 +138,49 @@ class _Parser(HTMLParser):
             self._text.append(data)
             if self._n_open["a"] and not self._n_open["h1"]:
                 self.page.elements[around.element].link_chars += len(data.strip())
+            elif self._is_all_link and data.strip():
+                self._is_all_link = False
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._text).split()):
-            self.page.blocks.append((self._open[-1].element, text))
+            around = self._open[-1]
+            tag = "a" if self._is_all_link else around.block
+            self.page.blocks.append(Block(around.element, text, tag))
         self._text.clear()
+        self._is_all_link = True
+
+    def _is_inline_furniture(self, attributes: dict[str, str]) -> bool:
+        """Whether a tag between blocks is named as furniture. Within a sentence, it is words."""
+        if "class" not in attributes or self._open[-1].block in _PARAGRAPHS or self._n_open["code"]:
+            return False
+        is_named = not furniture.WORDS.isdisjoint(furniture.name_words([attributes["class"]]))
+        return is_named and all(map(str.isspace, self._text))
 
     def _element(self, tag: str, attributes: dict[str, str], parent: int) -> int:
         """The place of the element that a block's tag opens, or of the one that it belongs to."""
         elements = self.page.elements
         naming = ("class", "role") if tag in _PARAGRAPHS else ("class", "role", "id")
-        names = _STATE_CLASS.sub("", " ".join(attributes.get(name, "") for name in naming))
-        words = [word.lower() for word in _NAME_WORD.findall(names)]
-        elements[parent].has_paragraphs |= tag in _PARAGRAPHS and tag != "h1"
+        words = furniture.name_words(attributes[name] for name in naming if name in attributes)
+        is_heading = tag == "h1" or tag in SUBHEADS
+        elements[parent].has_paragraphs |= tag in _PARAGRAPHS and not is_heading
         if tag in _PARAGRAPHS and not words:
             place = parent
         else:
             is_furniture = (
-                tag in _FURNITURE_TAGS
-                or (tag == "header" and not (self._n_open["article"] or self._n_open["main"]))
-                or not _FURNITURE_WORDS.isdisjoint(words)
+                tag in furniture.TAGS
+                or (tag == "header" and not self._is_in_article(parent))
+                or not furniture.WORDS.isdisjoint(words)
             )
             place = len(elements)
             elements.append(Element(tag, parent, " ".join(words), is_furniture))
         elements[place].has_headline |= tag == "h1"
+        elements[place].has_subhead |= tag in SUBHEADS
         return place
 
+    def _is_in_article(self, parent: int) -> bool:
+        is_named = not _ARTICLE_WORDS.isdisjoint(self.page.elements[parent].name.split())
+        return is_named or bool(self._n_open["article"] or self._n_open["main"])
+
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))

@@ -3,7 +3,9 @@
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
+from acrewise.llm.furniture import CELLS
 from acrewise.llm.page_tree import CONTAINERS
 
 # How much of a node's importance comes from below it, if it always has the same style.
@@ -12,7 +14,11 @@ ATTENUATION = 0.9
 # How many times over a container's text counts if it lies in an `article` or holds a headline.
 LANDMARK_WEIGHT = 4
 
-_CELLS = frozenset("dd dt li td th tr".split())
+# The length up to which text is more likely a title or a lead than the body of an article.
+LEAD_CHARS = 150
+
+# A later container of paragraphs goes on with the article if it has this share of its information.
+CONTINUATION_SHARE = 0.4
 
 
 @dataclass(frozen=True)
@@ -32,6 +38,7 @@ class Node:
     name: str
     is_furniture: bool
     has_headline: bool
+    has_subhead: bool
     has_paragraphs: bool
     n_styles: int
     presentation: float
@@ -65,7 +72,7 @@ def kept_nodes(nodes: Sequence[Node], threshold: float) -> list[bool]:
     noisy: list[bool] = []
     for place, node in enumerate(nodes):
         # The cells of a list or table within the article stand or fall together.
-        is_cell = node.tag in _CELLS and node.parent > main
+        is_cell = node.tag in CELLS and node.parent > main
         noisy.append(noisy[node.parent] if is_cell else best_below[place] < bar)
     article = _main_branch(nodes, main, [f or n for f, n in zip(furniture, noisy)])
     return [
@@ -91,13 +98,19 @@ def _spread_down(nodes: Sequence[Node], marks: Sequence[bool]) -> list[bool]:
 
 def _furniture(nodes: Sequence[Node]) -> list[bool]:
     """Declared furniture, unless it wraps the page, as a form or a layout's class may."""
-    information = _totals(nodes, [node.information for node in nodes])
+    held = [node.information for node in nodes]
+    for place in reversed(range(1, len(nodes))):
+        if not nodes[place].is_furniture:
+            held[nodes[place].parent] += held[place]
     landmarks = _totals(nodes, [node.has_headline or node.tag == "main" for node in nodes])
+    subheads = _totals(nodes, [node.has_subhead and not node.is_furniture for node in nodes])
     paragraphs = _totals(nodes, [node.has_paragraphs and not node.is_furniture for node in nodes])
-    wraps = [
-        bool(n_landmarks and n_paragraphs) and 2 * held >= information[0]
-        for n_landmarks, n_paragraphs, held in zip(landmarks, paragraphs, information)
-    ]
+    is_untitled = not any(node.has_headline and node.information for node in nodes)
+    wraps = []
+    for place, node in enumerate(nodes):
+        is_layout = node.tag == "form" or (" " in node.name and "sidebar" in node.name)
+        is_titled = landmarks[place] or (is_untitled and is_layout and subheads[place])
+        wraps.append(bool(is_titled and paragraphs[place]) and held[place] >= held[0])
     # A header of nothing but a headline, within some container, is the article's.
     parents = {node.parent for node in nodes if node.is_furniture or node.link_chars}
     titles = (
@@ -126,9 +139,13 @@ def _composite_importance(nodes: Sequence[Node]) -> list[float]:
 def _main_node(nodes: Sequence[Node], furniture: Sequence[bool]) -> int | None:
     """The container whose paragraphs carry the most information, or else the most text."""
     parents = {node.parent for node in nodes}
-    bare = [not (no in parents or n.has_paragraphs or n.has_headline) for no, n in enumerate(nodes)]
+    bare = [
+        not (place in parents or node.has_paragraphs or node.has_headline or node.has_subhead)
+        for place, node in enumerate(nodes)
+    ]
     alike = Counter((n.parent, n.tag, n.name) for n, is_bare in zip(nodes, bare) if is_bare)
     in_article = _spread_down(nodes, [node.tag == "article" for node in nodes])
+    discounted = _discounted(nodes, furniture)
     holders, information, chars = [0], Counter(), Counter()
     for place, node in enumerate(nodes):
         # A row of like containers that hold nothing but text is a run of paragraphs.
@@ -136,7 +153,7 @@ def _main_node(nodes: Sequence[Node], furniture: Sequence[bool]) -> int | None:
         if place:
             holders.append(place if node.tag in CONTAINERS and not in_row else holders[node.parent])
         if not furniture[place] and node.chars:
-            information[holders[place]] += node.information
+            information[holders[place]] += discounted[place]
             chars[holders[place]] += node.chars - node.link_chars
     titled = {holder for holder, node in zip(holders, nodes) if node.has_headline}
     with_prose = {holder for holder, node in zip(holders, nodes) if node.has_paragraphs}
@@ -146,6 +163,30 @@ def _main_node(nodes: Sequence[Node], furniture: Sequence[bool]) -> int | None:
     return max(chars, key=lambda place: (information[place], chars[place]), default=None)
 
 
+def _discounted(nodes: Sequence[Node], furniture: Sequence[bool]) -> list[float]:
+    """Each node's information. That of records, such as comments, fades with the text before them.
+
+    Records are lists, runs of like containers, and a container of which other pages have several.
+    """
+    alike = Counter((node.parent, node.tag, node.name) for node in nodes)
+    n_children = Counter(node.parent for node in nodes)
+    own = [0.0 if declared else node.information for node, declared in zip(nodes, furniture)]
+    title = next((place for place, node in enumerate(nodes) if node.has_headline and own[place]), 0)
+    before = list(accumulate((n * (place >= title) for place, n in enumerate(own)), initial=0.0))
+
+    shares, run_starts = [1.0], {}
+    for place, node in enumerate(nodes[1:], start=1):
+        kind, parent = (node.parent, node.tag, node.name), nodes[node.parent]
+        fills_parent = node.parent and alike[kind] == n_children[node.parent]
+        repeats = alike[kind] > 1 or (fills_parent and parent.n_styles > 2)
+        is_run = repeats and (node.name or fills_parent)
+        share = 1.0
+        if node.tag in ("dl", "ol", "ul") or (node.tag in CONTAINERS and is_run):
+            share /= 1 + (before[run_starts.setdefault(kind, place)] / LEAD_CHARS) ** 2
+        shares.append(min(share, shares[node.parent]))
+    return [information * share for information, share in zip(own, shares)]
+
+
 def _main_branch(nodes: Sequence[Node], main: int, removed: Sequence[bool]) -> list[bool]:
     """The `article` around the main node; without one, the nodes that go with it and its title."""
     above = main
@@ -153,20 +194,34 @@ def _main_branch(nodes: Sequence[Node], main: int, removed: Sequence[bool]) -> l
         above = nodes[above].parent
     top = nodes[above or main]
     siblings = [place for place, node in enumerate(nodes) if node.parent == top.parent]
-    alike = {no for no in siblings if (nodes[no].tag, nodes[no].name) == (top.tag, top.name)}
+    same_tag = {place for place in siblings if nodes[place].tag == top.tag}
+    alike = {place for place in same_tag if nodes[place].name == top.name}
     tops = alike if not above and (top.name or top.tag == "section") else {above or main}
     branch = _spread_down(nodes, [place in tops for place in range(len(nodes))])
 
     headlines = [place for place, n in enumerate(nodes) if n.has_headline and not removed[place]]
+    if not headlines and not above:
+        headlines = [min(tops) - 1] if _is_plain_title(nodes, min(tops), removed) else []
     title = max((place for place in headlines if place < min(tops)), default=None)
     if title is None or any(branch[place] for place in headlines):
         return branch
     if title >= top.parent > 0 and not above:
         # The parent holds both title and text, as an `article` would.
+        bar = 0 if top.tag == "section" else CONTINUATION_SHARE * top.information
         prose = {place for place in siblings if nodes[place].tag not in CONTAINERS}
+        prose |= {no for no in same_tag if nodes[no].has_paragraphs and nodes[no].information > bar}
         tops |= {place for place in alike | prose if place > title}
         tops.update(range(title + 1, main))
         branch = _spread_down(nodes, [place in tops for place in range(len(nodes))])
         branch[top.parent] = True
     branch[title] = True
     return branch
+
+
+def _is_plain_title(nodes: Sequence[Node], first: int, removed: Sequence[bool]) -> bool:
+    """Whether the node before the article's `first` is a short line within the same container."""
+    if nodes[first].parent <= 0 or removed[first - 1]:
+        return False
+    node = nodes[first - 1]
+    is_near = nodes[first].parent in (first - 1, node.parent) and node.tag not in CELLS
+    return is_near and not node.has_paragraphs and 0 < node.information <= LEAD_CHARS

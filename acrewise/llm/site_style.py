@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import fields
 from functools import partial
 from hashlib import blake2b
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,12 +35,15 @@ FIXED_MIN_PAGES = 5
 
 _HOST = re.compile(r"\s*(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:\s]*)")
 _CHUNK_BYTES = 2**21
+_MARKUP = attrgetter(
+    "tag", "parent", "name", "is_furniture", "has_headline", "has_subhead", "has_paragraphs"
+)
 _PARSED = """
     page_id long, url string, layout long,
     blocks array<struct<element: int, feature: long, text: string>>,
     elements array<struct<
         node: long, tag: string, parent: int, name: string,
-        is_furniture: boolean, has_headline: boolean, has_paragraphs: boolean
+        is_furniture: boolean, has_headline: boolean, has_subhead: boolean, has_paragraphs: boolean
     >>,
     features array<struct<node: long, is_style: boolean, feature: long, size: long>>
 """
@@ -49,8 +53,8 @@ def extract_main_text(pages: DataFrame, threshold: float = NOISE_THRESHOLD) -> D
     """The article of every page: its blocks in page order, joined by line feeds.
 
     Character references are decoded, and white space within a block becomes one space. Scripts,
-    styles, controls and hidden elements are never text. Branches that markup declares to be menus,
-    adverts, comments and the like go even where a site varies them from page to page.
+    styles, controls and hidden elements are never text. Branches that markup or a visible label
+    declares to be menus, adverts, comments and the like go even where they vary from page to page.
 
     Null or empty HTML, and a page without an article, give the empty text. Pages are read whole at
     any length or depth. A page with a null URL, or alone on its host, is judged by its own markup
@@ -146,7 +150,7 @@ def _parse_pages(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _describe(url: str | None, page: Page) -> dict:
     """A page's blocks, nodes and features. A style's size is its node's link text."""
     host = _HOST.match(url or "")[1].lower()
-    texts = [_hash(_without_counters(text)) for _, text in page.blocks]
+    texts = [_hash(_without_counters(block.text)) for block in page.blocks]
     children = [[] for _ in page.elements]
     for element in page.elements[1:]:
         children[element.parent].append((element.tag, element.name))
@@ -163,15 +167,13 @@ def _describe(url: str | None, page: Page) -> dict:
     for node, element, own in zip(nodes, page.elements, children):
         styles.setdefault(node, _hash(own))
         link_chars[node] += element.link_chars
-    sizes = {(nodes[no], False, key): len(text) for (no, text), key in zip(page.blocks, texts)}
+    blocks = [(block.element, key, block.text) for block, key in zip(page.blocks, texts)]
+    sizes = {(nodes[no], False, key): len(text) for no, key, text in blocks}
     sizes |= {(node, True, style): link_chars[node] for node, style in styles.items()}
-    elements = [
-        (node, e.tag, e.parent, e.name, e.is_furniture, e.has_headline, e.has_paragraphs)
-        for node, e in zip(nodes, page.elements)
-    ]
+    elements = [(node, *_MARKUP(element)) for node, element in zip(nodes, page.elements)]
     return {
         "layout": _hash(elements),
-        "blocks": [(no, key, text) for (no, text), key in zip(page.blocks, texts)],
+        "blocks": blocks,
         "elements": elements,
         "features": [(*feature, size) for feature, size in sizes.items()],
     }

@@ -29,6 +29,8 @@ UNMARKED_TEMPLATES = [
     """<div class=w><header><h1>{title}</h1></header><div class=x>{body}</div><div class=y>{fixed}
     </div></div><div class=v><p>{varied}</div>""",
     "<div><h1>{title}</h1>{body}</div><div>" + "".join(f"<p>{n} {{varied}}" for n in "abcdefghij"),
+    "<div class=t><h1>The site</h1></div><div class=w><h2>{title}</h2><div class=b>{body}</div>",
+    "<div class={hashed}><h1>{title}</h1>{body}<div class=x{hashed}>{fixed}</div></div>",
 ]
 MARKED_TEMPLATES = [
     """<header><h1>{varied}</h1></header><nav>{varied}</nav><main><article><header><h1>{title}</h1>
@@ -39,6 +41,35 @@ MARKED_TEMPLATES = [
     <div class=cookie-bar>{varied}</div><div class="post has-comments">
     <h1 class=t>{title}</h1>{body}<p hidden>{varied}</p></div></div>""",
 ]
+LABELLED_TEMPLATES = [
+    """<article><h1>{title}</h1>{body}<section><h3>Comments</h3><div><b>Reader</b><p>{varied}</div>
+    </section></article>""",
+    """<div><h1>{title}</h1>{body}<div class=x><div class=h>{no} responses</div><div class=y>
+    <p>{varied}</div></div></div>""",
+    "<div><h1>{title}</h1>{body}<h3>Comments ({no})</h3><div class=y><p>{varied}</div></div>",
+    "<div><h1>{title}</h1>{body}<div class=y><p>{varied}</p><a href=r>Reply</a></div></div>",
+    "<article><h1>{title}</h1>{body}<div><small>Advertisement</small><p>{varied}</div></article>",
+    """<article><h1>{title}</h1><span class=ad>{varied}</span>{body}<div role=alert>{varied}</div>
+    <a class=share href=x>{varied}</a><ol class=commentlist><li>{varied}</ol></article>""",
+    """<div class=post><header><h1><a href=x>{title}</a></h1><div class=share>{varied}</div>
+    </header><div class=b>{body}</div></div>""",
+]
+WRAPPED_TEMPLATES = [
+    "<form><div class=a><h2>{title}</h2>{body}</div></form>",
+    """<div class=content-sidebar-wrap><div class=content><h2>{title}</h2>{body}</div>
+    <div class=sidebar><p>{varied}</div></div>""",
+    """<div class=layout-sidebar><div><h1>{title}</h1>{body}</div></div>
+    <div id=comments><p>{long}</div>""",
+    "<table><tr><td><a href=x>{varied}</a><td><b>{title}</b><br><br>{lines}<td>{varied}</table>",
+]
+# Unnamed reader comments that are longer than the article.
+THREAD_TEMPLATES = [
+    "<div class=b><h1>{title}</h1>{body}</div><div class=s><ol><li>{long}<li>{long} too</ol></div>",
+    """<div class=w><h1>{title}</h1><div class=b>{body}</div></div><div class=s><div class=k>
+    <p>{long}</div><div class=k><p>{long} too</div></div>""",
+    """<div class=w><h1>{title}</h1><div class=b>{body}</div><div><div><p>{long}</div><div>
+    <p>{long} too</div></div></div>""",
+]
 
 
 def sentence(rng: random.Random, n: int) -> str:
@@ -53,7 +84,16 @@ def site(template: str, host: str, n_pages: int) -> list[tuple[str, str, str]]:
         title, varied = sentence(rng, 4), sentence(rng, 12)
         paragraphs = [f"{sentence(rng, 25)} <&>" for _ in range(rng.randrange(1, 5))]
         body = "\n".join(f"<p> {html.escape(text)}</p>" for text in paragraphs)
-        markup = template.format(title=title, body=body, fixed=fixed, varied=varied, no=no)
+        markup = template.format(
+            title=title,
+            body=body,
+            lines="<br><br>".join(map(html.escape, paragraphs)),
+            fixed=fixed,
+            varied=varied,
+            long=" ".join([varied] * 20),
+            hashed=f"c{no}{chr(ord('a') + no)}",
+            no=no,
+        )
         pages.append((f"https://{host}/{no}", markup, "\n".join([title, *paragraphs])))
     return pages
 
@@ -95,6 +135,44 @@ def test_declared_furniture_goes_even_if_it_varies_or_a_page_is_alone(spark):
     assert_extracts(spark, [page for pages in sites for page in pages])
 
 
+@pytest.mark.parametrize(
+    ("templates", "site_sizes"),
+    [(LABELLED_TEMPLATES, (1, 2, 9)), (WRAPPED_TEMPLATES, (1, 2, 9)), (THREAD_TEMPLATES, (9,))],
+    ids=["labelled furniture", "wrapped articles", "long threads"],
+)
+def test_articles_are_told_from_other_varying_text(spark, templates, site_sizes):
+    sites = [
+        site(template, f"s{no}-{n}.example", n)
+        for no, template in enumerate(templates)
+        for n in site_sizes
+    ]
+    assert_extracts(spark, [page for pages in sites for page in pages])
+
+
+def test_an_article_keeps_parts_that_only_resemble_furniture(spark):
+    endings = [
+        ("<h2>Comments</h2><p>on the text</p>", "Comments\non the text"),
+        ("<div>Advertisement</div><p>goes on</p>", "goes on"),
+        ("<table><tr><th>Comments<tr><td>none</table>", "Comments\nnone"),
+        ("<pre><code><span class=comment># why</span></code></pre>", "# why"),
+        ("<p>a <span class=related>kindred</span> word</p>", "a kindred word"),
+    ]
+    pages = []
+    for no, (ending, kept) in enumerate(endings):
+        template = "<article><h1>{title}</h1>{body}" + ending
+        [(url, markup, text)] = site(template, f"s{no}.example", 1)
+        pages.append((url, markup, f"{text}\n{kept}"))
+    assert_extracts(spark, pages)
+
+
+@pytest.mark.parametrize("tag", ["div", "section"])
+def test_an_article_goes_on_after_an_advert(spark, tag):
+    template = """<main><h1>{title}</h1><X id=one>{body}</X><div class=ad>{varied}</div>
+    <X id=two>{body}</X></main>""".replace("X", tag)
+    pages = site(template, "split.example", 5)
+    assert_extracts(spark, [(*page, text + text[text.index("\n") :]) for *page, text in pages])
+
+
 def test_copies_of_a_page_do_not_turn_its_article_into_a_template(spark):
     pages, [alone] = site(UNMARKED_TEMPLATES[0], "a.example", 5), site("{body}", "b.example", 1)
     twice = (*alone[:2], alone[2].partition("\n")[2])
@@ -134,7 +212,7 @@ def test_an_empty_table_gives_no_rows(spark):
     ids=lambda value: str(value)[:20],
 )
 def test_parser_finds_the_blocks_that_a_browser_shows(markup, blocks):
-    assert [text for _, text in parse_page(markup).blocks] == blocks
+    assert [block.text for block in parse_page(markup).blocks] == blocks
 
 
 def test_query_returns_exactly_the_articles(spark, data_dir):
