@@ -363,5 +363,5 @@ def assert_fits_are_minima(spark, n_rows: int, n_labels: int, penalties, seed: i
         is_minimum = np.all(np.abs(slope) <= reg * mix + slack)
         is_minimum &= slope[u != 0] == pytest.approx(reg * mix * np.sign(u[u != 0]), abs=slack)
         assert fit.converged == is_minimum
-        # MLlib can stall on an L1 penalty far weaker than any that the library uses.
-        assert is_minimum or (mix and reg < min(own.reg for own in linear.ALL_PENALTIES))
+        # MLlib can stall on a pure lasso far weaker than any penalty that the library uses.
+        assert is_minimum or (reg, mix) == (1e-5, 1.0)
