@@ -143,13 +143,13 @@ def _piece_borders(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
     """Places where the byte-level splitter starts a word whatever stands further away.
 
     They are: between a visible ASCII character and a space or line feed, between an ASCII letter
-    and ASCII punctuation, and before a space that is not followed by more white space.
+    and ASCII punctuation, and before a space that its own text follows with no white space.
     """
     raw = data.tobytes()
     ends, begins = (np.frombuffer(raw.translate(table), np.uint8) for table in (_ENDS, _BEGINS))
     is_border = np.zeros(len(data) + 1, bool)
     is_border[1:-1] = (ends[:-1] & begins[1:]) != 0
-    spaces = np.flatnonzero((data[:-1] == ord(" ")) & ~is_border[:-2])
-    is_border[spaces[_OPENS_WORD[data[spaces + 1]]]] = True
     is_border[text_borders] = True
+    spaces = np.flatnonzero((data[:-1] == ord(" ")) & ~is_border[:-2])
+    is_border[spaces[_OPENS_WORD[data[spaces + 1]] & ~is_border[spaces + 1]]] = True
     return np.flatnonzero(is_border)
