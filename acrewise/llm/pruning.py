@@ -20,12 +20,16 @@ LEAD_CHARS = 150
 # A later container of paragraphs goes on with the article if it has this share of its information.
 CONTINUATION_SHARE = 0.4
 
+# Fewer pages than this may well share their text because they show the same article.
+TEMPLATE_MIN_PAGES = 5
+
 
 @dataclass(frozen=True)
 class Node:
     """An element of a layout, with its figures over all pages of the site that have it.
 
     Attributes:
+        all_pages: How many different pages have it.
         presentation: The entropy of its styles, the sequences of its children, from 0 to 1.
         content: 1 less the mean entropy of its own text blocks over the pages: 0 if every page
             has the same blocks, and 1 if no two pages share one.
@@ -40,6 +44,7 @@ class Node:
     has_headline: bool
     has_subhead: bool
     has_paragraphs: bool
+    all_pages: int
     n_styles: int
     presentation: float
     content: float
@@ -98,29 +103,35 @@ def _spread_down(nodes: Sequence[Node], marks: Sequence[bool]) -> list[bool]:
 
 def _furniture(nodes: Sequence[Node]) -> list[bool]:
     """Declared furniture, unless it wraps the page, as a form or a layout's class may."""
-    held = [node.information for node in nodes]
-    for place in reversed(range(1, len(nodes))):
-        if not nodes[place].is_furniture:
-            held[nodes[place].parent] += held[place]
     landmarks = _totals(nodes, [node.has_headline or node.tag == "main" for node in nodes])
-    subheads = _totals(nodes, [node.has_subhead and not node.is_furniture for node in nodes])
-    paragraphs = _totals(nodes, [node.has_paragraphs and not node.is_furniture for node in nodes])
-    is_untitled = not any(node.has_headline and node.information for node in nodes)
-    wraps = []
-    for place, node in enumerate(nodes):
-        is_layout = node.tag == "form" or (" " in node.name and "sidebar" in node.name)
-        is_titled = landmarks[place] or (is_untitled and is_layout and subheads[place])
-        wraps.append(bool(is_titled and paragraphs[place]) and held[place] >= held[0])
     # A header of nothing but a headline, within some container, is the article's.
     parents = {node.parent for node in nodes if node.is_furniture or node.link_chars}
     titles = (
         n.tag == "header" and n.parent > 0 and landmarks[place] and place not in parents
         for place, n in enumerate(nodes)
     )
+    wraps = _wrappers(nodes, landmarks)
     declared = [n.is_furniture and not (w or t) for n, w, t in zip(nodes, wraps, titles)]
     return _spread_down(nodes, declared)
 
 
+def _wrappers(nodes: Sequence[Node], landmarks: Sequence[float]) -> list[bool]:
+    """The nodes that hold a title, paragraphs and more information than lies in no furniture."""
+    subheads = _totals(nodes, [node.has_subhead and not node.is_furniture for node in nodes])
+    paragraphs = _totals(nodes, [node.has_paragraphs and not node.is_furniture for node in nodes])
+    is_untitled = not any(node.has_headline and node.information for node in nodes)
+    held = [node.information for node in nodes]
+    for place, node in reversed(list(enumerate(nodes))[1:]):
+        is_layout = node.tag == "form" or (" " in node.name and "sidebar" in node.name)
+        is_titled = landmarks[place] or (is_untitled and is_layout and subheads[place])
+        if node.is_furniture and not (is_titled and paragraphs[place]):
+            held[place] = 0.0
+        held[node.parent] += held[place]
+    declared = _spread_down(nodes, [node.is_furniture for node in nodes])
+    free = sum(node.information for node, within in zip(nodes, declared) if not within)
+    return [information > free for information in held]
+
+
 def _composite_importance(nodes: Sequence[Node]) -> list[float]:
     """From the leaves up: a blend of a node's presentation with the content in and below it."""
     chars = _totals(nodes, [node.chars for node in nodes])
@@ -137,7 +148,11 @@ def _composite_importance(nodes: Sequence[Node]) -> list[float]:
 
 
 def _main_node(nodes: Sequence[Node], furniture: Sequence[bool]) -> int | None:
-    """The container whose paragraphs carry the most information, or else the most text."""
+    """The container whose paragraphs carry the most information, or else the most text.
+
+    An article that all of a site's few pages show keeps some worth. A page of nothing but the
+    site's template has no such container.
+    """
     parents = {node.parent for node in nodes}
     bare = [
         not (place in parents or node.has_paragraphs or node.has_headline or node.has_subhead)
@@ -152,9 +167,14 @@ def _main_node(nodes: Sequence[Node], furniture: Sequence[bool]) -> int | None:
         in_row = bare[place] and alike[node.parent, node.tag, node.name] > 1
         if place:
             holders.append(place if node.tag in CONTAINERS and not in_row else holders[node.parent])
-        if not furniture[place] and node.chars:
-            information[holders[place]] += discounted[place]
-            chars[holders[place]] += node.chars - node.link_chars
+        is_landmark = node.has_paragraphs and (node.has_headline or in_article[place])
+        is_template = not (node.content or is_landmark) and node.all_pages >= TEMPLATE_MIN_PAGES
+        if node.chars and not (furniture[place] or is_template):
+            own = node.chars - node.link_chars
+            is_reprint = is_landmark and not node.content
+            worth = own / node.all_pages**2 if is_reprint else discounted[place]
+            information[holders[place]] += worth
+            chars[holders[place]] += own
     titled = {holder for holder, node in zip(holders, nodes) if node.has_headline}
     with_prose = {holder for holder, node in zip(holders, nodes) if node.has_paragraphs}
     for place in information:
@@ -189,6 +209,8 @@ def _discounted(nodes: Sequence[Node], furniture: Sequence[bool]) -> list[float]
 
 def _main_branch(nodes: Sequence[Node], main: int, removed: Sequence[bool]) -> list[bool]:
     """The `article` around the main node; without one, the nodes that go with it and its title."""
+    if not main and nodes[0].has_headline and nodes[0].has_paragraphs:
+        return _without_regions(nodes)
     above = main
     while above and nodes[above].tag != "article":
         above = nodes[above].parent
@@ -218,6 +240,14 @@ def _main_branch(nodes: Sequence[Node], main: int, removed: Sequence[bool]) -> l
     return branch
 
 
+def _without_regions(nodes: Sequence[Node]) -> list[bool]:
+    """For an article that lies loose in the body: all but the lesser containers beside it."""
+    held = _totals(nodes, [node.information for node in nodes])
+    bar, regions = CONTINUATION_SHARE * nodes[0].information, CONTAINERS - {"article", "section"}
+    beside = [not n.parent and n.tag in regions and own < bar for n, own in zip(nodes, held)]
+    return [not is_beside for is_beside in _spread_down(nodes, beside)]
+
+
 def _is_plain_title(nodes: Sequence[Node], first: int, removed: Sequence[bool]) -> bool:
     """Whether the node before the article's `first` is a short line within the same container."""
     if nodes[first].parent <= 0 or removed[first - 1]:

@@ -24,14 +24,13 @@ from pyspark.sql.types import StructType
 
 from acrewise.llm.arrays import batch_chunks
 from acrewise.llm.page_tree import CONTAINERS, Page, parse_page
-from acrewise.llm.pruning import Node, kept_nodes
+from acrewise.llm.pruning import TEMPLATE_MIN_PAGES, Node, kept_nodes
 from acrewise.llm.tables import lookup, store
 
 NOISE_THRESHOLD = 0.4
 
-# A plain paragraph among an article's own goes if this share of at least so many pages have it.
+# A plain paragraph among an article's own goes if this share of a site's pages have it.
 FIXED_SHARE = 0.9
-FIXED_MIN_PAGES = 5
 
 _HOST = re.compile(r"\s*(?:[\w+.-]*:?//)?(?:[^/?#@]*@)?([^/?#:\s]*)")
 _CHUNK_BYTES = 2**21
@@ -111,7 +110,7 @@ def _count_features(parsed: DataFrame) -> DataFrame:
 def _fixed_blocks(features: DataFrame) -> DataFrame:
     """Per node of mostly varying text, its unimportant leaves: about a page's worth at most."""
     n_pages = F.col("n_pages")
-    on_most = (n_pages >= FIXED_MIN_PAGES) & (n_pages >= FIXED_SHARE * F.col("all_pages"))
+    on_most = (n_pages >= TEMPLATE_MIN_PAGES) & (n_pages >= FIXED_SHARE * F.col("all_pages"))
     blocks = features.filter(on_most & ~F.col("is_style") & (F.col("content") > NOISE_THRESHOLD))
     return blocks.groupBy("node").agg(F.collect_list("feature").alias("fixed"))
 

@@ -31,6 +31,7 @@ UNMARKED_TEMPLATES = [
     "<div><h1>{title}</h1>{body}</div><div>" + "".join(f"<p>{n} {{varied}}" for n in "abcdefghij"),
     "<div class=t><h1>The site</h1></div><div class=w><h2>{title}</h2><div class=b>{body}</div>",
     "<div class={hashed}><h1>{title}</h1>{body}<div class=x{hashed}>{fixed}</div></div>",
+    "<div class=z><p>{varied}</div><h1>{title}</h1>{body}<div class=f>{fixed}</div>",
 ]
 MARKED_TEMPLATES = [
     """<header><h1>{varied}</h1></header><nav>{varied}</nav><main><article><header><h1>{title}</h1>
@@ -55,6 +56,7 @@ LABELLED_TEMPLATES = [
     </header><div class=b>{body}</div></div>""",
 ]
 WRAPPED_TEMPLATES = [
+    "<form><div class=layout-sidebar><div><h1>{title}</h1>{body}</form><div class=f>{varied}</div>",
     "<form><div class=a><h2>{title}</h2>{body}</div></form>",
     """<div class=content-sidebar-wrap><div class=content><h2>{title}</h2>{body}</div>
     <div class=sidebar><p>{varied}</div></div>""",
@@ -179,6 +181,18 @@ def test_copies_of_a_page_do_not_turn_its_article_into_a_template(spark):
     assert_extracts(spark, [*pages, *pages[:1] * 200, twice, twice])
 
 
+def test_a_page_of_nothing_but_its_template_has_no_article(spark):
+    pages = site("<div class=a><h1>{title}</h1>{body}</div><div class=f>{fixed}", "a.example", 8)
+    url, markup, _ = pages[0]
+    assert_extracts(spark, [*pages, (url, markup[markup.index("<div class=f>") :], "")])
+
+
+def test_an_article_shown_twice_outweighs_what_varies_beside_it(spark):
+    [(url, markup, text)] = site("<div class=a><h1>{title}</h1>{body}</div>", "a.example", 1)
+    sides = (f"<div class=s><p>{side}</div>" for side in ("one teaser", "another teaser"))
+    assert_extracts(spark, [(url, markup + side, text) for side in sides])
+
+
 def test_odd_pages(spark):
     long = "word " * 200_000
     cases = [
