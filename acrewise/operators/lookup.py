@@ -24,10 +24,10 @@ _STREAM_SALTS = 16
 
 @dataclass(frozen=True)
 class LookupTable:
-    """A table with one row, or a fixed few, per key, and an upper bound on its size in memory.
+    """A table with one row, or a fixed few, per key, and the measured size of those rows.
 
-    It is broadcast only if that size is within `BROADCAST_LIMIT_BYTES`. A larger one is joined
-    by a shuffle in which hot keys are salted.
+    It is broadcast only if that size is within `BROADCAST_LIMIT_BYTES`; Spark's hash table of it
+    may take a few times as much. A larger one is joined by a shuffle in which hot keys are salted.
     """
 
     rows: DataFrame
