@@ -96,9 +96,10 @@ class JaccardJoin:
     def _components(self) -> LookupTable:
         to_pivot = self.postings.filter(F.col("pivot").isNotNull()).select("doc_id", "pivot")
         rough = connected_components(store(self._verify(to_pivot).drop("similarity")))
-        rest = self._verify(self._pairs_across(with_component(self.postings, rough, "doc_id")))
+        placed = store(with_component(self.postings, rough, "doc_id"))
+        rest = store(self._verify(self._pairs_across(placed)).drop("similarity"))
         # Ends that already have a component are moved to it, which saves most further steps.
-        links = rest.drop("similarity").union(self.members)
+        links = rest.union(self.members)
         for end in links.columns:
             links = with_component(links, rough, end).drop(end).withColumnRenamed("component", end)
         return connected_components(store(rough.rows.union(links)))
@@ -132,7 +133,8 @@ class JaccardJoin:
         return tiles.filter(is_new & may_link).select(F.least(*ids), F.greatest(*ids))
 
     def _verify(self, candidates: DataFrame) -> DataFrame:
-        pairs = candidates.toDF("left_id", "right_id").distinct()
+        # A join too large to broadcast reads its input once more, to find the hot keys.
+        pairs = store(candidates.toDF("left_id", "right_id").distinct())
         for side in ("left", "right"):
             named = (F.col(name).alias(f"{side}_{name}") for name in ("size", "shingles"))
             keyed = pairs.withColumn("doc_id", F.col(f"{side}_id"))

@@ -172,6 +172,24 @@ def test_a_large_group_of_near_copies_is_not_verified_pair_by_pair(spark, monkey
     assert {row.component_id for row in found} == {0} and sum(n_verified) < 60 * len(rows)
 
 
+def test_shuffled_joins_look_up_each_postings_component_once(spark, shuffled, monkeypatch):
+    rows = edited_families(6)[76:114]
+    join, n_placed = JaccardJoin.of(documents(spark, rows)), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_placed.add(len(batch))
+            yield batch
+
+    def counting(table, *args):
+        found = components.with_component(table, *args)
+        return found.mapInArrow(count, found.schema) if table is join.postings else found
+
+    monkeypatch.setattr(jaccard, "with_component", counting)
+    assert_same_rows(join.components(), brute_force(rows, 5, "0.8"))
+    assert n_placed.value == join.postings.count() > 0
+
+
 def test_long_chains_and_large_stars_are_connected_across_tasks(spark, shuffled, monkeypatch):
     monkeypatch.setattr(components, "EDGES_AT_ONCE", 1)
     chain = random.Random(5).sample(range(300), 300)
