@@ -135,10 +135,13 @@ class JaccardJoin:
     def _verify(self, candidates: DataFrame) -> DataFrame:
         # A join too large to broadcast reads its input once more, to find the hot keys.
         pairs = store(candidates.toDF("left_id", "right_id").distinct())
+        # Sets are as large as their texts, so only those of a candidate go into the joins.
+        ends = pairs.select("left_id").union(pairs.select("right_id")).toDF("doc_id").distinct()
+        sets = lookup(lookup(ends, ["doc_id"]).attach(self.sets.rows, "inner"), ["doc_id"])
         for side in ("left", "right"):
             named = (F.col(name).alias(f"{side}_{name}") for name in ("size", "shingles"))
             keyed = pairs.withColumn("doc_id", F.col(f"{side}_id"))
-            pairs = self.sets.select(*named).attach(keyed, "inner")
+            pairs = sets.select(*named).attach(keyed, "inner")
         overlap = F.size(F.array_intersect("left_shingles", "right_shingles")).cast("long")
         left, right = F.col("left_size"), F.col("right_size")
         return pairs.filter(_suffices(overlap, left, right, self.threshold)).select(

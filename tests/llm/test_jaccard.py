@@ -15,6 +15,7 @@ from acrewise.llm import components, jaccard, queries, queries_sql, shingles
 from acrewise.llm.jaccard import JaccardJoin
 from acrewise.llm.signatures import prefix_signatures
 from acrewise.llm.words import ngrams, split_words
+from acrewise.operators.lookup import LookupTable
 from tests.helpers import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, documents, lower_ascii, prose, with_clashing_columns, words
 
@@ -190,6 +191,21 @@ def test_shuffled_joins_look_up_each_postings_component_once(spark, shuffled, mo
     assert n_placed.value == join.postings.count() > 0
 
 
+def test_only_the_sets_of_candidates_are_shuffled_for_verification(spark, shuffled, monkeypatch):
+    texts = [" ".join(f"t{no}w{at}" for at in range(40)) for no in range(50)]
+    join = JaccardJoin.of(documents(spark, [*enumerate(texts * 2), (100, f"{texts[0]} more")]))
+    moved, attach = set(), LookupTable.attach
+
+    def recording(table, *args):
+        if any(name.endswith("shingles") for name in table.rows.columns):
+            moved.update(row.doc_id for row in table.rows.collect())
+        return attach(table, *args)
+
+    monkeypatch.setattr(LookupTable, "attach", recording)
+    assert_same_rows(join.links(), [(0, 100, 36 / 37)])
+    assert join.sets.rows.count() == 51 and moved == {0, 100}
+
+
 def test_long_chains_and_large_stars_are_connected_across_tasks(spark, shuffled, monkeypatch):
     monkeypatch.setattr(components, "EDGES_AT_ONCE", 1)
     chain = random.Random(5).sample(range(300), 300)
