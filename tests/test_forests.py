@@ -1,6 +1,7 @@
 """Forests: their accuracy on held-out rows, their repeatability and their tuning."""
 
 import os
+from threading import get_ident
 from unittest.mock import PropertyMock, patch
 
 import numpy as np
@@ -58,6 +59,21 @@ def test_each_fold_error_is_that_of_a_separate_fit(spark, small_dir):
         assert tuning.errors[size][fold] == pytest.approx(expected, rel=1e-12)
 
 
+def test_fits_that_fill_the_cores_run_two_at_a_time(spark, small_dir, monkeypatch):
+    threads, grow = [], forest._grow
+
+    def recording(instances, size):
+        threads.append(get_ident())
+        return grow(instances, size)
+
+    monkeypatch.setattr(forest, "_grow", recording)
+    monkeypatch.setattr(forest, "MAX_ROWS_PER_TASK", 100)
+    rows, grid = labelled_rows(spark, small_dir), [ForestSize(2, 2), ForestSize(3, 2)]
+    with patch.object(SparkContext, "defaultParallelism", PropertyMock(return_value=4)):
+        tune_forest(rows, YIELD_ROLES, SPLITTER, grid)
+    assert len(threads) == 7 and len(set(threads[:-1])) == 2
+
+
 def test_forest_depends_on_neither_the_layout_nor_the_cores(spark, data_dir, monkeypatch):
     monkeypatch.setattr(forest, "MAX_ROWS_PER_TASK", 3000)
     rows, predictions = labelled_rows(spark, data_dir), []
