@@ -50,6 +50,21 @@ def test_forest_is_the_one_that_mllib_grows_on_the_rows(spark, small_dir):
     assert_same_rows(predict(model, rows), expected, tolerance=0)
 
 
+@pytest.mark.parametrize("depth, cached", [(5, False), (10, True)])
+def test_only_deep_forests_cache_a_node_per_row_and_tree(spark, awkward_dir, depth, cached):
+    rows = labelled_rows(spark, awkward_dir)
+    model = fit_forest(rows, YIELD_ROLES, ForestSize(4, depth))
+    encoding, grown = model.stages
+    assert grown.getCacheNodeIds() == cached
+
+    encoded = encoding.transform(rows).repartition(1).sortWithinPartitions("doc_id")
+    other_way = RandomForestRegressor(
+        labelCol="yield", numTrees=4, maxDepth=depth, seed=42, cacheNodeIds=not cached
+    ).fit(encoded)
+    expected = other_way.transform(encoded).select(*rows.columns, "prediction")
+    assert_same_rows(predict(model, rows), expected, tolerance=0)
+
+
 def test_each_fold_error_is_that_of_a_separate_fit(spark, small_dir):
     rows, grid = labelled_rows(spark, small_dir), [ForestSize(3, 4), ForestSize(6, 8)]
     train, tuning = SPLITTER.train(rows), tune_forest(rows, YIELD_ROLES, SPLITTER, grid)
