repeated_record_keys: shuffle a version again only if it has copies

Symptom: Finding repeated keys shuffled 210 MB for a table of 2,000,000 lines (0.04 GB).
Evidence: Nearly every record crossed the second shuffle twice, for its file and for its version: 2,985,078 rows and 78 MB, after 132 MB in the first.
Fix: Tally whole record lines and count a key's versions as its records less their extra copies, so a line seen once stops after the first shuffle. Hot keys are still spread, and results are unchanged.
Effect: at 1 GB of input CPU 352 -> 320 s, shuffle 2.27 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 1594 -> 1507 s, shuffle 13.12 -> 9.18 GB, spill 5.65 -> 4.62 GB, read 2.62 -> 2.62 GB, longest task 38 -> 42 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 337 -> 272 s, shuffle 2.27 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -132,19 +132,27 @@ def audit_files(lines: DataFrame, layout: RecordLayout = FARM_RECORDS) -> DataFr
 def repeated_keys(records: DataFrame, layout: RecordLayout = FARM_RECORDS) -> DataFrame:
     """Keys with several records, with their numbers of files and of different measure texts.
 
-    The first shuffle is by key and file or by key and version, which spreads a hot key.
+    The first shuffle is by file and key or by whole record, which spreads a hot key. A key's
+    versions are its records less their extra copies, so a whole record enters the second shuffle
+    only if it has a copy.
     """
-    key, file, version = "record_key", "file_name", "record_value"
-    counts = (
+    key, file, line = "record_key", "file_name", "record_line"
+    by_file, count = F.isnull(line), F.col("count")
+    tallies = (
         with_key_and_value(records, layout)
-        .groupingSets([[key, file], [key, version]], key, file, version)
+        .withColumn(line, F.concat_ws(",", key, "record_value"))
+        # Shuffled rows compress better if they begin with the column that rarely changes.
+        .groupingSets([[file, key], [line]], file, key, line)
         .count()
-        .groupBy(key)
-        .agg(
-            F.sum(F.when(F.isnotnull(version), F.col("count"))).alias("n_records"),
-            F.count(file).alias("n_files"),
-            F.count(version).alias("n_versions"),
-        )
+        .where(by_file | (count > 1))
+        .withColumn(key, F.coalesce(key, F.substring_index(line, ",", len(layout.key))))
+    )
+    n_records = F.sum(F.when(by_file, count))
+    n_copies = F.sum(F.when(by_file, 0).otherwise(count - 1))
+    counts = tallies.groupBy(key).agg(
+        n_records.alias("n_records"),
+        F.count(file).alias("n_files"),
+        (n_records - n_copies).alias("n_versions"),
     )
     key_fields = (F.get(F.split(key, ","), no).alias(name) for no, name in enumerate(layout.key))
     return counts.where("n_records > 1").select(*key_fields, "n_records", "n_files", "n_versions")

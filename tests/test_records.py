@@ -116,6 +116,38 @@ def test_another_layout(spark):
     assert_same_rows(records.normalize(lines, layout), [(1, "Hill", "3", "?")])
 
 
+def test_repeated_keys_tell_copies_from_versions_among_odd_rows(spark, shuffled):
+    # Lines made up for the test, some of them damaged or listed twice on purpose.
+    rows = [
+        ("a", 1, "single,d,y,c,1,2,3,4,5"),
+        *[("a", 2, "copies,d,y,c,0,2,3,4,5")] * 2,
+        ("b", 2, " copies,d,y,c,,2,3,4,5,,"),
+        *[(file, 3, "mixed,Ül,y,c,1,2,3,4,5") for file in ("a", "b", None)],
+        *[(file, 4, "mixed,Ül,y,c,1.0,2,3,4,5") for file in ("b", "")],
+        ("a", 5, "mixed,Ül,y,c,abc,2,3,4,5"),
+        *[(None, no, f"no file,d,y,c,{no},2,3,4,5") for no in (6, 7)],
+        *[("a", no, ",,,,,,,, ") for no in (8, None)],
+        *[("a", 9, text) for text in (None, "", "short,d,y,c")] * 2,
+    ]
+    lines = local_table(spark, rows, "file_name string, line_no bigint, line_text string")
+    expected = [
+        ("copies", "d", "y", "c", 3, 2, 1),
+        ("mixed", "Ül", "y", "c", 6, 3, 3),
+        ("no file", "d", "y", "c", 2, 0, 2),
+        ("", "", "", "", 2, 1, 1),
+    ]
+    assert_same_rows(records.repeated_keys(records.normalize(lines)), expected)
+    assert records.repeated_keys(records.normalize(lines.limit(0))).isEmpty()
+
+
+def test_repeated_keys_of_another_layout(spark):
+    layout = RecordLayout(("farm",), ("cows", "hens"), "Farm")
+    rows = [("a", no, text) for no, text in enumerate(["Hill,3,1", "Hill,3,1", "Hill,3,2"])]
+    lines = local_table(spark, rows, "file_name string, line_no bigint, line_text string")
+    repeated = records.repeated_keys(records.normalize(lines, layout), layout)
+    assert_same_rows(repeated, [("Hill", 3, 1, 2)])
+
+
 def test_distinct_estimates_are_within_five_percent(spark, any_tables):
     result = deliveries.approx_distinct_profile(spark, any_tables).collect()
     assert [row.field_name for row in result] == [*FARM_RECORDS.fields, "record_key"]

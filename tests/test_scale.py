@@ -41,6 +41,17 @@ def count_scans(rows: DataFrame, work) -> float:
     return n_read.value / rows.count()
 
 
+def rows_per_shuffle(result: DataFrame) -> list[int]:
+    """Run a plan without joins or unions, and list how many rows each shuffle moved, in order."""
+    result.collect()
+    sizes, node = [], result._jdf.queryExecution().executedPlan().executedPlan()
+    while node.nodeName().endswith("QueryStage") or node.children().nonEmpty():
+        if node.nodeName() == "Exchange":
+            sizes.insert(0, node.metrics().apply("shuffleRecordsWritten").value())
+        node = node.plan() if node.nodeName().endswith("QueryStage") else node.children().head()
+    return sizes
+
+
 def losing_every_task_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks that hand over all of them and then fail at the first attempt."""
 
@@ -116,6 +127,20 @@ def test_sorting_spreads_identical_records(spark, shuffled):
     assert max(map(tasks.count, set(tasks))) < 0.25 * N_ROWS
 
 
+def test_versions_without_a_copy_stay_out_of_the_shuffle_by_key(spark, shuffled):
+    fields = [f"string(id) AS {name}" for name in FARM_RECORDS.fields]
+    rows = spark.range(N_ROWS).selectExpr("'a.csv' AS file_name", *fields)
+    assert rows_per_shuffle(records.repeated_keys(rows))[-1] == N_ROWS
+
+
+@pytest.mark.parametrize("variant", ["0", "id div 2", "id"])
+def test_a_hot_record_key_is_summed_up_before_it_meets_in_one_task(spark, shuffled, variant):
+    key = [f"'same' AS {name}" for name in FARM_RECORDS.key]
+    others = [f"string({variant}) AS {name}" for name in ("file_name", *FARM_RECORDS.measures)]
+    repeated = records.repeated_keys(spark.range(N_ROWS).selectExpr(*key, *others))
+    assert rows_per_shuffle(repeated)[-1] <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_row_numbers_survive_lost_tasks(spark, shuffled):
     ordered = losing_every_task_once(spark.range(1000).orderBy(F.desc("id")))
     assert_same_rows(number_sorted_rows(ordered, "no"), [(1000 - n, n) for n in range(1000)])
